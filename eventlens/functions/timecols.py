@@ -44,9 +44,10 @@ def day_start(day: dt.date, offset_minutes: int = 0) -> dt.datetime:
     return start - dt.timedelta(minutes=offset_minutes)
 
 
-def bucket_start(ts: Column, minutes: int) -> Column:
-    """Start of the ``minutes``-long interval (aligned to the epoch, hence to the UTC hour) holding ``ts``."""
-    width = minutes * 60_000_000
+def bucket_start(ts: Column, minutes: int = 0, seconds: int = 0) -> Column:
+    """Start of the interval of ``minutes`` plus ``seconds`` holding ``ts``, aligned to the epoch (hence
+    to the UTC hour for widths dividing an hour)."""
+    width = (minutes * 60 + seconds) * 1_000_000
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 

@@ -18,9 +18,12 @@ _LOCAL_ROOT: dict[str, str] = {}
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (the time zone every table is defined in)."""
+    """Pin the session time zone to UTC (the time zone every table is defined in) and write Parquet
+    timestamps as microsecond instants (the portable encoding, not the legacy INT96)."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def shared_root(spark: SparkSession) -> str:
