@@ -28,9 +28,18 @@ def _as_text(doc: Column, key: str) -> Column:
     return F.try_variant_get(doc, f"$.{key}", "string")
 
 
+def parse_body(body: Column) -> Column:
+    """The body as a VARIANT, NULL when it is not valid JSON."""
+    return F.try_parse_json(body)
+
+
 def decode_vote(body: Column) -> Column:
     """Struct ``<candidate, vote_time, kiosk_id>``; NULL when the body does not decode."""
-    doc = F.try_parse_json(body)
+    return vote_from_document(parse_body(body))
+
+
+def vote_from_document(doc: Column) -> Column:
+    """:func:`decode_vote` on a body already parsed with :func:`parse_body`."""
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
 
     cand_type = _field_type(doc, "candidate")

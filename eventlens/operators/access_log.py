@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.logline import line_field, log_time
+from eventlens.functions.logline import FIELDS, capture, line_captures, log_time
 from eventlens.functions.text import repair_utf8
 from eventlens.functions.timecols import day_at_offset, ts_literal
+from eventlens.operators.common import evaluate_once
 
 LINE_KEY = ["source_file", "line_no"]
 PARSED_COLUMNS = ["source_file", "line_no", "host", "time_text", "ts", "request", "response", "bytes"]
@@ -31,20 +32,15 @@ def decode_lines(access_lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the five log fields, ``ts`` and ``reason`` (NULL when the line parses, else 'pattern'/'time').
 
-    Unused fields are pruned by the optimizer, so a job that needs only ``host`` and ``ts`` evaluates
-    only those two captures.
+    The regex runs once per line; fields a job does not use are pruned by the optimizer.
     """
-    host = line_field(F.col("line"), "host")
-    time_text = line_field(F.col("line"), "time_text")
-    parsed = lines.select(
-        "*",
-        F.when(host != "", host).alias("host"),
-        F.when(host != "", time_text).alias("time_text"),
-        F.when(host != "", line_field(F.col("line"), "request")).alias("request"),
-        F.when(host != "", line_field(F.col("line"), "response")).alias("response"),
-        F.when(host != "", line_field(F.col("line"), "bytes")).alias("bytes"),
-    ).withColumn("ts", log_time(F.col("time_text")))
-    return parsed.withColumn(
+    captured = evaluate_once(lines, line_captures(F.col("line")), "_captures")
+    fields = captured.select(
+        *[c for c in lines.columns],
+        *[capture(F.col("_captures"), name).alias(name) for name in FIELDS],
+    )
+    timed = evaluate_once(fields, log_time(F.col("time_text")), "ts")
+    return timed.withColumn(
         "reason",
         F.when(F.col("host").isNull(), F.lit("pattern")).when(F.col("ts").isNull(), F.lit("time")),
     )
@@ -56,8 +52,12 @@ def parse_access_log(access_lines: DataFrame) -> DataFrame:
 
 
 def one_per_line(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(source_file, line_no)``; exact because copies are equal in all columns."""
-    return df.dropDuplicates(LINE_KEY)
+    """Keep one row per ``(source_file, line_no)``.
+
+    Copies of a line are equal in every column, so distinct rows are distinct lines; a plain
+    ``distinct`` over the (narrow) projected columns plans as a hash aggregate.
+    """
+    return df.distinct()
 
 
 def parsed_requests(access_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -14,27 +14,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import bucket_start, ts_literal, utc_text_of
-from eventlens.functions.vote_json import decode_vote, encode_vote
+from eventlens.functions.vote_json import encode_vote, parse_body, vote_from_document
+from eventlens.operators.common import evaluate_once
 
 VOTE_KEY = ["vote_time", "kiosk_id"]
 CANDIDATE_LIMIT = 1
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages with a ``vote`` struct (NULL when the body does not decode)."""
-    return messages.withColumn("vote", decode_vote(F.col("body")))
+    """Messages with a ``vote`` struct (NULL when the body does not decode).
 
+    The JSON is parsed once and the struct built once per message, whatever filters follow.
+    """
+    parsed = evaluate_once(messages, parse_body(F.col("body")), "_doc")
+    return evaluate_once(parsed, vote_from_document(F.col("_doc")), "vote").drop("_doc")
 
-def decoded_votes(messages: DataFrame) -> DataFrame:
-    """``(seq, message_id, candidate, vote_time, kiosk_id)`` for every decodable message."""
-    return decode_messages(messages).where(F.col("vote").isNotNull()).select(
+
+def accepted(decoded: DataFrame) -> DataFrame:
+    """Typed votes of already decoded messages (see :func:`decode_messages`)."""
+    return decoded.where(F.col("vote").isNotNull()).select(
         "seq", "message_id", "vote.candidate", "vote.vote_time", "vote.kiosk_id"
     )
 
 
+def rejected(decoded: DataFrame) -> DataFrame:
+    """Undecodable rows of already decoded messages, as stored."""
+    return decoded.where(F.col("vote").isNull()).select("seq", "message_id", "body")
+
+
+def decoded_votes(messages: DataFrame) -> DataFrame:
+    """``(seq, message_id, candidate, vote_time, kiosk_id)`` for every decodable message."""
+    return accepted(decode_messages(messages))
+
+
 def message_rejects(messages: DataFrame) -> DataFrame:
     """``(seq, message_id, body)`` of messages that do not decode."""
-    return decode_messages(messages).where(F.col("vote").isNull()).select("seq", "message_id", "body")
+    return rejected(decode_messages(messages))
 
 
 def first_arrivals(decoded: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from eventlens.operators.sketches import approx_distinct, heavy_hitters
 from eventlens.session import run_folder, use_utc
 from eventlens.sources.schemas import ACCESS_LOG, LOG_REJECTS
 from eventlens.sources.sinks import write_partitioned
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, spread
 
 REPORT_START = "1995-08-18T00:00:01-04:00"
 REPORT_END = "1995-08-21T00:00:01-04:00"
@@ -31,7 +31,7 @@ HOST_ORDER = by_count_then_key("requests", "host")
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "access_lines")
+    return spread(read_table(spark, data_dir, "access_lines"))
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

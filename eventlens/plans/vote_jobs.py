@@ -15,7 +15,7 @@ from eventlens.functions.timecols import UTC, utc_day_expr
 from eventlens.operators import quality as q
 from eventlens.operators import votes as v
 from eventlens.session import run_folder, use_utc
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, spread
 
 AS_OF = dt.datetime(2020, 2, 1, 20, 0, 0, tzinfo=UTC)
 RECENT_MINUTES = 10
@@ -24,7 +24,7 @@ BUCKET_MINUTES = 10
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "vote_messages")
+    return spread(read_table(spark, data_dir, "vote_messages"))
 
 
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,8 @@ class FirstArrivalWriter:
         shared_root(spark)
         decoded = v.decode_messages(batch).persist()
         try:
-            write_batch(v.message_rejects(decoded), self.tables.quarantine, batch_id)
-            first = v.first_arrivals(v.decoded_votes(decoded)).withColumn(
+            write_batch(v.rejected(decoded), self.tables.quarantine, batch_id)
+            first = v.first_arrivals(v.accepted(decoded)).withColumn(
                 "vote_date", utc_day_expr(F.col("vote_time"))
             ).persist()
             # The key contains vote_time, so only the batch's vote dates can hold a stored copy.
