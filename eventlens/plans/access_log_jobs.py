@@ -26,7 +26,11 @@ REPORT_START = "1995-08-18T00:00:01-04:00"
 REPORT_END = "1995-08-21T00:00:01-04:00"
 GEO_BUDGET = 50
 TOP_K = 10
-HOST_ORDER = by_count_then_key("requests", "host")
+
+
+def host_order():
+    """Busiest first, then host text ascending by code point."""
+    return by_count_then_key("requests", "host")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def budget_hosts(counts: DataFrame, budget: int | None = GEO_BUDGET) -> DataFrame:
     """The busiest ``max(budget + 1, 1)`` hosts with ``rank`` (all hosts when fewer)."""
-    return top_k(counts, HOST_ORDER, max(budget + 1, 1))
+    return top_k(counts, host_order(), max(budget + 1, 1))
 
 
 def collapse_rows(*parts: DataFrame) -> DataFrame:
@@ -123,14 +127,14 @@ def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest hosts of the report range."""
     counts = al.host_counts(_lines(spark, data_dir), REPORT_START, REPORT_END)
-    return top_k(counts, HOST_ORDER, TOP_K).select("rank", "host", "requests")
+    return top_k(counts, host_order(), TOP_K).select("rank", "host", "requests")
 
 
 def host_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests covered by the k busiest hosts of the range, for every k."""
     counts = al.host_counts(_lines(spark, data_dir), REPORT_START, REPORT_END)
     ranked = cumulative_rank(
-        counts, HOST_ORDER, "requests", cumulative_col="cumulative_requests", total_col="_total"
+        counts, host_order(), "requests", cumulative_col="cumulative_requests", total_col="_total"
     )
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
@@ -149,7 +153,7 @@ def daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hosts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest hosts of every server-clock day."""
     counts = al.daily_host_counts(_lines(spark, data_dir))
-    ranked = top_k_per_group(counts, ["day"], HOST_ORDER, TOP_K)
+    ranked = top_k_per_group(counts, ["day"], host_order(), TOP_K)
     return ranked.select("day", "rank", "host", "requests")
 
 
@@ -259,3 +263,19 @@ def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first_known_country").cast("string").alias("first_known_country"),
         F.col("top_country").cast("string").alias("top_country"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Geolocation of the name table, computed with a plain range condition; tests compare it with the
+# bucketed range join above.
+
+IP_GEOLOCATE_SQL = r"""
+WITH h AS (
+  SELECT host, ip,
+    CASE WHEN regexp_full_match(ip, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])')
+         THEN CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+              + CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip, '.', 4) AS BIGINT) END AS num
+  FROM host_ip)
+SELECT h.host, h.ip, coalesce(c.country, 'XX') AS country
+FROM h LEFT JOIN ip_country c ON h.num BETWEEN c.ip_lo AND c.ip_hi
+"""

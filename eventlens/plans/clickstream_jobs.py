@@ -152,3 +152,140 @@ def articles_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = articles.select(_fit("id", ID_LIMIT), _fit("title", ID_LIMIT), "created_at", "updated_at")
     q.load_if_clean(fitted, rules, run_folder(spark, "articles"))
     return rules
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement computes the same result as the job of the same name, over views named after the
+# tables. Tests run them with DuckDB and compare.
+
+_DISTINCT_EVENTS = "SELECT DISTINCT user_id, ts, action, object_id FROM clickstream"
+_UTC_DAY = "CAST(timezone('UTC', ts) AS DATE)"
+
+LIKE_COUNTS_SQL = f"""
+SELECT object_id, count(*)::BIGINT AS like_received
+FROM ({_DISTINCT_EVENTS}
+      WHERE action = 'LIKE_ARTICLE'
+        AND ts >= TIMESTAMPTZ '2017-04-01 00:00:00+00' AND ts < TIMESTAMPTZ '2017-04-02 00:00:00+00')
+GROUP BY object_id
+"""
+
+TOP_LIKED_ARTICLES_SQL = f"""
+WITH likes AS ({LIKE_COUNTS_SQL}),
+top AS (SELECT * FROM likes ORDER BY like_received DESC, object_id ASC NULLS LAST LIMIT 10)
+SELECT DISTINCT a.title, a.id, t.like_received
+FROM top t JOIN articles a ON a.id = t.object_id
+"""
+
+_INSTALLS = f"""{_DISTINCT_EVENTS}
+WHERE action = 'FIRST_INSTALL' AND user_id IS NOT NULL
+  AND ts >= TIMESTAMPTZ '2017-04-01 00:00:00+00' AND ts < TIMESTAMPTZ '2017-04-02 00:00:00+00'"""
+_ACTIVITY = f"""{_DISTINCT_EVENTS}
+WHERE user_id IS NOT NULL
+  AND ts >= TIMESTAMPTZ '2017-04-02 00:00:00+00' AND ts < TIMESTAMPTZ '2017-04-09 00:00:00+00'"""
+
+RETENTION_PAIRS_SQL = f"""
+SELECT count(*)::BIGINT AS retention_pairs
+FROM ({_INSTALLS}) i JOIN ({_ACTIVITY}) a ON a.user_id = i.user_id
+"""
+
+RETAINED_USERS_SQL = f"""
+SELECT count(DISTINCT i.user_id)::BIGINT AS retained_users
+FROM ({_INSTALLS}) i JOIN ({_ACTIVITY}) a ON a.user_id = i.user_id
+"""
+
+COHORT_ACTIVITY_PAIRS_SQL = f"""
+SELECT i.user_id, i.ts AS install_ts, a.ts AS activity_ts, a.action AS activity_action
+FROM ({_INSTALLS}) i JOIN ({_ACTIVITY}) a ON a.user_id = i.user_id
+"""
+
+DAILY_RETENTION_SQL = f"""
+WITH e AS (SELECT *, {_UTC_DAY} AS day FROM ({_DISTINCT_EVENTS} WHERE user_id IS NOT NULL)),
+i AS (SELECT * FROM e WHERE action = 'FIRST_INSTALL'),
+n AS (SELECT day AS install_day, count(DISTINCT user_id) AS installers FROM i GROUP BY day),
+p AS (SELECT i.day AS install_day, i.user_id
+      FROM i JOIN e a ON a.user_id = i.user_id AND a.day BETWEEN i.day + 1 AND i.day + 7)
+SELECT n.install_day, n.installers::BIGINT AS installers,
+       count(DISTINCT p.user_id)::BIGINT AS retained_users, count(p.user_id)::BIGINT AS retention_pairs
+FROM n LEFT JOIN p ON p.install_day = n.install_day
+GROUP BY n.install_day, n.installers
+"""
+
+RETENTION_CURVE_SQL = f"""
+WITH c AS (SELECT DISTINCT user_id FROM ({_INSTALLS})),
+v AS (SELECT DISTINCT user_id, date_diff('day', DATE '2017-04-01', {_UTC_DAY}) AS d
+      FROM clickstream WHERE user_id IN (SELECT user_id FROM c)),
+o AS (SELECT CAST(range AS INTEGER) AS day_offset FROM range(1, 29))
+SELECT o.day_offset, count(v.user_id)::BIGINT AS users,
+       CASE WHEN (SELECT count(*) FROM c) > 0 THEN count(v.user_id) / (SELECT count(*) FROM c) END AS share
+FROM o LEFT JOIN v ON v.d = o.day_offset
+GROUP BY o.day_offset
+"""
+
+DAILY_TOP_ARTICLES_SQL = f"""
+WITH l AS ({_DISTINCT_EVENTS} WHERE action = 'LIKE_ARTICLE'),
+k AS (SELECT {_UTC_DAY} AS day, object_id AS id, count(*) AS like_received FROM l
+      WHERE object_id IN (SELECT id FROM articles) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY like_received DESC, id ASC) AS rank FROM k)
+SELECT day, CAST(rank AS INTEGER) AS rank, id, like_received::BIGINT AS like_received FROM r WHERE rank <= 10
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_UTC_DAY} AS day, count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS events
+FROM ({_DISTINCT_EVENTS}) GROUP BY 1
+"""
+
+CLICKSTREAM_NULL_CHECK_SQL = """
+SELECT user_id, ts, action, object_id FROM clickstream
+WHERE user_id IS NULL OR ts IS NULL OR action IS NULL
+"""
+
+CLICKSTREAM_LENGTH_CHECK_SQL = """
+SELECT user_id, ts, action, object_id FROM clickstream
+WHERE coalesce(length(rtrim(user_id, ' ')) > 32, false) OR coalesce(length(rtrim(object_id, ' ')) > 32, false)
+"""
+
+CLICKSTREAM_ACTION_CHECK_SQL = """
+SELECT action, count(*)::BIGINT AS rows FROM clickstream
+WHERE action IS NOT NULL AND action NOT IN ('FIRST_INSTALL', 'LIKE_ARTICLE', 'LOG_IN')
+GROUP BY action
+"""
+
+CLICKSTREAM_KEY_CHECK_SQL = """
+WITH r AS (SELECT user_id, ts, count(*) AS rows FROM clickstream
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, ts HAVING count(*) > 1),
+v AS (SELECT user_id, ts, count(*) AS versions
+      FROM (SELECT DISTINCT user_id, ts, action, object_id FROM clickstream
+            WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+      GROUP BY user_id, ts)
+SELECT r.user_id, r.ts, r.rows::BIGINT AS rows, v.versions::BIGINT AS versions
+FROM r JOIN v ON v.user_id = r.user_id AND v.ts = r.ts
+"""
+
+CLICKSTREAM_ARTICLE_CHECK_SQL = """
+SELECT object_id, count(*)::BIGINT AS rows FROM clickstream
+WHERE object_id IS NOT NULL AND object_id NOT IN (SELECT id FROM articles WHERE id IS NOT NULL)
+GROUP BY object_id
+"""
+
+ARTICLES_KEY_CHECK_SQL = """
+WITH r AS (SELECT id, count(*) AS rows FROM articles WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1),
+v AS (SELECT id, count(*) AS versions
+      FROM (SELECT DISTINCT id, title, created_at, updated_at FROM articles WHERE id IS NOT NULL) GROUP BY id)
+SELECT r.id, r.rows::BIGINT AS rows, v.versions::BIGINT AS versions FROM r JOIN v ON v.id = r.id
+"""
+
+CLICKSTREAM_LOAD_SQL = f"""
+SELECT 'not_null' AS rule, count(*)::BIGINT AS violations FROM ({CLICKSTREAM_NULL_CHECK_SQL})
+UNION ALL SELECT 'max_length', count(*)::BIGINT FROM ({CLICKSTREAM_LENGTH_CHECK_SQL})
+UNION ALL SELECT 'enum', coalesce(sum(rows), 0)::BIGINT FROM ({CLICKSTREAM_ACTION_CHECK_SQL})
+UNION ALL SELECT 'unique', coalesce(sum(rows), 0)::BIGINT FROM ({CLICKSTREAM_KEY_CHECK_SQL})
+UNION ALL SELECT 'foreign_key', coalesce(sum(rows), 0)::BIGINT FROM ({CLICKSTREAM_ARTICLE_CHECK_SQL})
+"""
+
+ARTICLES_LOAD_SQL = f"""
+SELECT 'not_null' AS rule, count(*)::BIGINT AS violations FROM articles
+  WHERE id IS NULL OR title IS NULL OR created_at IS NULL
+UNION ALL SELECT 'max_length', count(*)::BIGINT FROM articles
+  WHERE coalesce(length(rtrim(id, ' ')) > 32, false) OR coalesce(length(rtrim(title, ' ')) > 32, false)
+UNION ALL SELECT 'unique', coalesce(sum(rows), 0)::BIGINT FROM ({ARTICLES_KEY_CHECK_SQL})
+"""

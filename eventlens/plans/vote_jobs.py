@@ -116,3 +116,87 @@ def vote_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(1).alias("attempt"),
     ).write.mode("overwrite").parquet(landing)
     return encoded
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement computes the same result as the job of the same name, over views named after the
+# tables. Tests run them with DuckDB and compare.
+
+VOTE_DECODE_SQL = r"""
+WITH m AS (
+  SELECT seq, message_id, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
+  FROM vote_messages),
+f AS (
+  SELECT seq, message_id,
+    CASE WHEN is_object AND json_type(body, '$.candidate') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+         THEN rtrim(json_extract_string(body, '$.candidate'), ' ') END AS candidate,
+    CASE WHEN is_object AND json_type(body, '$.vote_time') = 'VARCHAR'
+         THEN json_extract_string(body, '$.vote_time') END AS vt,
+    CASE WHEN is_object THEN json_type(body, '$.kiosk_id') END AS kt,
+    CASE WHEN is_object THEN json_extract_string(body, '$.kiosk_id') END AS kv
+  FROM m),
+d AS (
+  SELECT seq, message_id, candidate,
+    CASE WHEN regexp_full_match(vt, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+         THEN try_cast(vt || '+00' AS TIMESTAMPTZ) END AS vote_time,
+    CASE WHEN kt IN ('BIGINT', 'UBIGINT') OR (kt = 'VARCHAR' AND regexp_full_match(kv, '[0-9]+'))
+         THEN try_cast(kv AS INTEGER) END AS kiosk_id
+  FROM f)
+SELECT seq, message_id, candidate, vote_time, kiosk_id FROM d
+WHERE length(candidate) = 1 AND vote_time IS NOT NULL AND kiosk_id IS NOT NULL
+"""
+
+VOTE_MESSAGE_REJECTS_SQL = f"""
+SELECT seq, message_id, body FROM vote_messages
+WHERE seq NOT IN (SELECT seq FROM ({VOTE_DECODE_SQL}))
+"""
+
+VOTE_DEDUP_SQL = f"""
+SELECT vote_time, kiosk_id, arg_min(candidate, seq) AS candidate, min(seq) AS seq
+FROM ({VOTE_DECODE_SQL}) GROUP BY vote_time, kiosk_id
+"""
+
+NEW_VOTES_SQL = f"""
+SELECT d.vote_time, d.kiosk_id, d.candidate FROM ({VOTE_DEDUP_SQL}) d
+WHERE NOT EXISTS (SELECT 1 FROM votes s WHERE s.vote_time = d.vote_time AND s.kiosk_id = d.kiosk_id)
+"""
+
+VOTE_TOTALS_SQL = "SELECT candidate, count(*)::BIGINT AS votes FROM votes GROUP BY candidate"
+
+VOTES_RECENT_SQL = """
+SELECT candidate, count(*)::BIGINT AS votes FROM votes
+WHERE vote_time >= TIMESTAMPTZ '2020-02-01 19:50:00+00' GROUP BY candidate
+"""
+
+VOTE_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY votes DESC, candidate ASC) AS INTEGER) AS rank, candidate, votes
+FROM ({VOTE_TOTALS_SQL})
+"""
+
+LABELLED_VOTE_TOTALS_SQL = f"""
+SELECT coalesce(n.name, t.candidate) AS label, t.candidate, t.votes
+FROM ({VOTE_TOTALS_SQL}) t LEFT JOIN candidate_names n ON n.candidate = t.candidate
+"""
+
+VOTE_BUCKETS_SQL = """
+SELECT to_timestamp(CAST((epoch_us(vote_time) // 600000000) * 600 AS DOUBLE)) AS bucket_start,
+       candidate, count(*)::BIGINT AS votes
+FROM votes GROUP BY 1, 2
+"""
+
+VOTE_KEY_CONFLICTS_SQL = f"""
+SELECT vote_time, kiosk_id, list_sort(list(DISTINCT candidate)) AS candidates, count(*)::BIGINT AS messages
+FROM ({VOTE_DECODE_SQL}) GROUP BY vote_time, kiosk_id HAVING count(DISTINCT candidate) >= 2
+"""
+
+VOTES_CHECK_SQL = """
+SELECT 'not_null' AS rule, count(*)::BIGINT AS violations FROM votes
+  WHERE vote_id IS NULL OR candidate IS NULL OR vote_time IS NULL OR kiosk_id IS NULL
+UNION ALL SELECT 'max_length', count(*)::BIGINT FROM votes WHERE coalesce(length(rtrim(candidate, ' ')) > 1, false)
+UNION ALL SELECT 'unique_id', coalesce(sum(n), 0)::BIGINT
+  FROM (SELECT count(*) AS n FROM votes WHERE vote_id IS NOT NULL GROUP BY vote_id HAVING count(*) > 1)
+UNION ALL SELECT 'unique_key', coalesce(sum(n), 0)::BIGINT
+  FROM (SELECT count(*) AS n FROM votes WHERE vote_time IS NOT NULL AND kiosk_id IS NOT NULL
+        GROUP BY vote_time, kiosk_id HAVING count(*) > 1)
+"""

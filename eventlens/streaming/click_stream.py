@@ -61,3 +61,13 @@ def stream_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(root, "counts")
     run_to_end(start_like_counts(stream_table(spark, data_dir, "clickstream"), out, os.path.join(root, "checkpoint"), availableNow=True))
     return current_like_counts(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Once the whole clickstream has streamed through, the running counts equal this statement.
+
+STREAM_LIKE_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, object_id, count(*)::BIGINT AS like_received
+FROM (SELECT DISTINCT user_id, ts, action, object_id FROM clickstream WHERE action = 'LIKE_ARTICLE')
+GROUP BY 1, 2
+"""

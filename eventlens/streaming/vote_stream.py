@@ -241,3 +241,24 @@ def stream_votes_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing ten-minute tally of the de-duplicated message stream at 2020-02-02 08:00 UTC."""
     tables = _run(spark, data_dir, "stream_votes_recent", stored=False, assign_ids=False)
     return running_recent(spark, tables, STREAM_AS_OF)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Once the whole message table has streamed through, the streaming jobs equal these statements.
+
+def _first_arrivals_sql() -> str:
+    from eventlens.plans.vote_jobs import VOTE_DEDUP_SQL
+
+    return VOTE_DEDUP_SQL
+
+
+STREAM_VOTE_DEDUP_SQL = _first_arrivals_sql()
+
+STREAM_VOTE_TOTALS_SQL = f"""
+SELECT candidate, count(*)::BIGINT AS votes FROM ({STREAM_VOTE_DEDUP_SQL}) GROUP BY candidate
+"""
+
+STREAM_VOTES_RECENT_SQL = f"""
+SELECT candidate, count(*)::BIGINT AS votes FROM ({STREAM_VOTE_DEDUP_SQL})
+WHERE vote_time >= TIMESTAMPTZ '2020-02-02 07:50:00+00' GROUP BY candidate
+"""
