@@ -24,11 +24,17 @@ from eventlens.sources.sinks import write_batch
 from eventlens.sources.tables import read_table, table_path
 from eventlens.streaming.vote_stream import run_to_end
 
-_TALLY = "struct<last_update_time:string,distribution:struct<count:map<string,bigint>>>"
+TALLY = T.StructType([
+    T.StructField("last_update_time", T.StringType()),
+    T.StructField(
+        "distribution",
+        T.StructType([T.StructField("count", T.MapType(T.StringType(), T.LongType()))]),
+    ),
+])
 SNAPSHOT = T.StructType([
     T.StructField("refresh_time", T.TimestampType()),
-    T.StructField("last_10_minute", T._parse_datatype_string(_TALLY)),
-    T.StructField("total_vote_count", T._parse_datatype_string(_TALLY)),
+    T.StructField("last_10_minute", TALLY),
+    T.StructField("total_vote_count", TALLY),
 ])
 
 
