@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.session import shared_root
+
 
 def by_count_then_key(count_col: str, key_col: str) -> list[Column]:
     return [F.col(count_col).desc(), F.col(key_col).asc_nulls_last()]
@@ -56,7 +58,8 @@ def cumulative_rank(
     2. inside each partition compute the local row number and running sum (one pass over an Arrow batch
        stream, per partition);
     3. total each partition (one row per partition), turn the totals into offsets, and add them back.
-    The range exchange is shared by both branches of the plan, so partition ids are consistent.
+    The locally ranked rows are checkpointed (a reliable write to the shared checkpoint folder) so
+    both uses see one partition assignment: a recomputed range exchange could sample other bounds.
     ``total_col`` optionally adds the grand total of ``value_col`` to every row.
     """
     spark = df.sparkSession
@@ -89,7 +92,8 @@ def cumulative_rank(
                 running = int(cum.iloc[-1])
             yield pdf
 
-    local = sorted_df.mapInPandas(number_partition, out_schema)
+    shared_root(spark)
+    local = sorted_df.mapInPandas(number_partition, out_schema).checkpoint(eager=True)
     totals = local.groupBy("_part").agg(
         F.max("_local_rank").alias("_rows"), F.max("_local_cum").alias("_sum")
     )
