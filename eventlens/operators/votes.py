@@ -142,13 +142,6 @@ def encode_messages(votes: DataFrame) -> DataFrame:
     return votes.select("vote_id", encode_vote(F.col("candidate"), F.col("vote_time"), F.col("kiosk_id")).alias("body"))
 
 
-def stored_max_id(stored: DataFrame) -> int:
-    """Largest stored ``vote_id`` (0 when empty): one scalar, answered from Parquet footer statistics
-    when aggregate push-down is on."""
-    value = stored.agg(F.max("vote_id")).first()[0]
-    return int(value or 0)
-
-
 def with_new_ids(new_rows: DataFrame, above: int) -> DataFrame:
     """Give new rows unique ids greater than ``above``.
 

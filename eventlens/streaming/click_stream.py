@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.clickstream import EVENT_COLUMNS, LIKE_ARTICLE, utc_day
-from eventlens.session import run_folder, use_utc
+from eventlens.session import run_folder, use_rocksdb_state, use_utc
 from eventlens.sources.sinks import write_batch
 from eventlens.sources.tables import stream_table
 from eventlens.streaming.vote_stream import run_to_end
@@ -57,6 +57,7 @@ def current_like_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day like counts for every article after the clickstream has streamed through."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     root = run_folder(spark, "stream_like_counts")
     out = os.path.join(root, "counts")
     run_to_end(start_like_counts(stream_table(spark, data_dir, "clickstream"), out, os.path.join(root, "checkpoint"), availableNow=True))

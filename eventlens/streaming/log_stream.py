@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators import access_log as al
 from eventlens.operators.ranking import by_count_then_key, top_k
-from eventlens.session import run_folder, use_utc
+from eventlens.session import run_folder, use_rocksdb_state, use_utc
 from eventlens.sources.schemas import ACCESS_LOG, LOG_REJECTS
 from eventlens.sources.sinks import write_batch
 from eventlens.sources.tables import stream_table
@@ -123,6 +123,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType) ->
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log through parsing into a parsed table and a quarantine; return the parsed table."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     root = run_folder(spark, "stream_log_ingest")
     out = os.path.join(root, "log")
     run_to_end(start_log_ingest(stream_table(spark, data_dir, "access_lines"), out, os.path.join(root, "checkpoint"), availableNow=True))
@@ -141,6 +142,7 @@ def stream_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventlens.plans.access_log_jobs import REPORT_END, REPORT_START, TOP_K
 
     use_utc(spark)
+    use_rocksdb_state(spark)
     root = run_folder(spark, "stream_top_hosts")
     out = os.path.join(root, "board")
     query = start_top_hosts(

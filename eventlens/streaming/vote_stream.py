@@ -8,8 +8,9 @@ batch therefore rewrites exactly its own partitions. The checkpoint's commit fol
 rows are committed before the messages are acknowledged. Late votes of any age are accepted and no
 key ever expires, without any key held in executor memory.
 
-Each batch also appends per-candidate count deltas and per-10-second bucket deltas, so running
-tallies are read from a few small rows instead of the whole table.
+Each batch also appends per-10-second bucket deltas per candidate, so running tallies are read from a
+few small rows instead of the whole table, and its largest new id, so id assignment never scans the
+table.
 """
 
 from __future__ import annotations
@@ -38,9 +39,8 @@ KEPT = T.StructType(
     list(VOTES.fields)
     + [T.StructField("seq", T.LongType()), T.StructField("vote_date", T.DateType()), T.StructField("batch_id", T.IntegerType())]
 )
-DELTA = T.StructType([
-    T.StructField("candidate", T.StringType()),
-    T.StructField("votes", T.LongType()),
+MAX_IDS = T.StructType([
+    T.StructField("max_id", T.LongType()),
     T.StructField("batch_id", T.IntegerType()),
 ])
 BUCKET_DELTA = T.StructType([
@@ -53,7 +53,7 @@ BUCKET_DELTA = T.StructType([
 
 @dataclass(frozen=True)
 class VoteTables:
-    """Folders of one vote ingest: kept votes, quarantine, tally deltas, bucket deltas, checkpoint."""
+    """Folders of one vote ingest: kept votes, quarantine, id high-water marks, bucket deltas, checkpoint."""
 
     root: str
 
@@ -66,8 +66,8 @@ class VoteTables:
         return os.path.join(self.root, "quarantine")
 
     @property
-    def tally(self) -> str:
-        return os.path.join(self.root, "tally_deltas")
+    def max_ids(self) -> str:
+        return os.path.join(self.root, "max_ids")
 
     @property
     def buckets(self) -> str:
@@ -79,7 +79,8 @@ class VoteTables:
 
 
 def stage_votes(stored: DataFrame, tables: VoteTables) -> None:
-    """Create the kept-votes table from the stored votes (an empty table when there are none)."""
+    """Create the kept-votes table from the stored votes (an empty table when there are none), and
+    record the stored id high-water mark."""
     rows = stored.select(
         *VOTES.fieldNames(),
         F.lit(None).cast("bigint").alias("seq"),
@@ -87,6 +88,14 @@ def stage_votes(stored: DataFrame, tables: VoteTables) -> None:
         F.lit(STORED_BATCH).alias("batch_id"),
     )
     rows.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(tables.votes)
+    high = stored.agg(F.coalesce(F.max("vote_id"), F.lit(0)).alias("max_id"))
+    write_batch(high, tables.max_ids, STORED_BATCH)
+
+
+def id_high_water(spark: SparkSession, tables: VoteTables, before_batch: int) -> int:
+    """Largest id given out before ``before_batch``: one small row per batch, not a table scan."""
+    marks = spark.read.schema(MAX_IDS).parquet(tables.max_ids).where(F.col("batch_id") < before_batch)
+    return int(marks.agg(F.max("max_id")).first()[0] or 0)
 
 
 def read_kept(spark: SparkSession, tables: VoteTables) -> DataFrame:
@@ -115,7 +124,7 @@ class FirstArrivalWriter:
             seen = kept.where(F.col("vote_date").isin(dates)) if dates else kept.limit(0)
             new = v.unseen_votes(first, seen)
             if self.assign_ids:
-                new = v.with_new_ids(new, v.stored_max_id(kept))
+                new = v.with_new_ids(new, id_high_water(spark, self.tables, batch_id))
             else:
                 new = new.withColumn("vote_id", F.lit(None).cast("bigint"))
             # Materialise the new rows (reliable checkpoint) before writing into the table they were
@@ -129,7 +138,9 @@ class FirstArrivalWriter:
                 .partitionBy(*PARTITIONS)
                 .parquet(self.tables.votes)
             )
-            write_batch(v.tally(rows), self.tables.tally, batch_id)
+            if self.assign_ids:
+                high = rows.agg(F.max("vote_id").alias("max_id"))
+                write_batch(high.where(F.col("max_id").isNotNull()), self.tables.max_ids, batch_id)
             per_bucket = rows.groupBy(
                 bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate"
             ).agg(F.count(F.lit(1)).alias("votes"))
@@ -173,8 +184,8 @@ def quarantined(spark: SparkSession, tables: VoteTables) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, tables: VoteTables) -> DataFrame:
-    """Current all-time tally: the sum of every batch's count deltas."""
-    deltas = spark.read.schema(DELTA).parquet(tables.tally)
+    """Current all-time tally: the sum of every batch's bucket deltas (a few rows per batch)."""
+    deltas = spark.read.schema(BUCKET_DELTA).parquet(tables.buckets)
     return deltas.groupBy("candidate").agg(F.sum("votes").cast("bigint").alias("votes"))
 
 
