@@ -113,3 +113,22 @@ def daily_host_counts(access_lines: DataFrame) -> DataFrame:
     """``(day, host, requests)`` per server-clock day."""
     lines = parsed_requests(access_lines, ["host", "ts"]).withColumn("day", server_day(F.col("ts")))
     return lines.groupBy("day", "host").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def status_class(response: Column) -> Column:
+    """'2xx'..'5xx' for three-digit statuses 200-599, else 'other'."""
+    return F.when(response.rlike("^[2-5][0-9][0-9]$"), F.concat(F.substring(response, 1, 1), F.lit("xx"))).otherwise(
+        F.lit("other")
+    )
+
+
+def daily_status_counts(access_lines: DataFrame) -> DataFrame:
+    """``(day, status_class, requests, bytes)`` per server-clock day over distinct parsed lines.
+
+    ``bytes`` sums the numeric sizes; '-' (no body) adds nothing.
+    """
+    lines = parsed_requests(access_lines, ["ts", "response", "bytes"])
+    return lines.groupBy(server_day(F.col("ts")).alias("day"), status_class(F.col("response")).alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum(F.col("bytes").try_cast("bigint")), F.lit(0)).cast("bigint").alias("bytes"),
+    )

@@ -236,3 +236,12 @@ def approx_retained_users(clicks: DataFrame, day: dt.date, days: int = 7) -> Dat
     )
     estimate = F.least(F.greatest(i_est + a_est - u_est, F.lit(0)), i_est)
     return both.select(estimate.cast("bigint").alias("retained_users"))
+
+
+def hourly_active_users(clicks: DataFrame) -> DataFrame:
+    """Distinct non-null users and distinct rows per UTC hour (hour start as a timestamp)."""
+    from eventlens.functions.timecols import bucket_start
+
+    events = distinct_events(clicks).withColumn("hour", bucket_start(F.col("ts"), 60))
+    per_user = events.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("hour").agg(F.count("user_id").alias("users"), F.sum("n").cast("bigint").alias("events"))

@@ -149,3 +149,31 @@ def with_new_ids(new_rows: DataFrame, above: int) -> DataFrame:
     partition); ids may have gaps, as database sequences do.
     """
     return new_rows.withColumn("vote_id", F.lit(above + 1) + F.monotonically_increasing_id())
+
+
+def clock_skew(decoded: DataFrame, messages: DataFrame, tolerance_seconds: int = 60, accuracy: int = 10_000) -> DataFrame:
+    """Per kiosk: decoded messages, the approximate median, minimum and maximum of enqueue time minus
+    vote time (seconds), and how many messages were enqueued more than ``tolerance_seconds`` before
+    the time they carry -- only a kiosk clock running ahead produces those.
+
+    The median is a bounded-memory percentile sketch, so a busy kiosk does not hold its messages in
+    one task.
+    """
+    joined = decoded.join(messages.select("seq", "enqueued_at"), "seq")
+    lag = (F.unix_micros("enqueued_at") - F.unix_micros("vote_time")) / F.lit(1_000_000.0)
+    return joined.groupBy("kiosk_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.percentile_approx(lag, 0.5, accuracy).alias("median_lag_seconds"),
+        F.min(lag).alias("min_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
+        F.count(F.when(lag < -tolerance_seconds, 1)).alias("ahead_messages"),
+    )
+
+
+def hourly_deliveries(decoded_messages: DataFrame) -> DataFrame:
+    """Per hour of enqueue time: messages, redeliveries (attempt above 1) and undecodable bodies."""
+    return decoded_messages.groupBy(bucket_start(F.col("enqueued_at"), 60).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("attempt") > 1, 1)).alias("redeliveries"),
+        F.count(F.when(F.col("vote").isNull(), 1)).alias("undecodable"),
+    )

@@ -279,3 +279,8 @@ WITH h AS (
 SELECT h.host, h.ip, coalesce(c.country, 'XX') AS country
 FROM h LEFT JOIN ip_country c ON h.num BETWEEN c.ip_lo AND c.ip_hi
 """
+
+
+def status_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes served per server-clock day and status class (2xx..5xx, other)."""
+    return al.daily_status_counts(_lines(spark, data_dir))

@@ -73,6 +73,11 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.daily_active_users(_clicks(spark, data_dir))
 
 
+def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users and events per UTC hour."""
+    return cs.hourly_active_users(_clicks(spark, data_dir))
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.approx_daily_active_users(_clicks(spark, data_dir))
 
@@ -289,3 +294,9 @@ UNION ALL SELECT 'max_length', count(*)::BIGINT FROM articles
   WHERE coalesce(length(rtrim(id, ' ')) > 32, false) OR coalesce(length(rtrim(title, ' ')) > 32, false)
 UNION ALL SELECT 'unique', coalesce(sum(rows), 0)::BIGINT FROM ({ARTICLES_KEY_CHECK_SQL})
 """
+
+HOURLY_ACTIVE_USERS_SQL = f"""
+SELECT to_timestamp(CAST((epoch_us(ts) // 3600000000) * 3600 AS DOUBLE)) AS hour,
+       count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS events
+FROM ({_DISTINCT_EVENTS}) GROUP BY 1
+"""

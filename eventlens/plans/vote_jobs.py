@@ -200,3 +200,26 @@ UNION ALL SELECT 'unique_key', coalesce(sum(n), 0)::BIGINT
   FROM (SELECT count(*) AS n FROM votes WHERE vote_time IS NOT NULL AND kiosk_id IS NOT NULL
         GROUP BY vote_time, kiosk_id HAVING count(*) > 1)
 """
+
+
+def kiosk_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kiosk, how far vote times sit from enqueue times; flags kiosks whose clocks run ahead."""
+    messages = _messages(spark, data_dir)
+    return v.clock_skew(v.decoded_votes(messages), messages).select(
+        "kiosk_id", "messages", "median_lag_seconds", "min_lag_seconds", "max_lag_seconds", "ahead_messages",
+        (F.col("ahead_messages") > 0).alias("clock_ahead"),
+    )
+
+
+def vote_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue health per hour: messages, redeliveries and undecodable bodies."""
+    return v.hourly_deliveries(v.decode_messages(_messages(spark, data_dir)))
+
+
+VOTE_REDELIVERIES_SQL = f"""
+SELECT to_timestamp(CAST((epoch_us(enqueued_at) // 3600000000) * 3600 AS DOUBLE)) AS hour,
+       count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE attempt > 1)::BIGINT AS redeliveries,
+       count(*) FILTER (WHERE seq NOT IN (SELECT seq FROM ({VOTE_DECODE_SQL})))::BIGINT AS undecodable
+FROM vote_messages GROUP BY 1
+"""

@@ -152,3 +152,15 @@ def test_dates_are_server_clock_days(case):
     spark, d, _ = case
     days = [r.day for r in J.daily_requests(spark, d).collect()]
     assert all(isinstance(day, dt.date) for day in days)
+
+
+def test_status_day_counts(case):
+    spark, d, ref = case
+    want = collections.defaultdict(lambda: [0, 0])
+    for host, time_text, request, response, size, ts in ref.parsed.values():
+        klass = response[0] + "xx" if len(response) == 3 and response[0] in "2345" and response.isdigit() and response.isascii() else "other"
+        key = (ts.astimezone(SERVER).date(), klass)
+        want[key][0] += 1
+        want[key][1] += int(size) if size.isdigit() and size.isascii() else 0
+    got = {(r.day, r.status_class): [r.requests, r.bytes] for r in J.status_day_counts(spark, d).collect()}
+    assert got == dict(want)

@@ -21,6 +21,7 @@ CASES = [
     (clicks.retention_curve, clicks.RETENTION_CURVE_SQL),
     (clicks.daily_top_articles, clicks.DAILY_TOP_ARTICLES_SQL),
     (clicks.daily_active_users, clicks.DAILY_ACTIVE_USERS_SQL),
+    (clicks.hourly_active_users, clicks.HOURLY_ACTIVE_USERS_SQL),
     (clicks.clickstream_null_check, clicks.CLICKSTREAM_NULL_CHECK_SQL),
     (clicks.clickstream_length_check, clicks.CLICKSTREAM_LENGTH_CHECK_SQL),
     (clicks.clickstream_action_check, clicks.CLICKSTREAM_ACTION_CHECK_SQL),
@@ -40,6 +41,7 @@ CASES = [
     (votes.vote_buckets, votes.VOTE_BUCKETS_SQL),
     (votes.vote_key_conflicts, votes.VOTE_KEY_CONFLICTS_SQL),
     (votes.votes_check, votes.VOTES_CHECK_SQL),
+    (votes.vote_redeliveries, votes.VOTE_REDELIVERIES_SQL),
 ]
 
 STREAM_CASES = [
