@@ -19,7 +19,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +33,7 @@ from eventlens.sources.tables import read_table, stream_table
 
 STORED_BATCH = -1
 BUCKET_SECONDS = 10
+PRUNE_MINUTES = 10
 PARTITIONS = ["vote_date", "batch_id"]
 
 KEPT = T.StructType(
@@ -87,7 +88,7 @@ def stage_votes(stored: DataFrame, tables: VoteTables) -> None:
         utc_day_expr(F.col("vote_time")).alias("vote_date"),
         F.lit(STORED_BATCH).alias("batch_id"),
     )
-    rows.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(tables.votes)
+    rows.sortWithinPartitions("vote_time").write.mode("overwrite").partitionBy(*PARTITIONS).parquet(tables.votes)
     high = stored.agg(F.coalesce(F.max("vote_id"), F.lit(0)).alias("max_id"))
     write_batch(high, tables.max_ids, STORED_BATCH)
 
@@ -102,6 +103,17 @@ def read_kept(spark: SparkSession, tables: VoteTables) -> DataFrame:
     return spark.read.schema(KEPT).parquet(tables.votes)
 
 
+def _in_buckets(starts: list[int]) -> Column:
+    """``vote_time`` falls in one of the ``PRUNE_MINUTES`` intervals starting at ``starts`` (epoch
+    microseconds)."""
+    width = PRUNE_MINUTES * 60_000_000
+    cond = F.lit(False)
+    for start in sorted(set(starts)):
+        low, high = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + width))
+        cond = cond | ((F.col("vote_time") >= low) & (F.col("vote_time") < high))
+    return cond
+
+
 class FirstArrivalWriter:
     """``foreachBatch`` handler implementing first-arrival ingest into the kept-votes table."""
 
@@ -118,10 +130,15 @@ class FirstArrivalWriter:
             first = v.first_arrivals(v.accepted(decoded)).withColumn(
                 "vote_date", utc_day_expr(F.col("vote_time"))
             ).persist()
-            # The key contains vote_time, so only the batch's vote dates can hold a stored copy.
-            dates = [r[0] for r in first.select("vote_date").distinct().collect()]
+            # The key contains vote_time, so a stored copy can only sit in the vote-date partitions and
+            # the 10-minute time ranges the batch touches: the dates prune partitions, the ranges skip
+            # Parquet row groups (kept rows are written sorted by vote_time).
+            touched = first.select(
+                "vote_date", F.unix_micros(bucket_start(F.col("vote_time"), PRUNE_MINUTES)).alias("_bucket")
+            ).distinct().collect()
+            dates = sorted({r["vote_date"] for r in touched})
             kept = read_kept(spark, self.tables).where(F.col("batch_id") < batch_id)
-            seen = kept.where(F.col("vote_date").isin(dates)) if dates else kept.limit(0)
+            seen = kept.where(F.col("vote_date").isin(dates) & _in_buckets([r["_bucket"] for r in touched])) if dates else kept.limit(0)
             new = v.unseen_votes(first, seen)
             if self.assign_ids:
                 new = v.with_new_ids(new, id_high_water(spark, self.tables, batch_id))
@@ -133,7 +150,8 @@ class FirstArrivalWriter:
                 *VOTES.fieldNames(), "seq", "vote_date", F.lit(batch_id).alias("batch_id")
             ).checkpoint(eager=True)
             (
-                rows.write.mode("overwrite")
+                rows.sortWithinPartitions("vote_time")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PARTITIONS)
                 .parquet(self.tables.votes)
