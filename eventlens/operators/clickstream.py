@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import day_at_offset, day_start, ts_literal
+from eventlens.functions.timecols import bucket_start, day_at_offset, day_start, ts_literal
 from eventlens.operators.ranking import top_k, top_k_per_group
 
 FIRST_INSTALL = "FIRST_INSTALL"
@@ -240,8 +240,6 @@ def approx_retained_users(clicks: DataFrame, day: dt.date, days: int = 7) -> Dat
 
 def hourly_active_users(clicks: DataFrame) -> DataFrame:
     """Distinct non-null users and distinct rows per UTC hour (hour start as a timestamp)."""
-    from eventlens.functions.timecols import bucket_start
-
     events = distinct_events(clicks).withColumn("hour", bucket_start(F.col("ts"), 60))
     per_user = events.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("hour").agg(F.count("user_id").alias("users"), F.sum("n").cast("bigint").alias("events"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import bucket_start, ts_literal, utc_text_of
@@ -79,8 +79,6 @@ def leaderboard(counts: DataFrame) -> DataFrame:
 
     The tally has one row per candidate code, so ranking it in one window is bounded by the code set.
     """
-    from pyspark.sql import Window
-
     order = [F.col("votes").desc(), F.col("candidate").asc()]
     return counts.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", "candidate", "votes"

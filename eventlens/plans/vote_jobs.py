@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import UTC, utc_day_expr
+from eventlens.functions.timecols import UTC
 from eventlens.operators import quality as q
 from eventlens.operators import votes as v
 from eventlens.session import run_folder, use_utc

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.timecols import UTC, bucket_start, epoch_micros, ts_literal, utc_day_expr
 from eventlens.operators import votes as v
+from eventlens.plans.vote_jobs import VOTE_DEDUP_SQL
 from eventlens.session import run_folder, shared_root, use_utc
 from eventlens.sources.schemas import VOTE_REJECTS, VOTES
 from eventlens.sources.sinks import write_batch
@@ -34,6 +35,7 @@ from eventlens.sources.tables import read_table, stream_table
 STORED_BATCH = -1
 BUCKET_SECONDS = 10
 PRUNE_MINUTES = 10
+MAX_PRUNE_RANGES = 256
 PARTITIONS = ["vote_date", "batch_id"]
 
 KEPT = T.StructType(
@@ -125,6 +127,7 @@ class FirstArrivalWriter:
         spark = batch.sparkSession
         shared_root(spark)
         decoded = v.decode_messages(batch).persist()
+        first = None
         try:
             write_batch(v.rejected(decoded), self.tables.quarantine, batch_id)
             first = v.first_arrivals(v.accepted(decoded)).withColumn(
@@ -138,7 +141,12 @@ class FirstArrivalWriter:
             ).distinct().collect()
             dates = sorted({r["vote_date"] for r in touched})
             kept = read_kept(spark, self.tables).where(F.col("batch_id") < batch_id)
-            seen = kept.where(F.col("vote_date").isin(dates) & _in_buckets([r["_bucket"] for r in touched])) if dates else kept.limit(0)
+            if not dates:
+                seen = kept.limit(0)
+            elif len(touched) > MAX_PRUNE_RANGES:  # a backlog batch: prune by date only
+                seen = kept.where(F.col("vote_date").isin(dates))
+            else:
+                seen = kept.where(F.col("vote_date").isin(dates) & _in_buckets([r["_bucket"] for r in touched]))
             new = v.unseen_votes(first, seen)
             if self.assign_ids:
                 new = v.with_new_ids(new, id_high_water(spark, self.tables, batch_id))
@@ -163,8 +171,9 @@ class FirstArrivalWriter:
                 bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate"
             ).agg(F.count(F.lit(1)).alias("votes"))
             write_batch(per_bucket, self.tables.buckets, batch_id)
-            first.unpersist()
         finally:
+            if first is not None:
+                first.unpersist()
             decoded.unpersist()
 
 
@@ -275,13 +284,7 @@ def stream_votes_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Once the whole message table has streamed through, the streaming jobs equal these statements.
 
-def _first_arrivals_sql() -> str:
-    from eventlens.plans.vote_jobs import VOTE_DEDUP_SQL
-
-    return VOTE_DEDUP_SQL
-
-
-STREAM_VOTE_DEDUP_SQL = _first_arrivals_sql()
+STREAM_VOTE_DEDUP_SQL = VOTE_DEDUP_SQL
 
 STREAM_VOTE_TOTALS_SQL = f"""
 SELECT candidate, count(*)::BIGINT AS votes FROM ({STREAM_VOTE_DEDUP_SQL}) GROUP BY candidate
