@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.sources.schemas import TABLES
@@ -58,3 +59,25 @@ def stream_folder(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Streaming read of a table stored as ``<data_dir>/<name>.parquet`` (a single file)."""
     return stream_folder(spark, data_dir, TABLES[name], file_glob=f"{name}.parquet")
+
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw gzip access-log files as ``(source_file, line_no, raw)``, the shape of ``access_lines``.
+
+    Lines end at LF only (a lone CR stays inside its line) and keep their bytes as read, including
+    invalid UTF-8. Gzip files cannot be split, so each file is read start to end by one task and
+    ``monotonically_increasing_id`` counts its lines in order; the line number is that id minus the
+    file's first id, plus one. Only one row per file (its first id) is aggregated, and it is joined
+    back on the file name. Uncompressed logs may be split across tasks and must be compressed (or
+    loaded into an ``access_lines`` table) first.
+    """
+    text = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
+    rows = text.select(
+        F.input_file_name().alias("source_file"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").cast("binary").alias("raw"),
+    )
+    firsts = rows.groupBy("source_file").agg(F.min("_pos").alias("_first"))
+    return rows.join(firsts, "source_file").select(
+        "source_file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "raw"
+    )
