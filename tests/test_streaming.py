@@ -132,3 +132,14 @@ def test_like_counts_over_batches_with_restart(spark, sf0001):
     assert rows_of(got.where(F.col("day") == F.lit(day)).select("object_id", "like_received")) == rows_of(
         clickstream_jobs.like_counts(spark, sf0001)
     )
+
+
+def test_named_streams_equal_their_batch_twins_on_odd_rows(spark, odd):
+    assert rows_of(log_stream.stream_log_ingest(spark, odd)) == rows_of(access_log_jobs.access_log_ingest(spark, odd))
+    assert rows_of(log_stream.stream_top_hosts(spark, odd)) == rows_of(access_log_jobs.top_hosts(spark, odd))
+    ingested = vote_stream.vote_ingest(spark, odd)
+    stored = read_table(spark, odd, "votes")
+    new = vote_jobs.new_votes(spark, odd)
+    assert ingested.count() == stored.count() + new.count()
+    assert ingested.select("vote_id").distinct().count() == ingested.count()
+    assert rows_of(vote_stream.stream_vote_dedup(spark, odd)) == rows_of(vote_jobs.vote_dedup(spark, odd))
