@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.logline import FIELDS, capture, line_captures, log_time
 from eventlens.functions.text import repair_utf8
-from eventlens.functions.timecols import day_at_offset, ts_literal
+from eventlens.functions.timecols import day_at_offset, instant, ts_literal
 from eventlens.operators.common import evaluate_once
 
 LINE_KEY = ["source_file", "line_no"]
@@ -132,3 +132,31 @@ def daily_status_counts(access_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum(F.col("bytes").try_cast("bigint")), F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+# ---------------------------------------------------------------- analytics over the ingested table
+
+def server_days_covering(start, end) -> tuple:
+    """First and last server-clock day that ``[start, end)`` touches (for partition pruning)."""
+    offset = dt.timezone(dt.timedelta(minutes=SERVER_OFFSET_MINUTES))
+    first = (instant(start) if isinstance(start, str) else start).astimezone(offset).date()
+    last = ((instant(end) if isinstance(end, str) else end) - dt.timedelta(microseconds=1)).astimezone(offset).date()
+    return first, last
+
+
+def ingested_in_range(parsed: DataFrame, start, end) -> DataFrame:
+    """Rows of an ingested request table (one row per line) with ``start <= ts < end``.
+
+    When the table carries its ``request_date`` partition column, the matching days are selected
+    first, so only the partitions of the range are read.
+    """
+    rows = parsed
+    if "request_date" in parsed.columns:
+        first, last = server_days_covering(start, end)
+        rows = rows.where(F.col("request_date").between(F.lit(first), F.lit(last)))
+    return rows.where(in_range(F.col("ts"), start, end))
+
+
+def host_counts_ingested(parsed: DataFrame, start, end) -> DataFrame:
+    """``host_counts`` over an ingested table: no parsing, no de-duplication, pruned partitions."""
+    return ingested_in_range(parsed, start, end).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))

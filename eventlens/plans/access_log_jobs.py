@@ -86,9 +86,12 @@ def ingest_access_log(access_lines: DataFrame, out_dir: str) -> tuple[str, str]:
     return os.path.join(out_dir, "outcome=parsed"), os.path.join(out_dir, "outcome=rejected")
 
 
-def read_parsed_log(spark: SparkSession, path: str) -> DataFrame:
+def read_parsed_log(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
+    """The parsed table written by :func:`ingest_access_log`; ``with_date`` keeps the ``request_date``
+    partition column so later filters prune partitions."""
     schema = T.StructType(list(ACCESS_LOG.fields) + [T.StructField("request_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*al.PARSED_COLUMNS)
+    table = spark.read.schema(schema).parquet(path)
+    return table if with_date else table.select(*al.PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

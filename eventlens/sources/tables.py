@@ -73,7 +73,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
     rows = text.select(
-        F.input_file_name().alias("source_file"),
+        F.col("_metadata.file_path").alias("source_file"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").cast("binary").alias("raw"),
     )

@@ -164,3 +164,14 @@ def test_status_day_counts(case):
         want[key][1] += int(size) if size.isdigit() and size.isascii() else 0
     got = {(r.day, r.status_class): [r.requests, r.bytes] for r in J.status_day_counts(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_counts_from_the_ingested_table_prune_partitions(spark, sf001, tmp_path):
+    parsed_path, _ = J.ingest_access_log(J._lines(spark, sf001), str(tmp_path / "log"))
+    table = J.read_parsed_log(spark, parsed_path, with_date=True)
+    from eventlens.operators import access_log as al
+
+    counts = al.host_counts_ingested(table, J.REPORT_START, J.REPORT_END)
+    assert rows_of(counts) == rows_of(J.host_counts(spark, sf001))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(request_date" in plan and "1995-08-18" in plan and "1995-08-21" in plan
