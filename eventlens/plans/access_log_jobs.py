@@ -65,7 +65,10 @@ def collapse_rows(*parts: DataFrame) -> DataFrame:
 def ingest_access_log(access_lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse the raw log once and write the parsed table and the quarantine in one pass.
 
-    One scan, one de-duplication shuffle, one write: rows are split by outcome into
+    One scan and one write. Copies are removed by a ``distinct`` on the narrow parsed rows, then a
+    ``rebalance`` on the partition columns lets adaptive execution cut the output into evenly sized
+    tasks per date (splitting a busy date, merging quiet ones), so the date-partitioned table gets a
+    few well-sized files per date instead of one small file per task and date. Output lands in
     ``<out>/outcome=parsed`` (partitioned by ``request_date``, the server-clock day) and
     ``<out>/outcome=rejected``. Returns the two folder paths.
     """
@@ -82,7 +85,8 @@ def ingest_access_log(access_lines: DataFrame, out_dir: str) -> tuple[str, str]:
         F.when(ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(ok, al.server_day(F.col("ts"))).alias("request_date"),
     )
-    write_partitioned(rows, out_dir, ["outcome", "request_date"], mode="overwrite")
+    balanced = rows.hint("rebalance", "outcome", "request_date")
+    write_partitioned(balanced, out_dir, ["outcome", "request_date"], mode="overwrite")
     return os.path.join(out_dir, "outcome=parsed"), os.path.join(out_dir, "outcome=rejected")
 
 
