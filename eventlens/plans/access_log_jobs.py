@@ -134,7 +134,7 @@ def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest hosts of the report range."""
     counts = al.host_counts(_lines(spark, data_dir), REPORT_START, REPORT_END)
-    return top_k(counts, host_order(), TOP_K).select("rank", "host", "requests")
+    return top_k(counts, host_order(), TOP_K).select("rank", "host", "requests").orderBy("rank")
 
 
 def host_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def top_hosts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest hosts of every server-clock day."""
     counts = al.daily_host_counts(_lines(spark, data_dir))
     ranked = top_k_per_group(counts, ["day"], host_order(), TOP_K)
-    return ranked.select("day", "rank", "host", "requests")
+    return ranked.select("day", "rank", "host", "requests").orderBy("day", "rank")
 
 
 def approx_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def _kept_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest 51 hosts of the range with their countries."""
-    return _kept_hosts(spark, data_dir).select("rank", "host", "requests", "country")
+    return _kept_hosts(spark, data_dir).select("rank", "host", "requests", "country").orderBy("rank")
 
 
 def first_known_country(spark: SparkSession, data_dir: str) -> DataFrame:

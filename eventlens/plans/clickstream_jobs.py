@@ -62,11 +62,11 @@ def daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.retention_curve(_clicks(spark, data_dir), REPORT_DAY, CURVE_DAYS)
+    return cs.retention_curve(_clicks(spark, data_dir), REPORT_DAY, CURVE_DAYS).orderBy("day_offset")
 
 
 def daily_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.daily_top_articles(_clicks(spark, data_dir), _articles(spark, data_dir), TOP_K)
+    return cs.daily_top_articles(_clicks(spark, data_dir), _articles(spark, data_dir), TOP_K).orderBy("day", "rank")
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

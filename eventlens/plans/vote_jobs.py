@@ -37,7 +37,8 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return v.decoded_votes(_messages(spark, data_dir))
+    """Typed votes of every decodable message, in arrival (``seq``) order."""
+    return v.decoded_votes(_messages(spark, data_dir)).orderBy("seq")
 
 
 def vote_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def votes_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return v.leaderboard(v.tally(_votes(spark, data_dir)))
+    return v.leaderboard(v.tally(_votes(spark, data_dir))).orderBy("rank")
 
 
 def labelled_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
