@@ -1,4 +1,4 @@
-"""Plain-Python reference for the access-log jobs, used only by the tests.
+"""Plain-Python model of the access-log jobs, used only by the tests.
 
 It reads the Parquet tables with pyarrow and works line by line, so it shares no code with the Spark
 jobs: UTF-8 is decoded with ``errors='ignore'``, the line grammar is matched with Python's ``re`` and
@@ -40,7 +40,7 @@ def parse_time(text: str):
         return None
 
 
-class LogReference:
+class LogModel:
     def __init__(self, data_dir: str):
         rows = pq.read_table(os.path.join(data_dir, "access_lines.parquet")).to_pylist()
         self.lines: dict[tuple, str] = {}

@@ -1,4 +1,4 @@
-"""Access-log jobs against the plain-Python reference, on a scale folder and on the odd-row tables."""
+"""Access-log jobs against a plain-Python model, on a scale folder and on the odd-row tables."""
 
 from __future__ import annotations
 
@@ -9,20 +9,20 @@ import pytest
 
 from eventlens.plans import access_log_jobs as J
 from tests.conftest import norm, rows_of
-from tests.log_reference import SERVER, LogReference
+from tests.log_model import SERVER, LogModel
 
-_REFS: dict[str, LogReference] = {}
+_REFS: dict[str, LogModel] = {}
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
 def case(request, spark):
     data_dir = request.getfixturevalue(request.param)
     if data_dir not in _REFS:
-        _REFS[data_dir] = LogReference(data_dir)
+        _REFS[data_dir] = LogModel(data_dir)
     return spark, data_dir, _REFS[data_dir]
 
 
-def test_ingest_parses_every_line_like_the_reference(case):
+def test_ingest_parses_every_line_like_the_python_model(case):
     spark, d, ref = case
     got = {(r.source_file, r.line_no): (r.host, r.time_text, r.request, r.response, r.bytes, norm(r.ts))
            for r in J.access_log_ingest(spark, d).collect()}
@@ -127,7 +127,7 @@ def test_daily_requests_and_top_hosts_by_day(case):
     assert got == {day: (sum(c.values()), len(c)) for day, c in per_day.items()}
     got_top = sorted((r.day, r.rank, r.host, r.requests) for r in J.top_hosts_by_day(spark, d).collect())
     want_top = sorted(
-        (day, i + 1, h, n) for day, c in per_day.items() for i, (h, n) in enumerate(LogReference.order(c)[:10])
+        (day, i + 1, h, n) for day, c in per_day.items() for i, (h, n) in enumerate(LogModel.order(c)[:10])
     )
     assert got_top == want_top
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.logline import FIELDS, capture, line_captures
 from eventlens.functions.text import repair_utf8
 from eventlens.functions.vote_json import decode_vote, encode_vote
-from tests.log_reference import LINE
+from tests.log_model import LINE
 
 UTC = dt.timezone.utc
 PIECES = [b"a", b"Z", b"0", b" ", b"\r", b"\t", b"-", b"[", b"]", b'"', b"\x01", b"\x02", b"\x03", b"\x04",
