@@ -160,3 +160,17 @@ def ingested_in_range(parsed: DataFrame, start, end) -> DataFrame:
 def host_counts_ingested(parsed: DataFrame, start, end) -> DataFrame:
     """``host_counts`` over an ingested table: no parsing, no de-duplication, pruned partitions."""
     return ingested_in_range(parsed, start, end).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def request_path(request: Column) -> Column:
+    """The path of a request line ``METHOD PATH [PROTOCOL]`` without its query string; NULL when the
+    request has no path."""
+    target = F.regexp_extract(request, r"(?U)^\S+ (\S+)", 1)
+    return F.when(target != "", F.split(target, r"\?").getItem(0))
+
+
+def daily_path_counts(access_lines: DataFrame) -> DataFrame:
+    """``(day, path, requests)`` per server-clock day over distinct parsed lines with a path."""
+    lines = parsed_requests(access_lines, ["ts", "request"])
+    with_path = lines.select(server_day(F.col("ts")).alias("day"), request_path(F.col("request")).alias("path"))
+    return with_path.where(F.col("path").isNotNull()).groupBy("day", "path").agg(F.count(F.lit(1)).alias("requests"))

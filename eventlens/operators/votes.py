@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.timecols import bucket_start, ts_literal, utc_text_of
 from eventlens.functions.vote_json import encode_vote, parse_body, vote_from_document
 from eventlens.operators.common import evaluate_once
+from eventlens.operators.ranking import top_k_per_group
 
 VOTE_KEY = ["vote_time", "kiosk_id"]
 CANDIDATE_LIMIT = 1
@@ -175,3 +176,23 @@ def hourly_deliveries(decoded_messages: DataFrame) -> DataFrame:
         F.count(F.when(F.col("attempt") > 1, 1)).alias("redeliveries"),
         F.count(F.when(F.col("vote").isNull(), 1)).alias("undecodable"),
     )
+
+
+def peak_rates(votes: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest seconds and the ``k`` busiest minutes of the votes.
+
+    Both granularities are counted in one pass (each vote is counted once per granularity) and
+    ranked per granularity with a window group limit, so only the top rows leave each task.
+    """
+    micros = F.unix_micros("vote_time")
+    per_unit = votes.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("second").alias("granularity"), (micros - F.pmod(micros, F.lit(1_000_000))).alias("_start")),
+                F.struct(F.lit("minute").alias("granularity"), (micros - F.pmod(micros, F.lit(60_000_000))).alias("_start")),
+            )
+        ).alias("_u")
+    ).select("_u.granularity", F.timestamp_micros("_u._start").alias("bucket_start"))
+    counts = per_unit.groupBy("granularity", "bucket_start").agg(F.count(F.lit(1)).alias("votes"))
+    order = [F.col("votes").desc(), F.col("bucket_start").asc()]
+    return top_k_per_group(counts, ["granularity"], order, k).select("granularity", "rank", "bucket_start", "votes")

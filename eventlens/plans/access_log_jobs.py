@@ -291,3 +291,10 @@ FROM h LEFT JOIN ip_country c ON h.num BETWEEN c.ip_lo AND c.ip_hi
 def status_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes served per server-clock day and status class (2xx..5xx, other)."""
     return al.daily_status_counts(_lines(spark, data_dir))
+
+
+def top_paths_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most requested paths (query strings stripped) of every server-clock day."""
+    counts = al.daily_path_counts(_lines(spark, data_dir))
+    ranked = top_k_per_group(counts, ["day"], by_count_then_key("requests", "path"), TOP_K)
+    return ranked.select("day", "rank", "path", "requests").orderBy("day", "rank")

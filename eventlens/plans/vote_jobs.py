@@ -224,3 +224,19 @@ SELECT to_timestamp(CAST((epoch_us(enqueued_at) // 3600000000) * 3600 AS DOUBLE)
        count(*) FILTER (WHERE seq NOT IN (SELECT seq FROM ({VOTE_DECODE_SQL})))::BIGINT AS undecodable
 FROM vote_messages GROUP BY 1
 """
+
+
+def peak_vote_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest seconds and minutes of the stored votes, to check ingest capacity."""
+    return v.peak_rates(_votes(spark, data_dir)).orderBy("granularity", "rank")
+
+
+PEAK_VOTE_RATE_SQL = """
+WITH u AS (
+  SELECT 'second' AS granularity, to_timestamp(CAST(epoch_us(vote_time) // 1000000 AS DOUBLE)) AS bucket_start FROM votes
+  UNION ALL
+  SELECT 'minute', to_timestamp(CAST((epoch_us(vote_time) // 60000000) * 60 AS DOUBLE)) FROM votes),
+c AS (SELECT granularity, bucket_start, count(*) AS votes FROM u GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY granularity ORDER BY votes DESC, bucket_start ASC) AS rank FROM c)
+SELECT granularity, CAST(rank AS INTEGER) AS rank, bucket_start, votes::BIGINT AS votes FROM r WHERE rank <= 10
+"""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import re
 
 import pytest
 
 from eventlens.plans import access_log_jobs as J
 from tests.conftest import norm, rows_of
-from tests.log_model import SERVER, LogModel
+from tests.log_model import SERVER, WHITE_SPACE, LogModel
 
 _REFS: dict[str, LogModel] = {}
 
@@ -175,3 +176,17 @@ def test_counts_from_the_ingested_table_prune_partitions(spark, sf001, tmp_path)
     assert rows_of(counts) == rows_of(J.host_counts(spark, sf001))
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(request_date" in plan and "1995-08-18" in plan and "1995-08-21" in plan
+
+
+def test_top_paths_by_day(case):
+    spark, d, ref = case
+    not_space = "[^" + re.escape(WHITE_SPACE) + "]"
+    first_two = re.compile(f"^{not_space}+ ({not_space}+)")
+    per_day = collections.defaultdict(collections.Counter)
+    for host, time_text, request, response, size, ts in ref.parsed.values():
+        m = first_two.match(request)
+        if m:
+            per_day[ts.astimezone(SERVER).date()][m.group(1).split("?")[0]] += 1
+    want = sorted((day, i + 1, p, n) for day, c in per_day.items() for i, (p, n) in enumerate(LogModel.order(c)[:10]))
+    got = sorted((r.day, r.rank, r.path, r.requests) for r in J.top_paths_by_day(spark, d).collect())
+    assert got == want

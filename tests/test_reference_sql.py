@@ -42,6 +42,7 @@ CASES = [
     (votes.vote_key_conflicts, votes.VOTE_KEY_CONFLICTS_SQL),
     (votes.votes_check, votes.VOTES_CHECK_SQL),
     (votes.vote_redeliveries, votes.VOTE_REDELIVERIES_SQL),
+    (votes.peak_vote_rate, votes.PEAK_VOTE_RATE_SQL),
 ]
 
 STREAM_CASES = [
