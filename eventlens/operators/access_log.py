@@ -36,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     captured = evaluate_once(lines, line_captures(F.col("line")), "_captures")
     fields = captured.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         *[capture(F.col("_captures"), name).alias(name) for name in FIELDS],
     )
     timed = evaluate_once(fields, log_time(F.col("time_text")), "ts")

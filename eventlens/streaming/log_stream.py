@@ -50,7 +50,15 @@ def parsed_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_log_ingest(lines: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+def spread_stream(lines: DataFrame, spread_to: int | None) -> DataFrame:
+    """Round-robin a stream over ``spread_to`` partitions before parsing (for sources that deliver few,
+    large partitions, such as single files); ``None`` keeps the source's partitioning."""
+    return lines.repartition(spread_to) if spread_to else lines
+
+
+def start_log_ingest(
+    lines: DataFrame, out_dir: str, checkpoint: str, spread_to: int | None = None, **trigger
+) -> StreamingQuery:
     """Append parsed lines (partitioned by request date) and rejects to Spark's exactly-once file sink.
 
     Output lands in ``<out>/outcome=parsed/request_date=D`` and ``<out>/outcome=rejected``; readers
@@ -58,7 +66,7 @@ def start_log_ingest(lines: DataFrame, out_dir: str, checkpoint: str, **trigger)
     """
     trig = trigger or {"processingTime": "1 minute"}
     return (
-        parsed_stream(lines)
+        parsed_stream(spread_stream(lines, spread_to))
         .writeStream.format("parquet")
         .partitionBy("outcome", "request_date")
         .option("checkpointLocation", checkpoint)
@@ -95,14 +103,16 @@ class TopHostsWriter:
         write_batch(board.select("rank", "host", "requests"), self.out_dir, batch_id)
 
 
-def start_top_hosts(lines: DataFrame, start, end, out_dir: str, checkpoint: str, k: int = 10, **trigger) -> StreamingQuery:
+def start_top_hosts(
+    lines: DataFrame, start, end, out_dir: str, checkpoint: str, k: int = 10, spread_to: int | None = None, **trigger
+) -> StreamingQuery:
     """Keep per-host counts in the state store and publish the top ``k`` after every micro-batch.
 
     Complete mode re-emits the per-host table (bounded by the number of hosts, not by lines).
     """
     trig = trigger or {"processingTime": "1 minute"}
     return (
-        running_host_counts(lines, start, end)
+        running_host_counts(spread_stream(lines, spread_to), start, end)
         .writeStream.outputMode("complete")
         .foreachBatch(TopHostsWriter(out_dir, k))
         .option("checkpointLocation", checkpoint)
@@ -127,7 +137,9 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     use_rocksdb_state(spark)
     root = run_folder(spark, "stream_log_ingest")
     out = os.path.join(root, "log")
-    run_to_end(start_log_ingest(stream_table(spark, data_dir, "access_lines"), out, os.path.join(root, "checkpoint"), availableNow=True))
+    lines = stream_table(spark, data_dir, "access_lines")
+    cores = spark.sparkContext.defaultParallelism
+    run_to_end(start_log_ingest(lines, out, os.path.join(root, "checkpoint"), spread_to=cores, availableNow=True))
     return read_ingested(spark, out)[0]
 
 
@@ -146,7 +158,7 @@ def stream_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(root, "board")
     query = start_top_hosts(
         stream_table(spark, data_dir, "access_lines"), REPORT_START, REPORT_END, out,
-        os.path.join(root, "checkpoint"), TOP_K, availableNow=True,
+        os.path.join(root, "checkpoint"), TOP_K, spread_to=spark.sparkContext.defaultParallelism, availableNow=True,
     )
     run_to_end(query)
     return latest_snapshot(spark, out, TOP_HOSTS_SCHEMA)

@@ -30,7 +30,7 @@ from eventlens.plans.vote_jobs import VOTE_DEDUP_SQL
 from eventlens.session import run_folder, shared_root, use_utc
 from eventlens.sources.schemas import VOTE_REJECTS, VOTES
 from eventlens.sources.sinks import write_batch
-from eventlens.sources.tables import read_table, stream_table
+from eventlens.sources.tables import read_table, spread, stream_table
 
 STORED_BATCH = -1
 BUCKET_SECONDS = 10
@@ -126,7 +126,7 @@ class FirstArrivalWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_root(spark)
-        decoded = v.decode_messages(batch).persist()
+        decoded = v.decode_messages(spread(batch)).persist()
         first = None
         try:
             write_batch(v.rejected(decoded), self.tables.quarantine, batch_id)
