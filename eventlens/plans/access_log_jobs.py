@@ -248,16 +248,22 @@ def top_host_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: total requests, ten busiest hosts of the range, and the two country answers."""
-    host_ip, ip_country = _lookups(spark, data_dir)
-    lines = al.parsed_requests(_lines(spark, data_dir), ["host", "ts"])
+def log_report(
+    access_lines: DataFrame, host_ip: DataFrame, ip_country: DataFrame, start, end,
+    budget: int = GEO_BUDGET, k: int = TOP_K,
+) -> DataFrame:
+    """One row: total parsed requests of the whole log, the ``k`` busiest hosts of ``[start, end)``,
+    and the first-known and top countries over the busiest ``budget + 1`` hosts.
+
+    With no request in range, ``top_hosts`` is empty and both countries are NULL.
+    """
+    lines = al.parsed_requests(access_lines, ["host", "ts"])
     total = lines.agg(F.count(F.lit(1)).alias("total_requests"))
-    counts = lines.where(al.in_range(F.col("ts"), REPORT_START, REPORT_END)).groupBy("host").agg(
+    counts = lines.where(al.in_range(F.col("ts"), start, end)).groupBy("host").agg(
         F.count(F.lit(1)).alias("requests")
     )
-    kept = geo.geolocate(geo.resolve_hosts(budget_hosts(counts), host_ip), ip_country)
-    listed = F.when(F.col("rank") <= TOP_K, F.struct("rank", "host"))
+    kept = geo.geolocate(geo.resolve_hosts(budget_hosts(counts, budget), host_ip), ip_country)
+    listed = F.when(F.col("rank") <= k, F.struct("rank", "host"))
     hosts_part = kept.agg(
         F.transform(F.sort_array(F.collect_list(listed)), lambda s: s["host"]).alias("top_hosts")
     )
@@ -272,6 +278,12 @@ def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: total requests, ten busiest hosts of the range, and the two country answers."""
+    host_ip, ip_country = _lookups(spark, data_dir)
+    return log_report(_lines(spark, data_dir), host_ip, ip_country, REPORT_START, REPORT_END)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Geolocation of the name table, computed with a plain range condition; tests compare it with the
 # bucketed range join above.

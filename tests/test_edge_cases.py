@@ -269,3 +269,24 @@ def test_encode_then_decode_returns_the_votes(spark, sf001):
     )
     back = v.decoded_votes(messages).select(F.col("seq").alias("vote_id"), "candidate", "vote_time", "kiosk_id")
     assert back.exceptAll(votes).count() == 0 and votes.exceptAll(back).count() == 0
+
+
+def test_report_with_no_request_in_range(spark):
+    from eventlens.plans.access_log_jobs import log_report
+
+    host_ip, ip_country = _lookups(spark)
+    raws = [b'h - - [01/Aug/1995:09:30:00 -0400] "GET / HTTP/1.0" 200 1', b"broken"]
+    row = log_report(lines_df(spark, raws), host_ip, ip_country, START, END).collect()
+    assert [tuple(r) for r in row] == [(1, [], None, None)]
+
+
+def test_report_budget_and_top_list(spark):
+    from eventlens.plans.access_log_jobs import log_report
+
+    host_ip, ip_country = _lookups(spark)
+    raws = []
+    for host, n in [("a", 5), ("b", 4), ("c", 3), ("d", 2)]:
+        raws += [f'{host} - - [19/Aug/1995:09:30:00 -0400] "GET / HTTP/1.0" 200 1'.encode()] * n
+    df = spark.createDataFrame([("f.log", i + 1, r) for i, r in enumerate(raws)], ACCESS_LINES)
+    row = log_report(df, host_ip, ip_country, START, END, budget=50, k=3).collect()[0]
+    assert (row.total_requests, row.top_hosts, row.first_known_country, row.top_country) == (14, ["a", "b", "c"], "CA", "US")
