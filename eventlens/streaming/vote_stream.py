@@ -1,14 +1,20 @@
 """Vote ingest as a streaming job: decode, quarantine, first arrival wins, stored keys are kept.
 
-The stored table is the de-duplication state, as a unique key in a database would be: each
-micro-batch keeps the lowest-``seq`` message per ``(vote_time, kiosk_id)``, anti-joins it with the
-rows already stored (only the vote-date partitions the batch touches, and only earlier batches), and
-writes the new rows into ``vote_date=D/batch_id=N`` partitions with dynamic overwrite. A replayed
-batch therefore rewrites exactly its own partitions. The checkpoint's commit follows the write, so
-rows are committed before the messages are acknowledged. Late votes of any age are accepted and no
-key ever expires, without any key held in executor memory.
-
-Each batch also appends per-10-second bucket deltas per candidate, so running tallies are read from a
+Seen keys live in Structured Streaming's state store (RocksDB, checkpointed with the query): a
+streaming aggregation keeps, per ``(vote_time, kiosk_id)``, the lowest ``(seq, candidate)`` seen so
+far together with the batch time of that message (``current_timestamp()`` is fixed per micro-batch
+and replayed from the offset log). In update mode a micro-batch emits only the keys it touched, and a
+key is new exactly when its winning message arrived in that batch, so each key is written once, late
+votes of any age are accepted, no key expires, and nothing already written is read back.
+
+Keys already in the stored table win: new keys are anti-joined with the stored history, reading only
+the vote-date partitions and the 10-minute time ranges the batch touches. New rows go to
+``vote_date=D/batch_id=N`` partitions with dynamic overwrite, so a replayed batch rewrites exactly its
+own partitions, and the checkpoint commit follows the write (rows are committed before messages are
+acknowledged). Undecodable messages go to a quarantine through a second, stateless query with Spark's
+exactly-once file sink.
+
+Each batch also writes per-10-second bucket deltas per candidate, so running tallies are read from a
 few small rows instead of the whole table, and its largest new id, so id assignment never scans the
 table.
 """
@@ -27,10 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.timecols import UTC, bucket_start, epoch_micros, ts_literal, utc_day_expr
 from eventlens.operators import votes as v
 from eventlens.plans.vote_jobs import VOTE_DEDUP_SQL
-from eventlens.session import run_folder, shared_root, use_utc
+from eventlens.session import run_folder, shared_root, use_rocksdb_state, use_utc
 from eventlens.sources.schemas import VOTE_REJECTS, VOTES
 from eventlens.sources.sinks import write_batch
-from eventlens.sources.tables import read_table, spread, stream_table
+from eventlens.sources.tables import read_table, stream_table
 
 STORED_BATCH = -1
 BUCKET_SECONDS = 10
@@ -116,83 +122,117 @@ def _in_buckets(starts: list[int]) -> Column:
     return cond
 
 
+def first_arrival_updates(messages: DataFrame) -> DataFrame:
+    """Streaming per-key first arrival: ``_first`` = lowest ``(seq, candidate, _at)`` so far and
+    ``_latest`` = the latest batch time the key was seen, kept in the state store."""
+    stamped = v.decoded_votes(messages).withColumn("_at", F.current_timestamp())
+    return stamped.groupBy(*v.VOTE_KEY).agg(
+        F.min(F.struct("seq", "candidate", "_at")).alias("_first"), F.max("_at").alias("_latest")
+    )
+
+
 class FirstArrivalWriter:
-    """``foreachBatch`` handler implementing first-arrival ingest into the kept-votes table."""
+    """``foreachBatch`` handler: writes the keys whose first arrival is in this micro-batch."""
 
-    def __init__(self, tables: VoteTables, assign_ids: bool = True):
+    def __init__(self, tables: VoteTables, assign_ids: bool = True, check_stored: bool = True):
         self.tables = tables
         self.assign_ids = assign_ids
+        self.check_stored = check_stored
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
         shared_root(spark)
-        decoded = v.decode_messages(spread(batch)).persist()
-        first = None
-        try:
-            write_batch(v.rejected(decoded), self.tables.quarantine, batch_id)
-            first = v.first_arrivals(v.accepted(decoded)).withColumn(
-                "vote_date", utc_day_expr(F.col("vote_time"))
-            ).persist()
-            # The key contains vote_time, so a stored copy can only sit in the vote-date partitions and
-            # the 10-minute time ranges the batch touches: the dates prune partitions, the ranges skip
-            # Parquet row groups (kept rows are written sorted by vote_time).
-            touched = first.select(
-                "vote_date", F.unix_micros(bucket_start(F.col("vote_time"), PRUNE_MINUTES)).alias("_bucket")
-            ).distinct().collect()
-            dates = sorted({r["vote_date"] for r in touched})
-            kept = read_kept(spark, self.tables).where(F.col("batch_id") < batch_id)
-            if not dates:
-                seen = kept.limit(0)
-            elif len(touched) > MAX_PRUNE_RANGES:  # a backlog batch: prune by date only
-                seen = kept.where(F.col("vote_date").isin(dates))
-            else:
-                seen = kept.where(F.col("vote_date").isin(dates) & _in_buckets([r["_bucket"] for r in touched]))
-            new = v.unseen_votes(first, seen)
-            if self.assign_ids:
-                new = v.with_new_ids(new, id_high_water(spark, self.tables, batch_id))
-            else:
-                new = new.withColumn("vote_id", F.lit(None).cast("bigint"))
-            # Materialise the new rows (reliable checkpoint) before writing into the table they were
-            # checked against, so no later step re-reads the table mid-write.
-            rows = new.select(
-                *VOTES.fieldNames(), "seq", "vote_date", F.lit(batch_id).alias("batch_id")
-            ).checkpoint(eager=True)
-            (
-                rows.sortWithinPartitions("vote_time")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*PARTITIONS)
-                .parquet(self.tables.votes)
-            )
-            if self.assign_ids:
-                high = rows.agg(F.max("vote_id").alias("max_id"))
-                write_batch(high.where(F.col("max_id").isNotNull()), self.tables.max_ids, batch_id)
-            per_bucket = rows.groupBy(
-                bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate"
-            ).agg(F.count(F.lit(1)).alias("votes"))
-            write_batch(per_bucket, self.tables.buckets, batch_id)
-        finally:
-            if first is not None:
-                first.unpersist()
-            decoded.unpersist()
-
-
-def start_vote_ingest(messages: DataFrame, tables: VoteTables, assign_ids: bool = True, **trigger) -> StreamingQuery:
-    """Start the ingest of a vote-message stream; ``trigger`` defaults to ``processingTime='10 seconds'``."""
+        # Run the batch's stateful step exactly once; every later step reads the materialised rows.
+        touched_keys = updates.checkpoint(eager=True)
+        first = touched_keys.where(F.col("_first._at") == F.col("_latest")).select(
+            *v.VOTE_KEY,
+            F.col("_first.candidate").alias("candidate"),
+            F.col("_first.seq").alias("seq"),
+            utc_day_expr(F.col("vote_time")).alias("vote_date"),
+        )
+        new = self._not_stored(spark, first) if self.check_stored else first
+        if self.assign_ids:
+            new = v.with_new_ids(new, id_high_water(spark, self.tables, batch_id))
+        else:
+            new = new.withColumn("vote_id", F.lit(None).cast("bigint"))
+        # Fix the ids (and the rows) before writing them and their tallies.
+        rows = new.select(*VOTES.fieldNames(), "seq", "vote_date", F.lit(batch_id).alias("batch_id")).checkpoint(
+            eager=True
+        )
+        (
+            rows.sortWithinPartitions("vote_time")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITIONS)
+            .parquet(self.tables.votes)
+        )
+        if self.assign_ids:
+            high = rows.agg(F.max("vote_id").alias("max_id"))
+            write_batch(high.where(F.col("max_id").isNotNull()), self.tables.max_ids, batch_id)
+        per_bucket = rows.groupBy(
+            bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate"
+        ).agg(F.count(F.lit(1)).alias("votes"))
+        write_batch(per_bucket, self.tables.buckets, batch_id)
+
+    def _not_stored(self, spark: SparkSession, first: DataFrame) -> DataFrame:
+        """Drop keys present in the stored history. The key contains vote_time, so a stored copy can
+        only sit in the vote-date partitions and 10-minute ranges the batch touches: the dates prune
+        partitions and the ranges skip Parquet row groups (stored rows are sorted by vote_time)."""
+        touched = first.select(
+            "vote_date", F.unix_micros(bucket_start(F.col("vote_time"), PRUNE_MINUTES)).alias("_bucket")
+        ).distinct().collect()
+        dates = sorted({r["vote_date"] for r in touched})
+        if not dates:
+            return first
+        stored = read_kept(spark, self.tables).where(
+            (F.col("batch_id") == STORED_BATCH) & F.col("vote_date").isin(dates)
+        )
+        if len(touched) <= MAX_PRUNE_RANGES:  # a backlog batch prunes by date only
+            stored = stored.where(_in_buckets([r["_bucket"] for r in touched]))
+        return v.unseen_votes(first, stored)
+
+
+def start_vote_ingest(
+    messages: DataFrame,
+    tables: VoteTables,
+    assign_ids: bool = True,
+    check_stored: bool = True,
+    spread_to: int | None = None,
+    **trigger,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the ingest of a vote-message stream and its quarantine; returns both queries.
+
+    ``trigger`` defaults to ``processingTime='10 seconds'``; ``spread_to`` round-robins micro-batches
+    from sources with few partitions before decoding.
+    """
     trig = trigger or {"processingTime": "10 seconds"}
-    return (
-        messages.writeStream.foreachBatch(FirstArrivalWriter(tables, assign_ids))
-        .option("checkpointLocation", tables.checkpoint)
+    source = messages.repartition(spread_to) if spread_to else messages
+    ingest = (
+        first_arrival_updates(source)
+        .writeStream.outputMode("update")
+        .foreachBatch(FirstArrivalWriter(tables, assign_ids, check_stored))
+        .option("checkpointLocation", os.path.join(tables.checkpoint, "ingest"))
         .trigger(**trig)
         .start()
     )
+    quarantine = (
+        v.message_rejects(source)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(tables.checkpoint, "quarantine"))
+        .trigger(**trig)
+        .start(tables.quarantine)
+    )
+    return ingest, quarantine
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to drain its source, surfacing any failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run_to_end(*queries: StreamingQuery | tuple) -> None:
+    """Wait for ``availableNow`` queries to drain their sources, surfacing any failure."""
+    flat = [q for item in queries for q in (item if isinstance(item, tuple) else (item,))]
+    for query in flat:
+        query.awaitTermination()
+    for query in flat:
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
 
 
 def kept_votes(spark: SparkSession, tables: VoteTables) -> DataFrame:
@@ -206,8 +246,8 @@ def first_arrivals_so_far(spark: SparkSession, tables: VoteTables) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, tables: VoteTables) -> DataFrame:
-    schema = T.StructType(list(VOTE_REJECTS.fields) + [T.StructField("batch_id", T.IntegerType())])
-    return spark.read.schema(schema).parquet(tables.quarantine).select(*VOTE_REJECTS.fieldNames())
+    """Messages the ingest could not decode (read through the file sink's commit log)."""
+    return spark.read.schema(VOTE_REJECTS).parquet(tables.quarantine)
 
 
 def running_totals(spark: SparkSession, tables: VoteTables) -> DataFrame:
@@ -246,11 +286,13 @@ def running_recent(spark: SparkSession, tables: VoteTables, as_of: dt.datetime,
 
 def _run(spark: SparkSession, data_dir: str, job: str, stored: bool, assign_ids: bool) -> VoteTables:
     use_utc(spark)
+    use_rocksdb_state(spark)
     tables = VoteTables(run_folder(spark, job))
     base = read_table(spark, data_dir, "votes") if stored else spark.createDataFrame([], VOTES)
     stage_votes(base, tables)
     messages = stream_table(spark, data_dir, "vote_messages")
-    run_to_end(start_vote_ingest(messages, tables, assign_ids, availableNow=True))
+    cores = spark.sparkContext.defaultParallelism
+    run_to_end(start_vote_ingest(messages, tables, assign_ids, stored, spread_to=cores, availableNow=True))
     return tables
 
 

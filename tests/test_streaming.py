@@ -59,13 +59,19 @@ def test_vote_ingest_in_batches_with_restart_and_replay(spark, sf0001):
     assert rows_of(final.join(stored, ["vote_id", "candidate", "vote_time", "kiosk_id"], "inner")) == rows_of(stored.select("vote_id", "candidate", "vote_time", "kiosk_id"))
     assert rows_of(vote_stream.quarantined(spark, tables)) == rows_of(vote_jobs.vote_message_rejects(spark, sf0001))
 
-    # replaying a batch that already ran rewrites only its own partitions
-    before = rows_of(final.select("candidate", "vote_time", "kiosk_id"))
-    writer = vote_stream.FirstArrivalWriter(tables, assign_ids=True)
-    first_file = spark.read.schema(VOTE_MESSAGES).parquet(os.path.join(landing, landing_files(landing)[0]))
-    writer(first_file, 0)
-    assert rows_of(vote_stream.kept_votes(spark, tables).select("candidate", "vote_time", "kiosk_id")) == before
-    assert rows_of(vote_stream.running_totals(spark, tables)) != []
+    # a crash after the write but before the commit: Spark replays the last batch on restart, and the
+    # replay rewrites only its own partitions (the commit file of this test's own checkpoint is removed)
+    before = rows_of(final.select("vote_id", "candidate", "vote_time", "kiosk_id"))
+    commits = os.path.join(tables.checkpoint, "ingest", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run()
+    assert sorted(int(n) for n in os.listdir(commits) if n.isdigit())[-1] == last
+    after = rows_of(vote_stream.kept_votes(spark, tables).select("vote_id", "candidate", "vote_time", "kiosk_id"))
+    assert [r[1:] for r in after] == [r[1:] for r in before]
+    assert len({r[0] for r in after}) == len(after)
 
 
 def test_vote_stream_tallies_match_batch(spark, sf0001):
