@@ -4,17 +4,15 @@ Ties are broken explicitly (count descending, then key ascending by code point,
 ranking is deterministic. Top-k plans as a per-partition top-k plus a final merge
 (``TakeOrderedAndProject``); per-group top-k plans as a window with a group limit. The global
 cumulative rank never routes all rows through one task: rows are range-partitioned on the sort key,
-ranked inside each partition, and shifted by per-partition offsets.
+ranked inside each partition, and shifted by per-partition offsets, all in the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.session import shared_root
 
@@ -53,49 +51,33 @@ def cumulative_rank(
 ) -> DataFrame:
     """Number rows 1..n in ``order`` and add the running sum of ``value_col``, at any scale.
 
-    1. Range-partition on the sort key and sort inside partitions (the key must be unique so that
-       partitions stay balanced even when many rows share a value);
-    2. inside each partition compute the local row number and running sum (one pass over an Arrow batch
-       stream, per partition);
-    3. total each partition (one row per partition), turn the totals into offsets, and add them back.
-    The locally ranked rows are checkpointed (a reliable write to the shared checkpoint folder) so
-    both uses see one partition assignment: a recomputed range exchange could sample other bounds.
+    1. Range-partition on the sort key (which must be unique, so partitions stay balanced even when
+       many rows share a value) and sort inside partitions; tag each row with its partition and an id
+       that increases within the partition. The tagged rows are checkpointed (a reliable write to the
+       shared checkpoint folder) so every later use sees the same tags.
+    2. Rank and sum within each range partition with a window keyed by the partition tag (each window
+       group is one balanced range partition).
+    3. Total each partition (one row per partition), turn the totals into offsets with a window over
+       those few rows, and add them back.
     ``total_col`` optionally adds the grand total of ``value_col`` to every row.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-
-    out_fields = list(df.schema.fields) + [
-        T.StructField("_part", T.IntegerType()),
-        T.StructField("_local_rank", T.LongType()),
-        T.StructField("_local_cum", T.LongType()),
-    ]
-    out_schema = T.StructType(out_fields)
-
-    def number_partition(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        rank = 0
-        running = 0
-        for pdf in batches:
-            values = pdf[value_col].fillna(0).astype("int64")
-            cum = values.cumsum() + running
-            pdf = pdf.assign(
-                _part=part,
-                _local_rank=pd.RangeIndex(rank + 1, rank + 1 + len(pdf)).to_numpy(),
-                _local_cum=cum.to_numpy(),
-            )
-            rank += len(pdf)
-            if len(pdf):
-                running = int(cum.iloc[-1])
-            yield pdf
-
     shared_root(spark)
-    local = sorted_df.mapInPandas(number_partition, out_schema).checkpoint(eager=True)
-    totals = local.groupBy("_part").agg(
-        F.max("_local_rank").alias("_rows"), F.max("_local_cum").alias("_sum")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_part").orderBy("_pos")
+    local = tagged.select(
+        "*",
+        F.row_number().over(within).cast("long").alias("_local_rank"),
+        F.sum(F.coalesce(F.col(value_col), F.lit(0))).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_cum"),
+    )
+    totals = tagged.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(F.coalesce(F.col(value_col), F.lit(0))).alias("_sum")
     )
     # One row per partition: a single-partition window over them is bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
