@@ -57,8 +57,15 @@ def stream_folder(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Streaming read of a table stored as ``<data_dir>/<name>.parquet`` (a single file)."""
-    return stream_folder(spark, data_dir, TABLES[name], file_glob=f"{name}.parquet")
+    """Streaming read of the table ``<data_dir>/<name>.parquet``.
+
+    A table written by Spark is a folder, which the file source watches directly; a table stored as a
+    single local file is watched through its parent folder with a file-name filter.
+    """
+    path = table_path(data_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        return stream_folder(spark, data_dir, TABLES[name], file_glob=f"{name}.parquet")
+    return stream_folder(spark, path, TABLES[name])
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:

@@ -149,3 +149,19 @@ def test_named_streams_equal_their_batch_twins_on_odd_rows(spark, odd):
     assert ingested.count() == stored.count() + new.count()
     assert ingested.select("vote_id").distinct().count() == ingested.count()
     assert rows_of(vote_stream.stream_vote_dedup(spark, odd)) == rows_of(vote_jobs.vote_dedup(spark, odd))
+
+
+def test_stream_table_reads_single_files_and_folders(spark, sf0001):
+    from eventlens.sources.tables import stream_table
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    read_table(spark, sf0001, "votes").write.parquet(os.path.join(folder, "votes.parquet"))
+    for data_dir in (sf0001, folder):
+        out = tempfile.mkdtemp(prefix="sink-")
+        query = (
+            stream_table(spark, data_dir, "votes").writeStream.format("parquet")
+            .option("checkpointLocation", os.path.join(out, "ck")).trigger(availableNow=True)
+            .start(os.path.join(out, "rows"))
+        )
+        vote_stream.run_to_end(query)
+        assert spark.read.parquet(os.path.join(out, "rows")).count() == read_table(spark, sf0001, "votes").count()
