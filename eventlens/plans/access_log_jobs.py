@@ -86,7 +86,7 @@ def ingest_access_log(access_lines: DataFrame, out_dir: str) -> tuple[str, str]:
         F.when(ok, al.server_day(F.col("ts"))).alias("request_date"),
     )
     balanced = rows.hint("rebalance", "outcome", "request_date")
-    write_partitioned(balanced, out_dir, ["outcome", "request_date"], mode="overwrite")
+    write_partitioned(balanced, out_dir, ["outcome", "request_date"], mode="errorifexists")
     return os.path.join(out_dir, "outcome=parsed"), os.path.join(out_dir, "outcome=rejected")
 
 

@@ -115,7 +115,7 @@ def vote_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         "body",
         F.current_timestamp().alias("enqueued_at"),
         F.lit(1).alias("attempt"),
-    ).write.mode("overwrite").parquet(landing)
+    ).write.mode("errorifexists").parquet(landing)
     return encoded
 
 

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "append") -> None:
-    """Write Parquet partitioned by ``partition_by`` (e.g. a date column for partition pruning)."""
+    """Write Parquet partitioned by ``partition_by`` (e.g. a date column for partition pruning).
+
+    ``append`` adds files; ``errorifexists`` refuses a folder that already exists.
+    """
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
@@ -22,7 +25,10 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to its own ``batch_id=N`` folder, replacing it on replay."""
+    """Write one micro-batch to its own ``batch_id=N`` folder, replacing it on replay.
+
+    Only that batch's folder is replaced, and only this writer creates it.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -96,7 +96,7 @@ def stage_votes(stored: DataFrame, tables: VoteTables) -> None:
         utc_day_expr(F.col("vote_time")).alias("vote_date"),
         F.lit(STORED_BATCH).alias("batch_id"),
     )
-    rows.sortWithinPartitions("vote_time").write.mode("overwrite").partitionBy(*PARTITIONS).parquet(tables.votes)
+    rows.sortWithinPartitions("vote_time").write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(tables.votes)
     high = stored.agg(F.coalesce(F.max("vote_id"), F.lit(0)).alias("max_id"))
     write_batch(high, tables.max_ids, STORED_BATCH)
 

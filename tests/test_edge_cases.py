@@ -26,6 +26,7 @@ def lines_df(spark, raws):
 # ------------------------------------------------------------------ decoding and parsing
 
 def test_invalid_bytes_are_dropped_and_rows_kept(spark):
+    # Log lines made up for the test, with deliberately invalid UTF-8 bytes.
     raws = [
         b'h - - [18/Aug/1995:09:30:00 -0400] "GET /a\xe9b HTTP/1.0" 200 1',
         b"x\xef\xbf\xbd\xe9y",  # a genuine U+FFFD next to an invalid byte
@@ -38,6 +39,7 @@ def test_invalid_bytes_are_dropped_and_rows_kept(spark):
 
 
 def test_quotes_cr_and_dash_size_parse_intact(spark):
+    # Made-up log lines with quotes, a lone CR, a missing size and trailing text.
     raws = [
         b'a.example.com - - [18/Aug/1995:09:30:00 -0400] "GET /q?x="y" HTTP/1.0" 200 -',
         b'b.example.com - - [18/Aug/1995:09:30:00 -0400] "GET /a\rb HTTP/1.0" 404 -',
@@ -51,6 +53,7 @@ def test_quotes_cr_and_dash_size_parse_intact(spark):
 
 
 def test_reject_reasons(spark):
+    # Made-up broken lines: blank, a user name, an impossible date, a missing field.
     raws = [
         b"",
         b'a.example.com - user [18/Aug/1995:09:30:00 -0400] "GET / HTTP/1.0" 200 1',
@@ -207,6 +210,7 @@ def _messages(spark, bodies):
 
 
 def test_first_arrival_wins_and_keys_are_exact(spark):
+    # Vote messages made up for the test.
     bodies = [
         '{"candidate": "2", "vote_time": "2020-02-01 12:00:00.000001", "kiosk_id": 7}',
         '{"candidate": "1", "vote_time": "2020-02-01 12:00:00.000001", "kiosk_id": 7}',

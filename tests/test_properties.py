@@ -13,6 +13,7 @@ from eventlens.functions.vote_json import decode_vote, encode_vote
 from tests.log_model import LINE
 
 UTC = dt.timezone.utc
+# Byte pieces made up for the test: ASCII, separators, valid and invalid UTF-8 sequences.
 PIECES = [b"a", b"Z", b"0", b" ", b"\r", b"\t", b"-", b"[", b"]", b'"', b"\x01", b"\x02", b"\x03", b"\x04",
           b"\xe9", b"\xc3\xa9", b"\xef\xbf\xbd", b"\xe2\x82\xac", b"\xf0\x9f\x98\x80", b"\xed\xa0\x80",
           b"\xc0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82", b"\x80", b"\xff", b"\xc2\xa0", b"\xe3\x80\x80"]

@@ -23,6 +23,7 @@ def _articles(spark):
 
 
 def test_each_rule_finds_its_row(spark):
+    # Clickstream rows made up for the test, each breaking one rule.
     rows = [
         ("u1", T0, "LOG_IN", None),
         (None, T0, "LOG_IN", None),                                   # not_null
