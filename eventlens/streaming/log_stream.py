@@ -1,15 +1,20 @@
 """Streaming access-log jobs: continuous ingest and a running top-hosts board.
 
-Parsing is stateless; line identity is kept with Structured Streaming's de-duplication on
-``(source_file, line_no)`` in the checkpointed state store, without a watermark, because a shipped
-copy of a file may arrive at any later time. Only the line keys are held in state.
+Parsing is stateless. A shipped copy of a file may arrive at any later time, so line identity must
+be remembered forever. The ingest does not hold one state entry per line: copies come from whole
+files shipped again, so it keeps a small index of the line-number intervals already ingested per
+file. Each micro-batch anti-joins its lines with the intervals of the files it touches, writes the
+new lines (per-batch partitions, rewritten on replay) and appends the intervals of what it wrote,
+computed as gaps-and-islands: a file ingested in one piece costs one index row whatever its length.
+
+The running top-hosts board keeps line keys and per-host counts in the checkpointed state store.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,39 +22,89 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators import access_log as al
 from eventlens.operators.ranking import by_count_then_key, top_k
 from eventlens.plans.access_log_jobs import REPORT_END, REPORT_START, TOP_K
-from eventlens.session import run_folder, use_rocksdb_state, use_utc
+from eventlens.session import run_folder, shared_root, use_rocksdb_state, use_utc
 from eventlens.sources.schemas import ACCESS_LOG, LOG_REJECTS
 from eventlens.sources.sinks import write_batch
-from eventlens.sources.tables import stream_table
+from eventlens.sources.tables import spread, stream_table
 from eventlens.streaming.vote_stream import run_to_end
 
-INGEST_SCHEMA = T.StructType(
+INDEX = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("lo", T.LongType()),
+    T.StructField("hi", T.LongType()),
+    T.StructField("batch_id", T.IntegerType()),
+])
+OUTPUT_PARTITIONS = ["outcome", "request_date", "batch_id"]
+
+
+def parsed_rows(lines: DataFrame) -> DataFrame:
+    """Decoded and parsed lines with ``outcome`` ('parsed' or 'rejected') and ``request_date``."""
+    parsed = al.parse_access_log(lines)
+    ok = F.col("reason").isNull()
+    return parsed.select(
+        *al.PARSED_COLUMNS,
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+        F.when(ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.when(ok, al.server_day(F.col("ts"))).alias("request_date"),
+    )
+
+
+def line_intervals(keys: DataFrame) -> DataFrame:
+    """``(source_file, lo, hi)``: maximal runs of consecutive line numbers per file (gaps and islands).
+
+    ``line_no - rank`` is constant along a run of consecutive numbers; the rank is taken per file.
+    """
+    ranked = keys.select(
+        "source_file", "line_no",
+        (F.col("line_no") - F.row_number().over(Window.partitionBy("source_file").orderBy("line_no"))).alias("_run"),
+    )
+    return ranked.groupBy("source_file", "_run").agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).drop(
+        "_run"
+    )
+
+
+class LineIngestWriter:
+    """``foreachBatch`` handler: writes lines not ingested before and records their intervals."""
+
+    def __init__(self, out_dir: str, index_dir: str):
+        self.out_dir = out_dir
+        self.index_dir = index_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        shared_root(spark)
+        # Copies within the batch are equal rows; materialise the distinct rows once.
+        rows = al.one_per_line(parsed_rows(spread(batch))).checkpoint(eager=True)
+        files = [r[0] for r in rows.select("source_file").distinct().collect()]
+        seen = (
+            spark.read.schema(INDEX).parquet(self.index_dir)
+            .where((F.col("batch_id") < batch_id) & F.col("source_file").isin(files))
+        )
+        covered = (rows["source_file"] == seen["source_file"]) & rows["line_no"].between(seen["lo"], seen["hi"])
+        new = rows.join(seen, covered, "left_anti").withColumn("batch_id", F.lit(batch_id))
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*OUTPUT_PARTITIONS)
+            .parquet(self.out_dir)
+        )
+        written = spark.read.schema(_OUTPUT).parquet(self.out_dir).where(F.col("batch_id") == batch_id)
+        write_batch(line_intervals(written.select("source_file", "line_no")), self.index_dir, batch_id)
+
+
+_OUTPUT = T.StructType(
     list(ACCESS_LOG.fields)
     + [
         T.StructField("line", T.StringType()),
         T.StructField("reason", T.StringType()),
         T.StructField("outcome", T.StringType()),
         T.StructField("request_date", T.DateType()),
+        T.StructField("batch_id", T.IntegerType()),
     ]
 )
 
 
-def parsed_stream(lines: DataFrame) -> DataFrame:
-    """Decode, parse and de-duplicate a stream of raw lines; one row per new line key."""
-    parsed = al.parse_access_log(lines)
-    ok = F.col("reason").isNull()
-    return (
-        parsed.select(
-            *al.PARSED_COLUMNS,
-            F.when(~ok, F.col("line")).alias("line"),
-            "reason",
-            F.when(ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias("outcome"),
-            F.when(ok, al.server_day(F.col("ts"))).alias("request_date"),
-        )
-        .dropDuplicates(al.LINE_KEY)
-    )
-
-
 def spread_stream(lines: DataFrame, spread_to: int | None) -> DataFrame:
     """Round-robin a stream over ``spread_to`` partitions before parsing (for sources that deliver few,
     large partitions, such as single files); ``None`` keeps the source's partitioning."""
@@ -59,26 +114,28 @@ def spread_stream(lines: DataFrame, spread_to: int | None) -> DataFrame:
 def start_log_ingest(
     lines: DataFrame, out_dir: str, checkpoint: str, spread_to: int | None = None, **trigger
 ) -> StreamingQuery:
-    """Append parsed lines (partitioned by request date) and rejects to Spark's exactly-once file sink.
+    """Ingest a stream of raw lines into ``<out>/lines`` (parsed and rejected rows, partitioned by
+    outcome, request date and batch) with the interval index in ``<out>/line_index``.
 
-    Output lands in ``<out>/outcome=parsed/request_date=D`` and ``<out>/outcome=rejected``; readers
-    must read ``out_dir`` itself so the sink's commit log decides which files are visible.
+    Micro-batches with fewer partitions than the cluster has cores are spread before parsing, or to
+    ``spread_to`` partitions when given.
     """
     trig = trigger or {"processingTime": "1 minute"}
+    index_dir = os.path.join(out_dir, "line_index")
+    spark = lines.sparkSession
+    spark.createDataFrame([], INDEX).write.mode("ignore").partitionBy("batch_id").parquet(index_dir)
     return (
-        parsed_stream(spread_stream(lines, spread_to))
-        .writeStream.format("parquet")
-        .partitionBy("outcome", "request_date")
+        spread_stream(lines, spread_to)
+        .writeStream.foreachBatch(LineIngestWriter(os.path.join(out_dir, "lines"), index_dir))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**trig)
-        .start(out_dir)
+        .start()
     )
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parsed table and quarantine written by :func:`start_log_ingest`."""
-    rows = spark.read.schema(INGEST_SCHEMA).parquet(out_dir)
+    rows = spark.read.schema(_OUTPUT).parquet(os.path.join(out_dir, "lines"))
     parsed = rows.where(F.col("outcome") == "parsed").select(*al.PARSED_COLUMNS)
     rejected = rows.where(F.col("outcome") == "rejected").select(*LOG_REJECTS.fieldNames())
     return parsed, rejected
@@ -134,12 +191,10 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType) ->
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log through parsing into a parsed table and a quarantine; return the parsed table."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     root = run_folder(spark, "stream_log_ingest")
     out = os.path.join(root, "log")
     lines = stream_table(spark, data_dir, "access_lines")
-    cores = spark.sparkContext.defaultParallelism
-    run_to_end(start_log_ingest(lines, out, os.path.join(root, "checkpoint"), spread_to=cores, availableNow=True))
+    run_to_end(start_log_ingest(lines, out, os.path.join(root, "checkpoint"), availableNow=True))
     return read_ingested(spark, out)[0]
 
 

@@ -165,3 +165,23 @@ def test_stream_table_reads_single_files_and_folders(spark, sf0001):
         )
         vote_stream.run_to_end(query)
         assert spark.read.parquet(os.path.join(out, "rows")).count() == read_table(spark, sf0001, "votes").count()
+
+
+def test_line_intervals_and_small_index(spark, sf0001):
+    keys = spark.createDataFrame(
+        [("a", n) for n in [1, 2, 3, 5, 6, 9]] + [("b", n) for n in [7, 8]], "source_file string, line_no bigint"
+    )
+    got = sorted(tuple(r) for r in log_stream.line_intervals(keys).collect())
+    assert got == [("a", 1, 3), ("a", 5, 6), ("a", 9, 9), ("b", 7, 8)]
+
+    work = tempfile.mkdtemp(prefix="log-index-")
+    landing = os.path.join(work, "landing")
+    lines = read_table(spark, sf0001, "access_lines")
+    land_in_parts(lines, landing, "line_no", 2)
+    stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+    out = os.path.join(work, "log")
+    vote_stream.run_to_end(log_stream.start_log_ingest(stream, out, os.path.join(work, "ck"), availableNow=True))
+    index = spark.read.schema(log_stream.INDEX).parquet(os.path.join(out, "line_index"))
+    files = lines.select("source_file").distinct().count()
+    assert index.count() <= 4 * files  # a handful of runs per file, not one row per line
+    assert index.agg(F.sum(F.col("hi") - F.col("lo") + 1)).first()[0] == lines.select("source_file", "line_no").distinct().count()
