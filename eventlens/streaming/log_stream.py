@@ -74,9 +74,10 @@ class LineIngestWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_root(spark)
-        # Copies within the batch are equal rows; materialise the distinct rows once.
-        rows = al.one_per_line(parsed_rows(spread(batch))).checkpoint(eager=True)
-        files = [r[0] for r in rows.select("source_file").distinct().collect()]
+        # The files a batch touches come from the raw rows (one column, no parsing); copies within the
+        # batch are equal rows, removed by the distinct.
+        files = [r[0] for r in batch.select("source_file").distinct().collect()]
+        rows = al.one_per_line(parsed_rows(spread(batch)))
         seen = (
             spark.read.schema(INDEX).parquet(self.index_dir)
             .where((F.col("batch_id") < batch_id) & F.col("source_file").isin(files))
