@@ -185,3 +185,27 @@ def test_line_intervals_and_small_index(spark, sf0001):
     files = lines.select("source_file").distinct().count()
     assert index.count() <= 4 * files  # a handful of runs per file, not one row per line
     assert index.agg(F.sum(F.col("hi") - F.col("lo") + 1)).first()[0] == lines.select("source_file", "line_no").distinct().count()
+
+
+def test_log_ingest_replay_after_a_crash_changes_nothing(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="log-replay-")
+    landing = os.path.join(work, "landing")
+    lines = read_table(spark, sf0001, "access_lines")
+    land_in_parts(lines, landing, "line_no", 3)
+    out, ck = os.path.join(work, "log"), os.path.join(work, "ck")
+
+    def run():
+        stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+        vote_stream.run_to_end(log_stream.start_log_ingest(stream, out, ck, availableNow=True))
+
+    run()
+    before = [rows_of(df) for df in log_stream.read_ingested(spark, out)]
+    # simulate a crash after the last batch wrote its output but before its commit (this test's own file)
+    commits = os.path.join(ck, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run()
+    assert [rows_of(df) for df in log_stream.read_ingested(spark, out)] == before
+    assert rows_of(log_stream.read_ingested(spark, out)[0]) == rows_of(access_log_jobs.access_log_ingest(spark, sf0001))
