@@ -136,12 +136,9 @@ def clickstream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the batch against all five rules; append it by event date only if all pass."""
     clicks, articles = _clicks(spark, data_dir), _articles(spark, data_dir)
     rules = clickstream_rules(clicks, articles).cache()
-    q.load_if_clean(
-        clicks.withColumn("event_date", cs.utc_day(F.col("ts"))),
-        rules,
-        run_folder(spark, "clickstream"),
-        ["event_date"],
-    )
+    # Rebalanced on the partition column so each event date gets a few well-sized files.
+    batch = clicks.withColumn("event_date", cs.utc_day(F.col("ts"))).hint("rebalance", "event_date")
+    q.load_if_clean(batch, rules, run_folder(spark, "clickstream"), ["event_date"])
     return rules
 
 
