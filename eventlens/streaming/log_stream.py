@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +35,8 @@ INDEX = T.StructType([
     T.StructField("batch_id", T.IntegerType()),
 ])
 OUTPUT_PARTITIONS = ["outcome", "request_date", "batch_id"]
+# Line-number block size for the interval index: bounds each gaps-and-islands window group.
+LINE_BLOCK = 1_000_000
 
 
 def parsed_rows(lines: DataFrame) -> DataFrame:
@@ -50,18 +52,30 @@ def parsed_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_block(line_no: Column) -> Column:
+    """Block of ``LINE_BLOCK`` consecutive line numbers a line falls in."""
+    return F.floor(line_no / F.lit(LINE_BLOCK)).cast("long")
+
+
 def line_intervals(keys: DataFrame) -> DataFrame:
-    """``(source_file, lo, hi)``: maximal runs of consecutive line numbers per file (gaps and islands).
+    """``(source_file, lo, hi)``: maximal runs of consecutive line numbers per file and block (gaps and
+    islands).
 
-    ``line_no - rank`` is constant along a run of consecutive numbers; the rank is taken per file.
+    ``line_no - rank`` is constant along a run of consecutive numbers. The rank is taken per file and
+    block of ``LINE_BLOCK`` lines, so a file holding a large share of all lines is spread over many
+    window groups; runs are cut at block edges, which costs at most one extra row per block.
     """
-    ranked = keys.select(
-        "source_file", "line_no",
-        (F.col("line_no") - F.row_number().over(Window.partitionBy("source_file").orderBy("line_no"))).alias("_run"),
-    )
-    return ranked.groupBy("source_file", "_run").agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).drop(
-        "_run"
+    blocked = keys.withColumn("_block", line_block(F.col("line_no")))
+    ranked = blocked.select(
+        "source_file", "_block", "line_no",
+        (
+            F.col("line_no")
+            - F.row_number().over(Window.partitionBy("source_file", "_block").orderBy("line_no"))
+        ).alias("_run"),
     )
+    return ranked.groupBy("source_file", "_block", "_run").agg(
+        F.min("line_no").alias("lo"), F.max("line_no").alias("hi")
+    ).drop("_block", "_run")
 
 
 class LineIngestWriter:
@@ -82,8 +96,16 @@ class LineIngestWriter:
             spark.read.schema(INDEX).parquet(self.index_dir)
             .where((F.col("batch_id") < batch_id) & F.col("source_file").isin(files))
         )
-        covered = (rows["source_file"] == seen["source_file"]) & rows["line_no"].between(seen["lo"], seen["hi"])
-        new = rows.join(seen, covered, "left_anti").withColumn("batch_id", F.lit(batch_id))
+        # Intervals never cross a block, so the join is keyed on (file, block): a hot file is spread
+        # over its blocks instead of landing in one task.
+        rows_b = rows.withColumn("_block", line_block(F.col("line_no")))
+        seen_b = seen.withColumn("_block", line_block(F.col("lo")))
+        covered = (
+            (rows_b["source_file"] == seen_b["source_file"])
+            & (rows_b["_block"] == seen_b["_block"])
+            & rows_b["line_no"].between(seen_b["lo"], seen_b["hi"])
+        )
+        new = rows_b.join(seen_b, covered, "left_anti").drop("_block").withColumn("batch_id", F.lit(batch_id))
         (
             new.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

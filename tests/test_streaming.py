@@ -209,3 +209,12 @@ def test_log_ingest_replay_after_a_crash_changes_nothing(spark, sf0001):
     run()
     assert [rows_of(df) for df in log_stream.read_ingested(spark, out)] == before
     assert rows_of(log_stream.read_ingested(spark, out)[0]) == rows_of(access_log_jobs.access_log_ingest(spark, sf0001))
+
+
+def test_line_intervals_are_cut_at_block_edges(spark):
+    block = log_stream.LINE_BLOCK
+    keys = spark.createDataFrame(
+        [("a", n) for n in range(block - 2, block + 3)] + [("a", 5)], "source_file string, line_no bigint"
+    )
+    got = sorted(tuple(r) for r in log_stream.line_intervals(keys).collect())
+    assert got == [("a", 5, 5), ("a", block - 2, block - 1), ("a", block, block + 2)]
