@@ -23,7 +23,11 @@ def resolve_hosts(hosts: DataFrame, host_ip: DataFrame, host_col: str = "host")
     """Add ``ip``: the host itself when it is an IPv4 literal, else its ``host_ip`` address, else NULL."""
     names = host_ip.select(F.col("host").alias("_name"), F.col("ip").alias("_resolved"))
     host = F.col(host_col)
-    keyed = hosts.withColumn("_name", F.when(~is_ipv4(host), ascii_lower(host)))
+    # IPv4 literals need no lookup. They get a key that cannot match any name (a leading U+0000),
+    # spread by host, instead of NULL: in a sort-merge join all NULL keys would meet in one task.
+    keyed = hosts.withColumn(
+        "_name", F.when(is_ipv4(host), F.concat(F.lit("\u0000"), host)).otherwise(ascii_lower(host))
+    )
     joined = keyed.join(names, "_name", "left")
     return joined.withColumn("ip", F.when(is_ipv4(host), host).otherwise(F.col("_resolved"))).drop(
         "_name", "_resolved"
@@ -44,8 +48,11 @@ def address_blocks(ip_country: DataFrame) -> DataFrame:
 def geolocate(df: DataFrame, ip_country: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Add ``country``: the range holding the address (inclusive ends), 'XX' when none or no address."""
     blocks = address_blocks(ip_country)
+    # Rows without an address get a negative block (blocks are never negative), spread by a hash of
+    # the row, instead of NULL: in a sort-merge join all NULL keys would meet in one task.
+    spread_key = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1024))
     with_num = df.withColumn("_num", ipv4_number(F.col(ip_col))).withColumn(
-        "_nblock", F.shiftright("_num", 16)
+        "_nblock", F.coalesce(F.shiftright("_num", 16), spread_key)
     )
     cond = (
         (with_num["_nblock"] == blocks["_block"])
