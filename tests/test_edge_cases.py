@@ -294,3 +294,25 @@ def test_report_budget_and_top_list(spark):
     df = spark.createDataFrame([("f.log", i + 1, r) for i, r in enumerate(raws)], ACCESS_LINES)
     row = log_report(df, host_ip, ip_country, START, END, budget=50, k=3).collect()[0]
     assert (row.total_requests, row.top_hosts, row.first_known_country, row.top_country) == (14, ["a", "b", "c"], "CA", "US")
+
+
+def test_geo_joins_agree_without_broadcasts(spark, sf0001):
+    from eventlens.plans import access_log_jobs
+
+    with_broadcast = sorted(tuple(r) for r in access_log_jobs.host_countries(spark, sf0001).collect())
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = access_log_jobs.host_countries(spark, sf0001)
+        without = sorted(tuple(r) for r in df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, value in saved.items():
+            if value is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, value)
+    assert "SortMergeJoin" in plan and "NestedLoopJoin" not in plan
+    assert without == with_broadcast
