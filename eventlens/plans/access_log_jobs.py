@@ -99,6 +99,7 @@ def read_parsed_log(spark: SparkSession, path: str, with_date: bool = False) ->
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines written by :func:`ingest_access_log`."""
     schema = T.StructType(list(LOG_REJECTS.fields) + [T.StructField("request_date", T.DateType())])
     return spark.read.schema(schema).parquet(path).select(*LOG_REJECTS.fieldNames())
 

@@ -38,38 +38,47 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes per article id (NULL being one group) on the report day; exact copies count once."""
     return cs.like_counts(_clicks(spark, data_dir), REPORT_DAY)
 
 
 def top_liked_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-liked like groups of the report day, then matched to distinct (id, title) pairs."""
     return cs.top_liked_articles(_clicks(spark, data_dir), _articles(spark, data_dir), REPORT_DAY, TOP_K)
 
 
 def retention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined (install row, activity row) pairs for installers of the report day over the next seven days."""
     return cs.retention_pairs(_clicks(spark, data_dir), REPORT_DAY, RETENTION_DAYS)
 
 
 def retained_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct installers of the report day active at least once in the next seven days."""
     return cs.retained_users(_clicks(spark, data_dir), REPORT_DAY, RETENTION_DAYS)
 
 
 def cohort_activity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (install, later event) pair of the report day's installers over the next seven days."""
     return cs.cohort_activity_pairs(_clicks(spark, data_dir), REPORT_DAY, RETENTION_DAYS)
 
 
 def daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installers, retained users and joined pairs for every install day."""
     return cs.daily_retention(_clicks(spark, data_dir), RETENTION_DAYS)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort members of the report day active on each of the next 28 days, and their share."""
     return cs.retention_curve(_clicks(spark, data_dir), REPORT_DAY, CURVE_DAYS).orderBy("day_offset")
 
 
 def daily_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-liked known articles of every day."""
     return cs.daily_top_articles(_clicks(spark, data_dir), _articles(spark, data_dir), TOP_K).orderBy("day", "rank")
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null users and distinct rows per UTC day."""
     return cs.daily_active_users(_clicks(spark, data_dir))
 
 
@@ -79,36 +88,44 @@ def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per UTC day."""
     return cs.approx_daily_active_users(_clicks(spark, data_dir))
 
 
 def approx_retained_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retained installers of the report day estimated from per-day user sketches."""
     return cs.approx_retained_users(_clicks(spark, data_dir), REPORT_DAY, RETENTION_DAYS)
 
 
 # ---------------------------------------------------------------- constraint checks
 
 def clickstream_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows missing user_id, ts or action."""
     return q.null_violations(_clicks(spark, data_dir), CLICK_REQUIRED)
 
 
 def clickstream_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose user_id or object_id exceeds 32 characters once trailing spaces are cut."""
     return q.length_violations(_clicks(spark, data_dir), CLICK_LIMITS)
 
 
 def clickstream_action_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per action value outside FIRST_INSTALL, LIKE_ARTICLE and LOG_IN."""
     return q.enum_violations(_clicks(spark, data_dir), "action", cs.ACTIONS)
 
 
 def clickstream_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, ts) keys held by several rows, with row and distinct-version counts."""
     return q.key_conflicts(_clicks(spark, data_dir), ["user_id", "ts"]).select("user_id", "ts", "rows", "versions")
 
 
 def clickstream_article_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referenced article ids missing from the catalogue, with row counts."""
     return q.reference_violations(_clicks(spark, data_dir), "object_id", _articles(spark, data_dir), "id")
 
 
 def articles_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids exported more than once, with row and distinct-version counts."""
     return q.key_conflicts(_articles(spark, data_dir), ["id"]).select("id", "rows", "versions")
 
 

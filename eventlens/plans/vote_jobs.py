@@ -42,45 +42,55 @@ def vote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose body does not decode, as stored."""
     return v.message_rejects(_messages(spark, data_dir))
 
 
 def vote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vote per kiosk and instant: the decoded message with the lowest seq."""
     return v.first_arrivals(v.decoded_votes(_messages(spark, data_dir)))
 
 
 def new_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-arrived votes whose kiosk and instant are not stored yet."""
     first = v.first_arrivals(v.decoded_votes(_messages(spark, data_dir)))
     return v.unseen_votes(first, _votes(spark, data_dir)).select("vote_time", "kiosk_id", "candidate")
 
 
 def vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time votes per candidate code in the stored votes."""
     return v.tally(_votes(spark, data_dir))
 
 
 def votes_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes per candidate from ten minutes before the snapshot time on, future-dated included."""
     return v.tally(v.recent_votes(_votes(spark, data_dir), AS_OF, RECENT_MINUTES))
 
 
 def vote_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time tally in rank order (votes descending, then code), numbered from 1."""
     return v.leaderboard(v.tally(_votes(spark, data_dir))).orderBy("rank")
 
 
 def labelled_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time tally with display names in place of listed codes."""
     return v.label(v.tally(_votes(spark, data_dir)), _names(spark, data_dir)).select("label", "candidate", "votes")
 
 
 def vote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested labelled snapshot of the ten-minute and all-time tallies."""
     votes = _votes(spark, data_dir)
     recent = v.tally(v.recent_votes(votes, AS_OF, RECENT_MINUTES))
     return v.distribution(recent, v.tally(votes), _names(spark, data_dir), AS_OF)
 
 
 def vote_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes per candidate in ten-minute buckets aligned to the UTC hour."""
     return v.vote_buckets(_votes(spark, data_dir), BUCKET_MINUTES)
 
 
 def vote_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kiosk-and-instant keys whose messages carry two or more candidate codes."""
     return v.key_conflicts(v.decoded_votes(_messages(spark, data_dir))).select(
         "vote_time", "kiosk_id", "candidates", "messages"
     )
@@ -102,6 +112,7 @@ def votes_rules(votes: DataFrame) -> DataFrame:
 
 
 def votes_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts of the stored votes' schema constraints."""
     return votes_rules(_votes(spark, data_dir))
 
 
