@@ -39,7 +39,7 @@ def fingerprint(text: bytes, width: int) -> int:
     for k in range(0, starts.size, CHUNK):
         spans = zip(starts[k : k + CHUNK].tolist(), ends[k : k + CHUNK].tolist())
         hashes = np.array([digest(joined[i:j], SEED) for i, j in spans], dtype="<u8")
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > starts.size, bitorder="little").view("<i8")[0])
 
 

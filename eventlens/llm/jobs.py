@@ -75,9 +75,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: counts by kind, and their places as kind:start:end in code points."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents"), run_folder(spark, "secret_ledger"))
-    counts = [F.size(F.filter("spans", lambda s, k=rule.kind: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for rule in secrets.RULES]
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *counts, F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
+    return found.select("doc_id", *(number(rule.kind) for rule in secrets.RULES), F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def create(path: str):
     """A new file at ``path`` (a local path or any URI that Arrow's file systems know), open for writing."""
     store, inner = fs.FileSystem.from_uri(path)
     store.create_dir(posixpath.dirname(inner), recursive=True)
-    return store.open_output_stream(inner)
+    return store.open_output_stream(inner, compression=None)  # else Arrow packs files by their names
 
 
 def opened(path: str):
