@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 Turn = dict[str, str]
 START, END = "<|turn|>", "<|end|>"
-#: A private-use character that stands for a turn's text when its surroundings are measured.
-PROBE = "\ue000"
+#: Private-use characters; one that the role lacks stands for a turn's text when its surroundings are measured.
+PROBES = tuple(map(chr, range(0xE000, 0xF900)))
 
 SPANS = pa.list_(pa.struct([("role", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("text_start", pa.int64()), ("text_end", pa.int64())]))
 FORMATTED = (
@@ -56,11 +56,12 @@ def locate(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[st
     before, spans = template([]) if not turns else "", []
     for k, turn in enumerate(turns):
         after = template(turns[: k + 1])
-        probe = template([*turns[:k], turn | {"text": PROBE}])
-        head = probe.find(PROBE, len(before))
+        mark = next(c for c in PROBES if c not in turn["role"])
+        probe = template([*turns[:k], turn | {"text": mark}])
+        head = probe.find(mark, len(before))
         if not after.startswith(before) or not probe.startswith(before) or head < 0:
             return template(turns), k, spans
-        tail = len(probe) - head - len(PROBE)
+        tail = len(probe) - head - 1
         spans.append({"role": turn["role"], "start": len(before), "end": len(after), "text_start": head, "text_end": len(after) - tail})
         before = after
     return before, None, spans

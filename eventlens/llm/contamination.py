@@ -247,5 +247,5 @@ def remove_contaminated(
     docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """``docs`` without the documents that hold a passage of a benchmark item; see ``benchmark_overlaps``."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("binary").alias("text"))
     return _searched(rows, items, window, item_id, item_text).where("found.n_hit = 0").select("row.*")

@@ -123,8 +123,13 @@ def simhash_groups(
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Options are those of ``simhash_groups``. Ids must be unique; rows with a null id are kept.
+    Options are those of ``simhash_groups``. Of rows that share an id, one stays at most; all rows with a null id stay.
     """
-    copies = simhash_groups(docs, id_col, **options).where(F.col(id_col) != F.col("component_id"))
-    copies = copies.select(F.col(id_col).alias("copy_id"))
-    return docs.join(copies, docs[id_col] == copies["copy_id"], "left_anti")
+    groups = simhash_groups(docs, id_col, **options).where(F.col(id_col).isNotNull())
+    listed = groups.groupBy(F.col(id_col).alias("listed_id")).agg((F.min("component_id") < F.col("listed_id")).alias("copy"), F.count(F.lit(1)).alias("rows"))
+    listed = saved(listed.where("copy or rows > 1"))
+    same = docs[id_col] == listed["listed_id"]
+    kept, repeated = docs.join(listed, same, "left_anti"), listed.where("not copy")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, same, "left_semi").dropDuplicates([id_col]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -78,15 +80,15 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def train(spark: SparkSession, ordinary: DataFrame, sample: int = 4000) -> tuple[LogisticRegressionModel, float]:
     """Fit the classifier, and calibrate the probability from which a family is believed.
 
-    ``ordinary`` holds paragraphs (column ``text``) that carry no notice. Of ``sample`` of them at most, half teach the
+    ``ordinary`` holds paragraphs that carry no notice. Of ``sample`` of them at most, half teach the
     unknown class; the other half sets the threshold, above all their probabilities of any licence.
     """
     rows = [(FAMILIES.index(family), form.format(notice)) for family, known in NOTICES.items() for notice in known for form in SURROUNDINGS]
     known = spark.createDataFrame(rows, "label int, text string").withColumn("weight", F.lit(sample / 2 / len(rows)))
-    ordinary = ordinary.orderBy(F.xxhash64("text")).limit(sample).select(F.lit(0).alias("label"), "text", F.lit(1.0).alias("weight"))
+    ordinary = ordinary.orderBy(F.xxhash64("id", "paragraph"), "text").limit(sample).select(F.lit(0).alias("label"), "text", F.lit(1.0).alias("weight"))
     half = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)) == 0
     hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="terms", outputCol="features")
-    prepared = hashed.transform(known.union(ordinary).withColumn("terms", terms(F.col("text")))).cache()
+    prepared = hashed.transform(known.union(ordinary).coalesce(2).withColumn("terms", terms(F.col("text")))).cache()
     learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.001, maxIter=40)
     model = learner.fit(prepared.where((F.col("label") > 0) | half))
     doubt = 1 - vector_to_array("probability")[0]
@@ -97,13 +99,9 @@ def train(spark: SparkSession, ordinary: DataFrame, sample: int = 4000) -> tuple
 
 def _likeness(found: Column, family: Column) -> Column:
     """The largest share of a notice of ``family`` whose terms are among ``found``."""
-
-    def share(notice: str) -> Column:
-        known = F.array_distinct(terms(F.lit(notice)))
-        return F.size(F.array_intersect(found, known)) / F.size(known)
-
-    shares = [F.when(family == name, F.greatest(*map(share, known), F.lit(0.0))) for name, known in NOTICES.items()]
-    return F.coalesce(*shares)
+    known = [(F.lit(name), F.array(*(F.array_distinct(terms(F.lit(notice))) for notice in notices))) for name, notices in NOTICES.items()]
+    shares = F.transform(F.create_map(*chain(*known))[family], lambda notice: F.size(F.array_intersect(found, notice)) / F.size(notice))
+    return F.array_max(shares)
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 4000, least: float = 0.7) -> DataFrame:

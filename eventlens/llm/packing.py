@@ -12,60 +12,70 @@ from pyspark.sql import functions as F
 from eventlens.llm.tokens import encoder
 
 
+#: What a piece may leave empty of its slot, as a share; smaller values cut documents into more pieces.
+SLACK = 1 / 32
+
+
 class Bins:
-    """Harmonic packing: pieces of ``capacity`` / k tokens share bins that hold exactly k of them.
+    """Harmonic packing: class k holds the pieces that fit ``capacity`` k times, and its bins take exactly k of them.
 
-    Documents are cut into pieces of ``capacity``, ``capacity`` / 2, ``capacity`` / 4 ... tokens, so every full
-    bin is full to the last token. Each class fills its own bin, and no bin depends on another worker.
+    No class waits for another, nor does any worker. Documents are cut so that each piece nearly fills its slot
+    of ``capacity`` / k tokens: whole sequences first, then slots of the classes that fit the rest best.
+    A piece is a document's id, its number of tokens, the piece's start in it and its ids (4 bytes each).
     """
 
     def __init__(self, capacity: int, first: int):
         if capacity < 1 or capacity & (capacity - 1):
             raise ValueError("the capacity must be a power of two")
         self.capacity, self.next = capacity, first
-        self.waiting: dict[int, list] = {}
-
-    def cut(self, length: int) -> list[tuple[int, int]]:
-        """Start and length of the pieces of a document."""
-        whole = length - length % self.capacity
-        pieces = [(start, self.capacity) for start in range(0, whole, self.capacity)]
-        size = self.capacity
-        while whole < length:
-            size //= 2
-            if length - whole >= size:
-                pieces.append((whole, size))
-                whole += size
+        self.waiting: dict[int, list[tuple]] = {}
+
+    def cut(self, length: int) -> list[int]:
+        """The lengths of the pieces of a document, in order."""
+        pieces, rest = [self.capacity] * (length // self.capacity), length % self.capacity
+        while rest:
+            count = self.capacity // rest
+            slot = self.capacity // count
+            piece = rest if slot - rest <= SLACK * slot else self.capacity // (count + 1)
+            pieces.append(piece)
+            rest -= piece
         return pieces
 
-    def place(self, piece, size: int) -> Iterator[tuple]:
-        """Put a piece in its class's bin; yields (piece, sequence, offset) for all of a bin once it is full."""
-        waiting = self.waiting.setdefault(size, [])
-        waiting.append(piece)
-        if len(waiting) * size == self.capacity:
-            yield from self._close([(p, size) for p in waiting])
-            waiting.clear()
+    def add(self, doc_id: int | None, ids: bytes) -> Iterator[tuple]:
+        """Deal a document's tokens to the bins; yields the pieces of all bins that it fills, each with sequence and offset."""
+        start, tokens = 0, len(ids) // 4
+        for size in self.cut(tokens):
+            count = self.capacity // size
+            waiting = self.waiting.setdefault(count, [])
+            waiting.append((doc_id, tokens, start, ids[4 * start : 4 * (start + size)]))
+            start += size
+            if len(waiting) == count:
+                yield from self._close(waiting)
+                waiting.clear()
 
     def rest(self) -> Iterator[tuple]:
-        """Place what is left in part-filled bins.
+        """Lay what is left in unfinished bins end to end.
 
-        In order of falling size the pieces fill further whole sequences, and the last of them falls into
-        sequences whose lengths are powers of two.
+        It is cut into whole sequences and, at the very end, sequences whose lengths are falling powers of two.
         """
-        left = [(piece, size) for size in sorted(self.waiting, reverse=True) for piece in self.waiting[size]]
-        total, bin_, filled = sum(size for _, size in left), [], 0
-        for piece, size in left:
-            room = min(self.capacity, 1 << (total.bit_length() - 1))
-            bin_.append((piece, size))
-            filled += size
-            if filled == room:
-                yield from self._close(bin_)
-                total, bin_, filled = total - filled, [], 0
+        left = [piece for count in sorted(self.waiting) for piece in self.waiting[count]]
+        total, bin_, room = sum(len(ids) // 4 for *_, ids in left), [], 0
+        for doc_id, tokens, start, ids in left:
+            while ids:
+                room = room or min(self.capacity, 1 << (total.bit_length() - 1))
+                part, ids = ids[: 4 * room], ids[4 * room :]
+                bin_.append((doc_id, tokens, start, part))
+                size = len(part) // 4
+                start, room, total = start + size, room - size, total - size
+                if not room:
+                    yield from self._close(bin_)
+                    bin_ = []
 
     def _close(self, pieces: list[tuple]) -> Iterator[tuple]:
         offset = 0
-        for piece, size in pieces:
-            yield piece, self.next, offset
-            offset += size
+        for doc_id, tokens, start, ids in pieces:
+            yield doc_id, start, ids, tokens, self.next, offset
+            offset += len(ids) // 4
         self.next += 1
 
 
@@ -76,9 +86,9 @@ def pack(
 
     ``end_id`` ends each document; a null text is an empty one and gives that one token. Returns one row per
     piece: the id, ``start`` (the document's tokens before it), ``ids`` (binary: little-endian unsigned 32-bit
-    numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (in the sequence). Sequences are full, but for a few per
-    partition whose lengths are smaller powers of two, so none needs padding. ``capacity`` must be a power of
-    two. Other columns are not used; repeated rows are packed as often as they occur.
+    numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (in the sequence). Most sequences are full or lack a few
+    tokens, under one in a hundred overall; the last few of a partition are as long as smaller powers of two. ``capacity`` must
+    be a power of two. Other columns are not used; repeated rows are packed as often as they occur, and an empty table gives no piece.
 
     Workers pack on their own: nothing is shuffled, and a sequence's id holds its partition's number.
     """
@@ -88,17 +98,13 @@ def pack(
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
             for at in range(0, len(doc_ids), 256):
-                rows = []
                 part = [text or "" for text in texts.slice(at, 256).to_pylist()]
-                for doc_id, ids in zip(doc_ids[at : at + 256], encode(part, end_id)):
-                    tokens = len(ids) // 4
-                    for start, size in bins.cut(tokens):
-                        rows += bins.place((doc_id, start, ids[4 * start : 4 * (start + size)], tokens), size)
-                yield _batch(rows)
+                found = zip(doc_ids[at : at + 256], encode(part, end_id))
+                yield _batch([row for doc_id, ids in found for row in bins.add(doc_id, ids)])
         yield _batch(list(bins.rest()))
 
     def _batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = [list(c) for c in zip(*((*piece, sequence, offset) for piece, sequence, offset in rows))] or [[]] * 6
+        columns = [list(c) for c in zip(*rows)] or [[]] * 6
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         names = ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names)

@@ -7,10 +7,9 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 #: Frequent function words of English, French, German and Spanish.
 FUNCTION_WORDS = frozenset(
     """the of and to in a is that for on with as was at by be this are from or
@@ -129,19 +128,23 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     score 0. Other columns are not used. An empty table gives an empty result.
 
     The votes of all documents are counted by pattern, and the labellers' accuracies are estimated from these counts.
-    The scorer is trained on the documents with the smallest hashes of their texts, ``sample`` at most, and then
+    The scorer is trained on ``sample`` documents at most, those whose ids and texts have the smallest hashes, and then
     applied to all.
     """
-    rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).cast("binary").alias("text"), _lot(id_col, text_col))
     return _scored(rows, sample).select(F.col("row.id").alias(id_col), "weak_bad", "score", (F.col("score") >= 0.5).alias("accepted"))
 
 
-def keep_good(docs: DataFrame, text_col: str = "text", sample: int = 4000) -> DataFrame:
+def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 4000) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` accepts."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("binary").alias("text"), _lot(id_col, text_col))
     return _scored(rows, sample).where("score >= 0.5").select("row.*")
 
 
+def _lot(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(id_col, text_col).alias("lot")
+
+
 def _scored(rows: DataFrame, sample: int) -> DataFrame:
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +153,7 @@ def _scored(rows: DataFrame, sample: int) -> DataFrame:
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text for text in batch.column(0).to_pylist()]
+            texts = batch.column(0).to_pylist()
             found = [pa.array(map(votes, texts), pa.int64()), pa.array([features(text).tobytes() for text in texts], pa.binary())]
             yield pa.RecordBatch.from_arrays(found, ["votes", "features"])
 
@@ -161,14 +164,13 @@ def _scored(rows: DataFrame, sample: int) -> DataFrame:
             good = [float(1 / (1 + np.exp(np.clip(features(t) @ scorer[:-1] + scorer[-1], -30, 30)))) if t.strip() else 0.0 for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weak, pa.float64()), pa.array(good, pa.float64())], ["row", "weak_bad", "score"])
 
-    texts = rows.select("text")
-    patterns = texts.mapInArrow(voted, "votes long").groupBy("votes").count().collect()  # 3 ** 6 rows at most
+    patterns = rows.select("text").mapInArrow(voted, "votes long").groupBy("votes").count().collect()  # 3 ** 6 rows at most
     bad = estimate_accuracies({row["votes"]: row["count"] for row in patterns}) if patterns else {}
     total = sum(row["count"] for row in patterns)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < min(1_000_000, int(1_300_000 * sample / max(total, 1)) + 1)
-    chosen = texts.where(F.length(F.trim(F.col("text").cast("string"))) > 0).where(chosen).limit(sample)
-    train = chosen.mapInArrow(described, "votes long, features binary").toArrow()
+    texts = rows.where(F.length(F.trim(F.col("text").cast("string"))) > 0).select("text", "lot")
+    likely = F.pmod("lot", F.lit(1_000_000)) < int(2_000_000 * sample / max(total, 1)) + 10  # so that few rows are sorted
+    train = texts.where(likely).orderBy(F.pmod("lot", F.lit(1_000_000)), "lot").limit(sample).select("text").mapInArrow(described, "votes long, features binary").toArrow()
     points = [np.frombuffer(row, dtype=np.float32) for row in train.column("features").to_pylist()]
     labels = np.array([bad[v] for v in train.column("votes").to_pylist()])
     scorer = fit_scorer(np.stack(points), labels) if points else np.zeros(BUCKETS + 1)
-    return rows.mapInArrow(scored, f"row {rows.schema['row'].dataType.simpleString()}, weak_bad double, score double")
+    return rows.select("row", "text").mapInArrow(scored, f"row {rows.schema['row'].dataType.simpleString()}, weak_bad double, score double")

@@ -46,9 +46,9 @@ def _content(text: Column) -> Column:
 
 
 def find_spans(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Findings in ``texts`` (columns ``blob``, unique, and ``text``): one row per blob that has any.
+    """Findings in ``texts`` (columns ``blob``, unique, and ``text``): one row per blob.
 
-    ``spans`` holds start, rank (the rule's place), end and kind, sorted; positions are in code points. A text cut at the
+    ``spans`` (empty if there are none) holds start, rank (the rule's place), end and kind, sorted; positions are in code points. A text cut at the
     matches gives the lengths between them, and running sums give the positions.
     """
     text, tried = F.col("text"), []
@@ -62,12 +62,12 @@ def find_spans(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length).alias("value"),
         )
         tried.append(F.when(text.rlike(rule.pattern), found))
-    matches = texts.select("blob", F.explode(F.array(*tried)).alias("m")).where("m is not null")
-    matches = matches.select("blob", "m.rank", "m.kind", "m.least", F.posexplode(F.arrays_zip("m.gap", "m.size", "m.value")).alias("n", "at"))
+    matches = texts.select("blob", F.explode_outer(F.array_compact(F.array(*tried))).alias("m"))
+    matches = matches.select("blob", "m.rank", "m.kind", "m.least", F.posexplode_outer(F.arrays_zip("m.gap", "m.size", "m.value")).alias("n", "at"))
     before = Window.partitionBy("blob", "rank").orderBy("n")
-    matches = matches.where("at.size is not null").withColumn("end", F.sum(F.col("at.gap") + F.col("at.size")).over(before))
+    matches = matches.withColumn("end", F.sum(F.col("at.gap") + F.col("at.size")).over(before))
     span = F.struct((F.col("end") - F.col("at.size")).alias("start"), "rank", "end", "kind")
-    return matches.where("at.value >= least").groupBy("blob").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return matches.groupBy("blob").agg(F.sort_array(F.collect_list(F.when(F.col("at.value") >= F.col("least"), span))).alias("spans"))
 
 
 def read_ledger(spark, folder: str) -> DataFrame:
@@ -93,11 +93,8 @@ def scan_new(docs: DataFrame, folder: str, text_col: str = "text", rules: tuple[
     blobs = docs.select(_content(text).alias("blob"), text.alias("text"))
     fresh = blobs.join(seen.select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
     target = posixpath.join(folder, f"version={version}", f"run={uuid.uuid4().hex}")
-    none = F.array().cast(LEDGER["spans"].dataType)
-    found = find_spans(fresh, rules).select("blob", "spans")
-    fresh.select("blob", none.alias("spans")).union(found).write.parquet(target)
-    ledger = read_ledger(spark, folder).where(F.col("version") == version)  # a blob with findings has two entries
-    return ledger.groupBy("blob").agg(F.max("spans").alias("spans"))
+    find_spans(fresh, rules).write.parquet(target)
+    return read_ledger(spark, folder).where(F.col("version") == version).dropDuplicates(["blob"]).select("blob", "spans")
 
 
 def find_secrets(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -129,7 +126,12 @@ def redact_secrets(docs: DataFrame, folder: str, text_col: str = "text", rules:
 
     Columns and their order stay the same; null texts stay null. See ``scan_new`` for the ledger and the options.
     """
-    found = scan_new(docs, folder, text_col, rules, **options).where(F.size("spans") > 0).select(F.col("blob").alias("found_blob"))
-    marked = docs.join(found, _content(docs[text_col]) == F.col("found_blob"), "left")
-    text = F.when(F.col("found_blob").isNotNull(), reduce(_redacted, rules, F.col(text_col))).otherwise(F.col(text_col))
-    return marked.select(*(text.alias(name) if name == text_col else F.col(name) for name in docs.columns))
+    found = scan_new(docs, folder, text_col, rules, **options).where(F.size("spans") > 0).select("blob", F.lit(True).alias("found"))
+    rows = docs.select(F.struct(*map(_named, docs.columns)).alias("row"), _content(_named(text_col)).alias("blob")).join(found, "blob", "left")
+    text = F.col("row").getField(text_col)
+    text = F.when(F.col("found"), reduce(_redacted, rules, text)).otherwise(text)
+    return rows.select(*(text.alias(name) if name == text_col else F.col("row").getField(name).alias(name) for name in docs.columns))
+
+
+def _named(column: str) -> Column:
+    return F.col(f"`{column.replace('`', '``')}`")

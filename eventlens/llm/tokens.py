@@ -12,8 +12,8 @@ import numpy as np
 #: texts may be cut in front of it without changing their ids.
 CUT = re.compile(r"(?<=\S)(?= \S)")
 LOOSE = re.compile(r"\s | \s")
-#: Distinct pieces remembered per worker process, about 200 bytes each.
-REMEMBERED = 1_000_000
+#: Distinct pieces remembered per worker process and the characters of the longest: about 100 MB in all.
+REMEMBERED, LONGEST = 500_000, 50
 #: Characters of new pieces encoded together.
 RUN = 400
 
@@ -37,14 +37,19 @@ class Encoder:
         pieces = [CUT.split(text) if LOOSE.search(text) else _pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn(set().union(*pieces).difference(self.known))
+        new = set().union(*pieces).difference(self.known)
+        self._learn(new)
         ids, end = self.known.__getitem__, b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
-        return [b"".join(map(ids, found)) + end for found in pieces]
+        found = [b"".join(map(ids, own)) + end for own in pieces]
+        for piece in new:
+            if len(piece) > LONGEST:
+                del self.known[piece]
+        return found
 
     def _learn(self, pieces: set[str]) -> None:
         runs, run, size, alone = [], [], 0, []
         for piece in pieces:
-            if piece[:1] != " " or piece[1:2].isspace() or piece[-1:].isspace():
+            if piece[:1] != " " or piece[1:2].isspace() or piece[-1:].isspace() or len(piece) > LONGEST:
                 alone.append(piece)
                 continue
             run.append(piece)

@@ -95,7 +95,7 @@ def vector_groups(
     """
     kind = vectors.schema[vector_col].dataType.simpleString()
     rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).alias("vector")
+        F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
     )
     points = choose_pivots(rows, "id", "vector", pivots)
     count, nearest = len(points), min(nearest, len(points))
@@ -131,7 +131,7 @@ def vector_groups(
         return vectors.select(
             id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"), F.lit(True).alias("kept")
         )
-    index = f"id long, label long, vector {kind}, width int, content binary, near array<int>"
+    index = f"id long, label {vectors.schema[label_col].dataType.simpleString()}, vector {kind}, width int, content binary, near array<int>"
     index = saved(rows.mapInArrow(described, index))
     content = ["label", "width", "content"]
     distinct = index.where("content is not null and label is not null").groupBy(*content)
