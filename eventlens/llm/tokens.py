@@ -8,21 +8,20 @@ from functools import lru_cache
 
 import numpy as np
 
+#: Distinct words remembered per worker process and the characters of the longest: about 100 MB in all.
+REMEMBERED, LONGEST = 500_000, 50
+#: Characters of new words encoded together.
+RUN = 400
 #: A space between two characters that are no white space starts a new token in byte-level vocabularies, so
 #: texts may be cut in front of it without changing their ids.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-LOOSE = re.compile(r"\s | \s")
-#: Distinct pieces remembered per worker process and the characters of the longest: about 100 MB in all.
-REMEMBERED, LONGEST = 500_000, 50
-#: Characters of new pieces encoded together.
-RUN = 400
 
 
 class Encoder:
     """Ids of whole texts as little-endian unsigned 32-bit numbers.
 
-    Texts repeat their words, and merging the bytes of a word is the costly part, so texts are cut into
-    pieces and each distinct piece is encoded once. For byte-level vocabularies that start tokens at spaces.
+    Texts repeat their words, and merging the bytes of a word is the costly part, so texts are split at spaces
+    and each distinct word is encoded once. For byte-level vocabularies that start tokens at spaces.
     """
 
     def __init__(self, path: str):
@@ -30,50 +29,44 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.spaced = np.array([(self.tokenizer.id_to_token(k) or "").startswith("Ġ") for k in range(size)])  # the vocabulary's sign for a space
+        self.known: dict[str, bytes] = {}  # ids of each word with a space before it
 
     def encode(self, texts: list[str], end_id: int | None = None) -> list[bytes]:
         """The ids of each text, and ``end_id`` behind them if given."""
-        pieces = [CUT.split(text) if LOOSE.search(text) else _pieces(text) for text in texts]
+        end = b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
+        words = [text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = set().union(*pieces).difference(self.known)
-        self._learn(new)
-        ids, end = self.known.__getitem__, b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
-        found = [b"".join(map(ids, own)) + end for own in pieces]
-        for piece in new:
-            if len(piece) > LONGEST:
-                del self.known[piece]
+        self._learn(set().union(*words).difference(self.known))
+        ids, heads, found = self.known.__getitem__, self._plain([own[0] for own in words]), []
+        for text, own, head in zip(texts, words, heads):
+            try:
+                if own[0][-1:].isspace():
+                    raise KeyError
+                found.append(b"".join((head, *map(ids, own[1:]), end)))
+            except KeyError:  # very long words, or other white space next to a space
+                found.append(b"".join((*self._plain(CUT.split(text)), end)))
         return found
 
-    def _learn(self, pieces: set[str]) -> None:
-        runs, run, size, alone = [], [], 0, []
-        for piece in pieces:
-            if piece[:1] != " " or piece[1:2].isspace() or piece[-1:].isspace() or len(piece) > LONGEST:
-                alone.append(piece)
-                continue
-            run.append(piece)
-            size += len(piece)
-            if size > RUN:
-                runs.append(run)
-                run, size = [], 0
-        runs.append(run)
-        for piece, found in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        texts = ["".join(run) for run in runs]
-        for run, found in zip(runs, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            ids, starts = np.array(found.ids, dtype="<u4").tobytes(), [start for start, _ in found.offsets]
-            at = end = k = 0
-            for piece in run:
-                end += len(piece)
-                while k < len(starts) and starts[k] < end:
-                    k += 1
-                self.known[piece], at = ids[4 * at : 4 * k], k
-
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, dtype="<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-def _pieces(text: str) -> list[str]:
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    def _learn(self, words: set[str]) -> None:
+        runs, run, size = [], [], 0
+        for word in words:
+            if word and len(word) <= LONGEST and not word[0].isspace() and not word[-1].isspace():
+                run.append(word)
+                size += len(word)
+                if size > RUN:
+                    runs.append(run)
+                    run, size = [], 0
+        runs.append(run)
+        for run, ids in zip(runs, self._plain([" " + " ".join(run) if run else "" for run in runs])):
+            starts = 4 * np.flatnonzero(self.spaced[np.frombuffer(ids, dtype="<u4")])
+            starts = [*starts.tolist(), len(ids)]
+            self.known.update(zip(run, map(ids.__getitem__, map(slice, starts, starts[1:]))))
 
 
 @lru_cache(maxsize=2)
