@@ -97,13 +97,18 @@ def scan_new(docs: DataFrame, folder: str, text_col: str = "text", rules: tuple[
     return read_ledger(spark, folder).where(F.col("version") == version).dropDuplicates(["blob"]).select("blob", "spans")
 
 
+def _findings(ledger: DataFrame) -> DataFrame:
+    """The ledger's blobs that hold secrets. They are dealt anew, so that Spark can split a join in which many rows share a text."""
+    return ledger.where(F.size("spans") > 0).hint("rebalance")
+
+
 def find_secrets(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Secrets in every row of ``docs``: the id and ``spans`` (start, rank, end, kind; empty if none), by start.
 
     Null texts are empty. Rows with equal texts share their findings. Other columns are not used. See ``scan_new`` for the
     ledger and the options.
     """
-    found = scan_new(docs, folder, text_col, **options).where(F.size("spans") > 0)
+    found = _findings(scan_new(docs, folder, text_col, **options))
     paths = docs.select(F.col(id_col), _content(F.coalesce(F.col(text_col), F.lit(""))).alias("blob"))
     none = F.array().cast(LEDGER["spans"].dataType)
     return paths.join(found, "blob", "left").select(id_col, F.coalesce("spans", none).alias("spans"))
@@ -126,7 +131,7 @@ def redact_secrets(docs: DataFrame, folder: str, text_col: str = "text", rules:
 
     Columns and their order stay the same; null texts stay null. See ``scan_new`` for the ledger and the options.
     """
-    found = scan_new(docs, folder, text_col, rules, **options).where(F.size("spans") > 0).select("blob", F.lit(True).alias("found"))
+    found = _findings(scan_new(docs, folder, text_col, rules, **options)).select("blob", F.lit(True).alias("found"))
     rows = docs.select(F.struct(*map(_named, docs.columns)).alias("row"), _content(_named(text_col)).alias("blob")).join(found, "blob", "left")
     text = F.col("row").getField(text_col)
     text = F.when(F.col("found"), reduce(_redacted, rules, text)).otherwise(text)
