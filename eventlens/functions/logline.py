@@ -17,7 +17,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regex flags: (?s) lets '.' match every character, (?U) makes \S Unicode-aware.
-LINE_PATTERN = r'(?sU)(\S+) - - \[(.*)\] "(.*)" (\S+) (\S+)'
 WHOLE_LINE_PATTERN = r'(?sU)^.*?(\S+) - - \[(.*)\] "(.*)" (\S+) (\S+).*$'
 TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
 
@@ -48,11 +47,6 @@ def capture(captures: Column, name: str) -> Column:
     return F.when(captures_matched(captures), value)
 
 
-def line_field(line: Column, name: str) -> Column:
-    """One capture group evaluated directly on a line; '' when the pattern matches nowhere."""
-    return F.regexp_extract(line, LINE_PATTERN, FIELDS.index(name) + 1)
-
-
 def log_time(time_text: Column) -> Column:
     """The instant a bracketed log time names, or NULL when it is not a valid date, time and offset."""
     return F.try_to_timestamp(time_text, F.lit(TIME_FORMAT))

@@ -35,7 +35,8 @@ def epoch_micros(value: dt.datetime) -> int:
 def day_at_offset(ts: Column, offset_minutes: int = 0) -> Column:
     """Calendar date of an instant seen at a fixed UTC offset (0 gives the UTC date)."""
     shifted = F.unix_micros(ts) + F.lit(offset_minutes * 60_000_000)
-    return F.date_from_unix_date(F.floor(shifted / F.lit(float(MICROS_PER_DAY))).cast("int"))
+    day = F.lit(MICROS_PER_DAY)  # in whole numbers: a double can't tell the last microseconds of distant days
+    return F.date_from_unix_date(F.call_function("div", shifted - F.pmod(shifted, day), day).cast("int"))
 
 
 def day_start(day: dt.date, offset_minutes: int = 0) -> dt.datetime:

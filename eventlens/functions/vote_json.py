@@ -9,7 +9,8 @@ A body decodes when it is a JSON object holding non-null ``candidate``, ``vote_t
   date and time;
 * ``kiosk_id`` -- a JSON integer or a string of decimal digits, within the 32-bit signed range.
 
-Parsing uses Spark's VARIANT type, which keeps each value's JSON type.
+Parsing uses Spark's VARIANT type, which keeps each value's JSON type. Keys that occur twice are allowed where
+``spark.sql.variant.allowDuplicateKeys`` is set, as ``operators.votes.decode_messages`` does.
 """
 
 from pyspark.sql import Column
@@ -17,7 +18,11 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import utc_text
 
-VOTE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# Java's $ also matches before a final line feed; \z does not.
+VOTE_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+# The parser reads -0 as 0, but the text as written has two characters.
+NEGATIVE_ZERO = r'"candidate"\s*:\s*-0\s*[,}]'
+END = "end of body"
 
 
 def _field_type(doc: Column, key: str) -> Column:
@@ -29,8 +34,13 @@ def _as_text(doc: Column, key: str) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, NULL when it is not valid JSON or its candidate is -0.
+
+    The parser ignores text behind the first value, so the body is parsed as the first of exactly two elements.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole & ~body.rlike(NEGATIVE_ZERO), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def decode_vote(body: Column) -> Column:
@@ -56,7 +66,7 @@ def vote_from_document(doc: Column) -> Column:
     kiosk_type = _field_type(doc, "kiosk_id")
     kiosk_text = _as_text(doc, "kiosk_id")
     kiosk_number = F.when(
-        (kiosk_type == "BIGINT") | ((kiosk_type == "STRING") & kiosk_text.rlike(r"^[0-9]+$")),
+        (kiosk_type == "BIGINT") | ((kiosk_type == "STRING") & kiosk_text.rlike(r"^[0-9]+\z")),
         kiosk_text.try_cast("decimal(38,0)"),
     )
     kiosk_id = F.when(

@@ -27,6 +27,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     The JSON is parsed once and the struct built once per message, whatever filters follow.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # other keys are ignored, repeated or not
     parsed = evaluate_once(messages, parse_body(F.col("body")), "_doc")
     return evaluate_once(parsed, vote_from_document(F.col("_doc")), "vote").drop("_doc")
 
@@ -141,13 +142,22 @@ def encode_messages(votes: DataFrame) -> DataFrame:
     return votes.select("vote_id", encode_vote(F.col("candidate"), F.col("vote_time"), F.col("kiosk_id")).alias("body"))
 
 
+ID_BUCKETS = 1024
+
+
 def with_new_ids(new_rows: DataFrame, above: int) -> DataFrame:
-    """Give new rows unique ids greater than ``above``.
+    """Number new rows ``above + 1``, ``above + 2`` and so on, without gaps.
 
-    ``monotonically_increasing_id`` is unique and computed inside each task (no shuffle, no single
-    partition); ids may have gaps, as database sequences do.
+    Rows are dealt to buckets by a hash of their key and numbered inside each; the buckets' sizes give the
+    offsets. The numbers depend on the rows alone, so a task that runs again gives the same ones.
     """
-    return new_rows.withColumn("vote_id", F.lit(above + 1) + F.monotonically_increasing_id())
+    dealt = new_rows.withColumn("_bucket", F.pmod(F.xxhash64(*VOTE_KEY), F.lit(ID_BUCKETS)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    offsets = dealt.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = offsets.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy("_bucket").orderBy(*VOTE_KEY)))
+    numbered = placed.join(F.broadcast(offsets), "_bucket")
+    return numbered.withColumn("vote_id", F.lit(above) + F.col("_offset") + F.col("_place")).drop("_bucket", "_offset", "_place")
 
 
 def clock_skew(decoded: DataFrame, messages: DataFrame, tolerance_seconds: int = 60, accuracy: int = 10_000) -> DataFrame:

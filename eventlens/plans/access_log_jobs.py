@@ -43,7 +43,9 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def budget_hosts(counts: DataFrame, budget: int | None = GEO_BUDGET) -> DataFrame:
-    """The busiest ``max(budget + 1, 1)`` hosts with ``rank`` (all hosts when fewer)."""
+    """The busiest ``max(budget + 1, 1)`` hosts with ``rank`` (all hosts when fewer, or without a budget)."""
+    if budget is None:
+        return cumulative_rank(counts, host_order(), "requests").select(*counts.columns, F.col("rank").cast("int").alias("rank"))
     return top_k(counts, host_order(), max(budget + 1, 1))
 
 

@@ -1,18 +1,14 @@
 """Vote ingest as a streaming job: decode, quarantine, first arrival wins, stored keys are kept.
 
-Seen keys live in Structured Streaming's state store (RocksDB, checkpointed with the query): a
-streaming aggregation keeps, per ``(vote_time, kiosk_id)``, the lowest ``(seq, candidate)`` seen so
-far together with the batch time of that message (``current_timestamp()`` is fixed per micro-batch
-and replayed from the offset log). In update mode a micro-batch emits only the keys it touched, and a
-key is new exactly when its winning message arrived in that batch, so each key is written once, late
-votes of any age are accepted, no key expires, and nothing already written is read back.
-
-Keys already in the stored table win: new keys are anti-joined with the stored history, reading only
-the vote-date partitions and the 10-minute time ranges the batch touches. New rows go to
-``vote_date=D/batch_id=N`` partitions with dynamic overwrite, so a replayed batch rewrites exactly its
-own partitions, and the checkpoint commit follows the write (rows are committed before messages are
-acknowledged). Undecodable messages go to a quarantine through a second, stateless query with Spark's
-exactly-once file sink.
+The table of kept votes is also the memory of the keys seen: a micro-batch reduces its messages to one row per
+``(vote_time, kiosk_id)`` and adds those that no earlier batch, and no vote stored before, has. Neither
+clocks nor the order of delivery decide, no key expires, and late votes of any age are accepted. Only the dates
+and times between the batch's first and last vote are read back.
+
+New rows go to ``vote_date=D/batch_id=N`` partitions with dynamic overwrite. A replayed batch looks at earlier
+batches only, so it finds the same rows and rewrites exactly its own partitions. The checkpoint commit
+follows the write: rows are committed before messages are acknowledged. Undecodable messages go to the same
+batch's folder of the quarantine.
 
 Each batch also writes per-10-second bucket deltas per candidate, so running tallies are read from a
 few small rows instead of the whole table, and its largest new id, so id assignment never scans the
@@ -25,7 +21,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,15 +29,13 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.timecols import UTC, bucket_start, epoch_micros, ts_literal, utc_day_expr
 from eventlens.operators import votes as v
 from eventlens.plans.vote_jobs import VOTE_DEDUP_SQL
-from eventlens.session import run_folder, shared_root, use_rocksdb_state, use_utc
+from eventlens.session import run_folder, use_utc
 from eventlens.sources.schemas import VOTE_REJECTS, VOTES
-from eventlens.sources.sinks import write_batch
+from eventlens.sources.sinks import batch_folder, path_exists, write_batch
 from eventlens.sources.tables import read_table, stream_table
 
 STORED_BATCH = -1
 BUCKET_SECONDS = 10
-PRUNE_MINUTES = 10
-MAX_PRUNE_RANGES = 256
 PARTITIONS = ["vote_date", "batch_id"]
 
 KEPT = T.StructType(
@@ -111,54 +105,37 @@ def read_kept(spark: SparkSession, tables: VoteTables) -> DataFrame:
     return spark.read.schema(KEPT).parquet(tables.votes)
 
 
-def _in_buckets(starts: list[int]) -> Column:
-    """``vote_time`` falls in one of the ``PRUNE_MINUTES`` intervals starting at ``starts`` (epoch
-    microseconds)."""
-    width = PRUNE_MINUTES * 60_000_000
-    cond = F.lit(False)
-    for start in sorted(set(starts)):
-        low, high = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + width))
-        cond = cond | ((F.col("vote_time") >= low) & (F.col("vote_time") < high))
-    return cond
-
-
-def first_arrival_updates(messages: DataFrame) -> DataFrame:
-    """Streaming per-key first arrival: ``_first`` = lowest ``(seq, candidate, _at)`` so far and
-    ``_latest`` = the latest batch time the key was seen, kept in the state store."""
-    stamped = v.decoded_votes(messages).withColumn("_at", F.current_timestamp())
-    return stamped.groupBy(*v.VOTE_KEY).agg(
-        F.min(F.struct("seq", "candidate", "_at")).alias("_first"), F.max("_at").alias("_latest")
-    )
-
-
 class FirstArrivalWriter:
-    """``foreachBatch`` handler: writes the keys whose first arrival is in this micro-batch."""
+    """``foreachBatch`` handler: adds the votes of a micro-batch whose keys are new."""
 
-    def __init__(self, tables: VoteTables, assign_ids: bool = True, check_stored: bool = True):
+    def __init__(self, tables: VoteTables, assign_ids: bool = True):
         self.tables = tables
         self.assign_ids = assign_ids
-        self.check_stored = check_stored
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        shared_root(spark)
-        # Run the batch's stateful step exactly once; every later step reads the materialised rows.
-        touched_keys = updates.checkpoint(eager=True)
-        first = touched_keys.where(F.col("_first._at") == F.col("_latest")).select(
-            *v.VOTE_KEY,
-            F.col("_first.candidate").alias("candidate"),
-            F.col("_first.seq").alias("seq"),
-            utc_day_expr(F.col("vote_time")).alias("vote_date"),
-        )
-        new = self._not_stored(spark, first) if self.check_stored else first
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        decoded = v.decode_messages(messages).persist()
+        new = self._unseen(v.first_arrivals(v.accepted(decoded)), batch_id).persist()
+        try:
+            write_batch(v.rejected(decoded), self.tables.quarantine, batch_id)
+            self._add(new, batch_id)
+        finally:
+            new.unpersist()
+            decoded.unpersist()
+
+    def _add(self, new: DataFrame, batch_id: int) -> None:
+        """Write the batch's tallies and ids, then its votes. The votes come last: writing to their folder makes Spark
+        forget rows that were derived from it."""
+        per_bucket = new.groupBy(
+            bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate"
+        ).agg(F.count(F.lit(1)).alias("votes"))
+        write_batch(per_bucket, self.tables.buckets, batch_id)
         if self.assign_ids:
-            new = v.with_new_ids(new, id_high_water(spark, self.tables, batch_id))
+            above = id_high_water(new.sparkSession, self.tables, batch_id)
+            write_batch(new.agg((F.lit(above) + F.count(F.lit(1))).alias("max_id")), self.tables.max_ids, batch_id)
+            new = v.with_new_ids(new, above)
         else:
             new = new.withColumn("vote_id", F.lit(None).cast("bigint"))
-        # Fix the ids (and the rows) before writing them and their tallies.
-        rows = new.select(*VOTES.fieldNames(), "seq", "vote_date", F.lit(batch_id).alias("batch_id")).checkpoint(
-            eager=True
-        )
+        rows = new.select(*VOTES.fieldNames(), "seq", utc_day_expr(F.col("vote_time")).alias("vote_date"), F.lit(batch_id).alias("batch_id"))
         (
             rows.sortWithinPartitions("vote_time")
             .write.mode("overwrite")
@@ -166,71 +143,44 @@ class FirstArrivalWriter:
             .partitionBy(*PARTITIONS)
             .parquet(self.tables.votes)
         )
-        if self.assign_ids:
-            high = rows.agg(F.max("vote_id").alias("max_id"))
-            write_batch(high.where(F.col("max_id").isNotNull()), self.tables.max_ids, batch_id)
-        per_bucket = rows.groupBy(
-            bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate"
-        ).agg(F.count(F.lit(1)).alias("votes"))
-        write_batch(per_bucket, self.tables.buckets, batch_id)
 
-    def _not_stored(self, spark: SparkSession, first: DataFrame) -> DataFrame:
-        """Drop keys present in the stored history. The key contains vote_time, so a stored copy can
-        only sit in the vote-date partitions and 10-minute ranges the batch touches: the dates prune
-        partitions and the ranges skip Parquet row groups (stored rows are sorted by vote_time)."""
-        touched = first.select(
-            "vote_date", F.unix_micros(bucket_start(F.col("vote_time"), PRUNE_MINUTES)).alias("_bucket")
-        ).distinct().collect()
-        dates = sorted({r["vote_date"] for r in touched})
-        if not dates:
+    def _unseen(self, first: DataFrame, batch_id: int) -> DataFrame:
+        """The votes whose keys no earlier batch has kept. The batch's first and last vote bound what is read:
+        the dates prune partitions, and the times skip Parquet row groups (rows are sorted by time)."""
+        low, high = first.agg(F.min(F.unix_micros("vote_time")), F.max(F.unix_micros("vote_time"))).first()
+        if low is None:
             return first
-        stored = read_kept(spark, self.tables).where(
-            (F.col("batch_id") == STORED_BATCH) & F.col("vote_date").isin(dates)
+        low, high = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
+        earlier = read_kept(first.sparkSession, self.tables).where(
+            (F.col("batch_id") < batch_id)
+            & F.col("vote_date").between(utc_day_expr(low), utc_day_expr(high))
+            & F.col("vote_time").between(low, high)
         )
-        if len(touched) <= MAX_PRUNE_RANGES:  # a backlog batch prunes by date only
-            stored = stored.where(_in_buckets([r["_bucket"] for r in touched]))
-        return v.unseen_votes(first, stored)
+        return v.unseen_votes(first, earlier)
 
 
 def start_vote_ingest(
-    messages: DataFrame,
-    tables: VoteTables,
-    assign_ids: bool = True,
-    check_stored: bool = True,
-    spread_to: int | None = None,
-    **trigger,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the ingest of a vote-message stream and its quarantine; returns both queries.
+    messages: DataFrame, tables: VoteTables, assign_ids: bool = True, spread_to: int | None = None, **trigger
+) -> StreamingQuery:
+    """Start the ingest of a vote-message stream into ``tables`` (see :func:`stage_votes`).
 
     ``trigger`` defaults to ``processingTime='10 seconds'``; ``spread_to`` round-robins micro-batches
     from sources with few partitions before decoding.
     """
-    trig = trigger or {"processingTime": "10 seconds"}
     source = messages.repartition(spread_to) if spread_to else messages
-    ingest = (
-        first_arrival_updates(source)
-        .writeStream.outputMode("update")
-        .foreachBatch(FirstArrivalWriter(tables, assign_ids, check_stored))
+    return (
+        source.writeStream.foreachBatch(FirstArrivalWriter(tables, assign_ids))
         .option("checkpointLocation", os.path.join(tables.checkpoint, "ingest"))
-        .trigger(**trig)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
-    quarantine = (
-        v.message_rejects(source)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(tables.checkpoint, "quarantine"))
-        .trigger(**trig)
-        .start(tables.quarantine)
-    )
-    return ingest, quarantine
 
 
-def run_to_end(*queries: StreamingQuery | tuple) -> None:
+def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to drain their sources, surfacing any failure."""
-    flat = [q for item in queries for q in (item if isinstance(item, tuple) else (item,))]
-    for query in flat:
+    for query in queries:
         query.awaitTermination()
-    for query in flat:
+    for query in queries:
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
 
@@ -246,8 +196,8 @@ def first_arrivals_so_far(spark: SparkSession, tables: VoteTables) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, tables: VoteTables) -> DataFrame:
-    """Messages the ingest could not decode (read through the file sink's commit log)."""
-    return spark.read.schema(VOTE_REJECTS).parquet(tables.quarantine)
+    """Messages the ingest could not decode."""
+    return spark.read.schema(VOTE_REJECTS).parquet(tables.quarantine).select(*VOTE_REJECTS.fieldNames())
 
 
 def running_totals(spark: SparkSession, tables: VoteTables) -> DataFrame:
@@ -284,33 +234,35 @@ def running_recent(spark: SparkSession, tables: VoteTables, as_of: dt.datetime,
 
 # ---------------------------------------------------------------- named jobs
 
-def _run(spark: SparkSession, data_dir: str, job: str, stored: bool, assign_ids: bool) -> VoteTables:
+def _run(spark: SparkSession, data_dir: str, folder: str, stored: bool, assign_ids: bool) -> VoteTables:
     use_utc(spark)
-    use_rocksdb_state(spark)
-    tables = VoteTables(run_folder(spark, job))
-    base = read_table(spark, data_dir, "votes") if stored else spark.createDataFrame([], VOTES)
-    stage_votes(base, tables)
+    tables = VoteTables(folder)
+    if not path_exists(spark, batch_folder(tables.max_ids, STORED_BATCH)):  # written last when staging
+        stage_votes(read_table(spark, data_dir, "votes") if stored else spark.createDataFrame([], VOTES), tables)
     messages = stream_table(spark, data_dir, "vote_messages")
     cores = spark.sparkContext.defaultParallelism
-    run_to_end(start_vote_ingest(messages, tables, assign_ids, stored, spread_to=cores, availableNow=True))
+    run_to_end(start_vote_ingest(messages, tables, assign_ids, spread_to=cores, availableNow=True))
     return tables
 
 
-def vote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the queued messages into a copy of the stored votes table; return the final table."""
-    tables = _run(spark, data_dir, "vote_ingest", stored=True, assign_ids=True)
-    return kept_votes(spark, tables)
+def vote_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the queued messages into a copy of the stored votes table; return the final table.
+
+    ``target`` names a lasting folder for the tables: the first run copies the stored votes there, later runs
+    go on where the last one ended. Without it each run takes a fresh folder.
+    """
+    return kept_votes(spark, _run(spark, data_dir, target or run_folder(spark, "vote_ingest"), stored=True, assign_ids=True))
 
 
 def stream_vote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival per kiosk and instant over the message stream (stored votes play no part)."""
-    tables = _run(spark, data_dir, "stream_vote_dedup", stored=False, assign_ids=False)
+    tables = _run(spark, data_dir, run_folder(spark, "stream_vote_dedup"), stored=False, assign_ids=False)
     return first_arrivals_so_far(spark, tables)
 
 
 def stream_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running all-time tally of the de-duplicated message stream."""
-    tables = _run(spark, data_dir, "stream_vote_totals", stored=False, assign_ids=False)
+    tables = _run(spark, data_dir, run_folder(spark, "stream_vote_totals"), stored=False, assign_ids=False)
     return running_totals(spark, tables)
 
 
@@ -319,7 +271,7 @@ STREAM_AS_OF = dt.datetime(2020, 2, 2, 8, 0, 0, tzinfo=UTC)
 
 def stream_votes_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing ten-minute tally of the de-duplicated message stream at 2020-02-02 08:00 UTC."""
-    tables = _run(spark, data_dir, "stream_votes_recent", stored=False, assign_ids=False)
+    tables = _run(spark, data_dir, run_folder(spark, "stream_votes_recent"), stored=False, assign_ids=False)
     return running_recent(spark, tables, STREAM_AS_OF)
 
 

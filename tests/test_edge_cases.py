@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions.timecols import ts_literal, utc_day_expr
 from eventlens.operators import access_log as al
 from eventlens.operators import clickstream as cs
 from eventlens.operators import geo
@@ -145,52 +146,50 @@ def test_range_join_is_an_equi_join(spark):
     assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
 
 
-# ------------------------------------------------------------------ clickstream seed data
+# ------------------------------------------------------------------ clickstream: installs and what follows
 
-def _seed(spark, extra=()):
-    def t(day, hour, minute=0, second=0, micro=0):
-        return dt.datetime(2017, 4, day, hour, minute, second, micro, tzinfo=UTC)
+INSTALL_DAY = dt.date(2017, 4, 1)
 
-    rows = []
-    second = [(2, 1, "LIKE_ARTICLE", "111112"), (3, 2, "LIKE_ARTICLE", "111112"), (4, 3, "LIKE_ARTICLE", "111112"),
-              (5, 3, "LOG_IN", None), (10, 3, "LIKE_ARTICLE", "111111"), (1, 8, "LIKE_ARTICLE", "111111"),
-              (1, 9, "LIKE_ARTICLE", "111111"), (1, 10, "LIKE_ARTICLE", "111112")]
-    for i, (day, hour, action, obj) in enumerate(second):
-        user = f"0000{i + 1}"
-        rows.append((user, t(1, i + 1), "FIRST_INSTALL", None))
-        rows.append((user, t(day, hour), action, obj))
-    rows.extend(extra)
-    clicks = spark.createDataFrame(rows, CLICKSTREAM)
-    articles = spark.createDataFrame(
-        [("111111", "Hello World 1", t(1, 1), None), ("111112", "Hello World 2", t(1, 5), None),
-         ("111113", "Hello World 3", t(1, 1), None)], ARTICLES)
-    return clicks, articles
 
+def _april(day, *time):
+    return dt.datetime(2017, 4, day, *time, tzinfo=UTC)
+
+
+def _clicks(spark, *extra):
+    """Six users, made up for the test, who install on one day; four of them come back within a week."""
+    users = ["amber", "birch", "cedar", "dune", "elm", "fern"]
+    later = [
+        ("amber", _april(1, 20), "LIKE_ARTICLE", "a-10"), ("amber", _april(4, 6), "LOG_IN", None),
+        ("birch", _april(1, 21), "LIKE_ARTICLE", "a-20"),
+        ("cedar", _april(1, 22), "LIKE_ARTICLE", "a-10"), ("cedar", _april(3, 9), "LIKE_ARTICLE", "a-20"), ("cedar", _april(6, 9), "LOG_IN", None),
+        ("dune", _april(8, 7), "LOG_IN", None),
+        ("elm", _april(9, 7), "LOG_IN", None),
+        ("fern", _april(5, 23), "LIKE_ARTICLE", "a-30"),
+    ]
+    installs = [(user, _april(1, 12, k), "FIRST_INSTALL", None) for k, user in enumerate(users)]
+    return spark.createDataFrame([*installs, *later, *extra], CLICKSTREAM)
 
-def test_seed_top_articles_and_retention(spark):
-    clicks, articles = _seed(spark)
-    day = dt.date(2017, 4, 1)
-    got = sorted(tuple(r) for r in cs.top_liked_articles(clicks, articles, day).collect())
-    assert got == [("Hello World 1", "111111", 2), ("Hello World 2", "111112", 1)]
-    assert cs.retention_pairs(clicks, day).collect()[0][0] == 4
-    assert cs.retained_users(clicks, day).collect()[0][0] == 4
+
+def test_top_articles_and_retention(spark):
+    titles = {"a-10": "Harbour lights", "a-20": "Slow trains", "a-30": "Paper boats"}
+    articles = spark.createDataFrame([(key, title, _april(1), None) for key, title in titles.items()], ARTICLES)
+    clicks = _clicks(spark)
+    got = sorted(tuple(r) for r in cs.top_liked_articles(clicks, articles, INSTALL_DAY).collect())
+    assert got == [("Harbour lights", "a-10", 2), ("Slow trains", "a-20", 1)]
+    assert cs.retention_pairs(clicks, INSTALL_DAY).collect()[0][0] == 5
+    assert cs.retained_users(clicks, INSTALL_DAY).collect()[0][0] == 4
 
 
 def test_pairs_and_users_differ_for_returning_users(spark):
-    extra = [("00001", dt.datetime(2017, 4, 6, h, tzinfo=UTC), "LOG_IN", None) for h in (1, 2)]
-    clicks, _ = _seed(spark, extra)
-    day = dt.date(2017, 4, 1)
-    assert cs.retention_pairs(clicks, day).collect()[0][0] == 6
-    assert cs.retained_users(clicks, day).collect()[0][0] == 4
-    assert cs.cohort_activity_pairs(clicks, day).count() == 6
+    clicks = _clicks(spark, ("birch", _april(7, 1), "LOG_IN", None), ("birch", _april(7, 2), "LOG_IN", None))
+    assert cs.retention_pairs(clicks, INSTALL_DAY).collect()[0][0] == 7
+    assert cs.retained_users(clicks, INSTALL_DAY).collect()[0][0] == 5
+    assert cs.cohort_activity_pairs(clicks, INSTALL_DAY).count() == 7
 
 
 def test_activity_window_ends_at_midnight(spark):
-    extra = [("00004", dt.datetime(2017, 4, 8, 23, 59, 59, 999999, tzinfo=UTC), "LOG_IN", None),
-             ("00004", dt.datetime(2017, 4, 9, tzinfo=UTC), "LOG_IN", None)]
-    clicks, _ = _seed(spark, extra)
-    pairs = cs.cohort_activity_pairs(clicks, dt.date(2017, 4, 1)).where(F.col("user_id") == "00004").count()
-    assert pairs == 2  # the 5 April login and the last microsecond of 8 April
+    clicks = _clicks(spark, ("birch", _april(8, 23, 59, 59, 999999), "LOG_IN", None), ("birch", _april(9), "LOG_IN", None))
+    assert cs.cohort_activity_pairs(clicks, INSTALL_DAY).where(F.col("user_id") == "birch").count() == 1
 
 
 def test_null_article_group_can_take_a_top_slot(spark):
@@ -316,3 +315,38 @@ def test_geo_joins_agree_without_broadcasts(spark, sf0001):
                 spark.conf.set(k, value)
     assert "SortMergeJoin" in plan and "NestedLoopJoin" not in plan
     assert without == with_broadcast
+
+
+def test_decoding_takes_the_body_as_written(spark):
+    """Bodies made up for the test, each with whether it decodes."""
+    vote = '{"candidate": "1", "vote_time": "2020-02-01 12:00:00", "kiosk_id": 5}'
+    bodies = {
+        vote: True,
+        vote + " \n": True,
+        vote + "xyz": False,
+        vote + " " + vote: False,
+        vote + ", " + vote: False,
+        vote + "], [" + vote: False,
+        vote.replace(":00\"", ":00\\n\""): False,
+        vote.replace("5}", '"12\\n"}'): False,
+        vote.replace('"1"', "-0"): False,
+        vote.replace('"1"', "0"): True,
+        vote.replace("}", ', "extra": 1, "extra": {"a": 2}}'): True,
+        vote.replace("2020-", "0000-"): False,
+        "": False,
+    }
+    decoded = {row.seq for row in v.decoded_votes(_messages(spark, list(bodies))).collect()}
+    assert decoded == {k + 1 for k, valid in enumerate(bodies.values()) if valid}
+
+
+def test_days_of_distant_instants(spark):
+    late = dt.datetime(2340, 1, 1, 23, 59, 59, 999999, tzinfo=UTC)
+    early = dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)
+    days = spark.range(1).select(utc_day_expr(ts_literal(late)).alias("a"), utc_day_expr(ts_literal(early)).alias("b")).first()
+    assert tuple(days) == (dt.date(2340, 1, 1), dt.date(1969, 12, 31))
+
+
+def test_no_budget_keeps_all_hosts(spark):
+    ranked = budget_hosts(_counts(spark, [(f"h{k}", k % 7) for k in range(80)]), None).orderBy("rank").collect()
+    assert [row["rank"] for row in ranked] == list(range(1, 81))
+    assert [row.requests for row in ranked] == sorted((k % 7 for k in range(80)), reverse=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import votes as v
 from eventlens.plans import access_log_jobs, clickstream_jobs, vote_jobs
-from eventlens.sources.schemas import ACCESS_LINES, CLICKSTREAM, VOTE_MESSAGES
+from eventlens.session import shared_root
+from eventlens.sources.schemas import ACCESS_LINES, CLICKSTREAM, VOTE_MESSAGES, VOTES
 from eventlens.sources.tables import read_table
 from eventlens.streaming import click_stream, log_stream, vote_stream
 from tests.conftest import rows_of
@@ -74,6 +76,38 @@ def test_vote_ingest_in_batches_with_restart_and_replay(spark, sf0001):
     assert len({r[0] for r in after}) == len(after)
 
 
+def test_a_key_is_kept_once_whatever_the_order_of_delivery(spark):
+    """Made-up messages: one vote sent again in later batches, after a restart and with a lower ``seq``."""
+    work = tempfile.mkdtemp(prefix="vote-order-")
+    tables = vote_stream.VoteTables(os.path.join(work, "out"))
+    vote_stream.stage_votes(spark.createDataFrame([(41, "1", dt.datetime(2020, 2, 1, 9), 1)], VOTES), tables)
+
+    def deliver(number, *votes):
+        body = '{{"candidate": "{}", "vote_time": "2020-02-01 {}", "kiosk_id": 3}}'
+        rows = [(seq, f"m{seq}", body.format(candidate, time), dt.datetime(2020, 2, 1, 12), 1) for seq, candidate, time in votes]
+        spark.createDataFrame(rows, VOTE_MESSAGES).coalesce(1).write.parquet(os.path.join(work, "landing", f"part{number}"))
+        stream = spark.readStream.schema(VOTE_MESSAGES).parquet(os.path.join(work, "landing", "*"))
+        vote_stream.run_to_end(vote_stream.start_vote_ingest(stream, tables, availableNow=True))
+
+    deliver(1, (20, "2", "12:00:00"), (21, "3", "12:00:00"), (22, "1", "12:00:01"))
+    deliver(2, (23, "3", "12:00:00"))
+    deliver(3, (5, "1", "12:00:00"), (6, "1", "07:00:00"))
+    kept = vote_stream.kept_votes(spark, tables).where("kiosk_id = 3").orderBy("vote_time").collect()
+    assert [(row.vote_time.hour, row.vote_time.second, row.candidate) for row in kept] == [(7, 0, "1"), (12, 0, "2"), (12, 1, "1")]
+    assert sorted(row.vote_id for row in kept) == [42, 43, 44]  # no gaps
+    assert {row.candidate: row.votes for row in vote_stream.running_totals(spark, tables).collect()} == {"1": 2, "2": 1}
+
+
+def test_ingest_into_a_lasting_folder_resumes(spark, sf0001):
+    target = os.path.join(tempfile.mkdtemp(prefix="vote-target-"), "votes")
+    checkpoints = lambda: {name for name in os.listdir(shared_root(spark).removeprefix("file:")) if "eventlens" not in name}
+    before = checkpoints()
+    first = rows_of(vote_stream.vote_ingest(spark, sf0001, target))
+    assert rows_of(vote_stream.vote_ingest(spark, sf0001, target)) == first
+    written = [name for name in checkpoints() - before if os.listdir(os.path.join(shared_root(spark).removeprefix("file:"), name))]
+    assert not written
+
+
 def test_vote_stream_tallies_match_batch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="vote-tally-")
     landing = os.path.join(work, "landing")
