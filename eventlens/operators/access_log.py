@@ -16,6 +16,7 @@ from eventlens.functions.logline import FIELDS, capture, line_captures, log_time
 from eventlens.functions.text import repair_utf8
 from eventlens.functions.timecols import day_at_offset, instant, ts_literal
 from eventlens.operators.common import evaluate_once
+from eventlens.session import shared_root
 
 LINE_KEY = ["source_file", "line_no"]
 PARSED_COLUMNS = ["source_file", "line_no", "host", "time_text", "ts", "request", "response", "bytes"]
@@ -95,6 +96,17 @@ def host_counts(access_lines: DataFrame, start, end) -> DataFrame:
     return lines.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def host_totals(access_lines: DataFrame, start, end) -> DataFrame:
+    """``(host, all_requests, requests)``: per host, distinct parsed lines of the whole log and of ``start <= ts < end``.
+
+    The log is parsed once, here: the counts (a row per host) are checkpointed, so several results can be drawn from them.
+    """
+    shared_root(access_lines.sparkSession)
+    lines = parsed_requests(access_lines, ["host", "ts"])
+    counts = lines.groupBy("host").agg(F.count(F.lit(1)).alias("all_requests"), F.count_if(in_range(F.col("ts"), start, end)).alias("requests"))
+    return counts.checkpoint()
+
+
 def server_day(ts: Column) -> Column:
     """Calendar date of an instant on the server's clock (-04:00)."""
     return day_at_offset(ts, SERVER_OFFSET_MINUTES)

@@ -160,7 +160,7 @@ def with_new_ids(new_rows: DataFrame, above: int) -> DataFrame:
     return numbered.withColumn("vote_id", F.lit(above) + F.col("_offset") + F.col("_place")).drop("_bucket", "_offset", "_place")
 
 
-def clock_skew(decoded: DataFrame, messages: DataFrame, tolerance_seconds: int = 60, accuracy: int = 10_000) -> DataFrame:
+def clock_skew(decoded_messages: DataFrame, tolerance_seconds: int = 60, accuracy: int = 10_000) -> DataFrame:
     """Per kiosk: decoded messages, the approximate median, minimum and maximum of enqueue time minus
     vote time (seconds), and how many messages were enqueued more than ``tolerance_seconds`` before
     the time they carry -- only a kiosk clock running ahead produces those.
@@ -168,9 +168,9 @@ def clock_skew(decoded: DataFrame, messages: DataFrame, tolerance_seconds: int =
     The median is a bounded-memory percentile sketch, so a busy kiosk does not hold its messages in
     one task.
     """
-    joined = decoded.join(messages.select("seq", "enqueued_at"), "seq")
+    timed = decoded_messages.where(F.col("vote").isNotNull()).select("vote.vote_time", "vote.kiosk_id", "enqueued_at")
     lag = (F.unix_micros("enqueued_at") - F.unix_micros("vote_time")) / F.lit(1_000_000.0)
-    return joined.groupBy("kiosk_id").agg(
+    return timed.groupBy("kiosk_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.percentile_approx(lag, 0.5, accuracy).alias("median_lag_seconds"),
         F.min(lag).alias("min_lag_seconds"),

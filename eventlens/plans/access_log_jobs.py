@@ -237,11 +237,9 @@ def top_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_host_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all parsed requests made by the busiest 51 hosts of the range."""
-    lines = al.parsed_requests(_lines(spark, data_dir), ["host", "ts"])
-    total = lines.agg(F.count(F.lit(1)).alias("total"))
-    counts = lines.where(al.in_range(F.col("ts"), REPORT_START, REPORT_END)).groupBy("host").agg(
-        F.count(F.lit(1)).alias("requests")
-    )
+    hosts = al.host_totals(_lines(spark, data_dir), REPORT_START, REPORT_END)
+    total = hosts.agg(F.coalesce(F.sum("all_requests"), F.lit(0)).alias("total"))
+    counts = hosts.where("requests > 0").select("host", "requests")
     covered = budget_hosts(counts).agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint").alias("covered"))
     row = collapse_rows(covered, total)
     return row.select(
@@ -253,18 +251,16 @@ def top_host_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_report(
     access_lines: DataFrame, host_ip: DataFrame, ip_country: DataFrame, start, end,
-    budget: int = GEO_BUDGET, k: int = TOP_K,
+    budget: int | None = GEO_BUDGET, k: int = TOP_K,
 ) -> DataFrame:
     """One row: total parsed requests of the whole log, the ``k`` busiest hosts of ``[start, end)``,
     and the first-known and top countries over the busiest ``budget + 1`` hosts.
 
     With no request in range, ``top_hosts`` is empty and both countries are NULL.
     """
-    lines = al.parsed_requests(access_lines, ["host", "ts"])
-    total = lines.agg(F.count(F.lit(1)).alias("total_requests"))
-    counts = lines.where(al.in_range(F.col("ts"), start, end)).groupBy("host").agg(
-        F.count(F.lit(1)).alias("requests")
-    )
+    hosts = al.host_totals(access_lines, start, end)
+    total = hosts.agg(F.coalesce(F.sum("all_requests"), F.lit(0)).alias("total_requests"))
+    counts = hosts.where("requests > 0").select("host", "requests")
     kept = geo.geolocate(geo.resolve_hosts(budget_hosts(counts, budget), host_ip), ip_country)
     listed = F.when(F.col("rank") <= k, F.struct("rank", "host"))
     hosts_part = kept.agg(

@@ -217,7 +217,7 @@ UNION ALL SELECT 'unique_key', coalesce(sum(n), 0)::BIGINT
 def kiosk_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kiosk, how far vote times sit from enqueue times; flags kiosks whose clocks run ahead."""
     messages = _messages(spark, data_dir)
-    return v.clock_skew(v.decoded_votes(messages), messages).select(
+    return v.clock_skew(v.decode_messages(messages)).select(
         "kiosk_id", "messages", "median_lag_seconds", "min_lag_seconds", "max_lag_seconds", "ahead_messages",
         (F.col("ahead_messages") > 0).alias("clock_ahead"),
     )

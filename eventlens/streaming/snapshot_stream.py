@@ -21,7 +21,7 @@ from eventlens.operators import votes as v
 from eventlens.session import run_folder, use_utc
 from eventlens.sources.schemas import CANDIDATE_NAMES, VOTES
 from eventlens.sources.sinks import write_batch
-from eventlens.sources.tables import read_table, table_path
+from eventlens.sources.tables import table_path
 from eventlens.streaming.vote_stream import run_to_end
 
 TALLY = T.StructType([
@@ -98,7 +98,6 @@ REFRESH_START = dt.datetime(2020, 2, 1, 20, 0, 0, tzinfo=UTC)
 def vote_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh tick at 2020-02-01 20:00 UTC over the stored votes; returns the published snapshots."""
     use_utc(spark)
-    read_table(spark, data_dir, "votes")
     root = run_folder(spark, "vote_snapshot_refresh")
     out = os.path.join(root, "snapshots")
     query = start_snapshot_refresh(

@@ -36,3 +36,14 @@ def test_same_rows_without_broadcast_joins(spark, sf0001, job):
             else:
                 spark.conf.set(k, value)
     assert got == expected
+
+
+def test_report_and_coverage_parse_the_log_once(spark, sf0001):
+    for job in (access_log_jobs.access_log_report, access_log_jobs.top_host_coverage):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "regexp_replace" not in plan  # all branches read the checkpointed counts
+
+
+def test_clock_skew_reads_the_messages_once(spark, sf0001):
+    plan = vote_jobs.kiosk_clock_skew(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan") == 1
