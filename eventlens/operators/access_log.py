@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.logline import FIELDS, capture, line_captures, log_time
 from eventlens.functions.text import repair_utf8
-from eventlens.functions.timecols import day_at_offset, instant, ts_literal
+from eventlens.functions.timecols import bucket_start, day_at_offset, instant, ts_literal
 from eventlens.operators.common import evaluate_once
 from eventlens.session import shared_root
 
@@ -107,6 +107,26 @@ def host_totals(access_lines: DataFrame, start, end) -> DataFrame:
     return counts.checkpoint()
 
 
+def host_sessions(access_lines: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Visits per host: a line ``idle_minutes`` or more after the host's previous one starts a new visit.
+
+    Two lines of a host in the same ``idle_minutes`` of the clock belong to one visit, so lines are first
+    reduced to one row per host and such interval. A busy host then has a few thousand rows to put in order, not all its lines.
+    """
+    interval = bucket_start(F.col("ts"), idle_minutes).alias("_interval")
+    spans = parsed_requests(access_lines, ["host", "ts"]).groupBy("host", interval).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_lines")
+    )
+    in_order = Window.partitionBy("host").orderBy("_interval")
+    idle = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    starts = spans.withColumn("_starts", F.coalesce(idle >= idle_minutes * 60_000_000, F.lit(True)).cast("long"))
+    visits = starts.withColumn("_visit", F.sum("_starts").over(in_order)).groupBy("host", "_visit").agg(
+        F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_lines").alias("requests")
+    )
+    duration = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
+    return visits.select("host", "started_at", "ended_at", "requests", duration.alias("duration_seconds"))
+
+
 def server_day(ts: Column) -> Column:
     """Calendar date of an instant on the server's clock (-04:00)."""
     return day_at_offset(ts, SERVER_OFFSET_MINUTES)

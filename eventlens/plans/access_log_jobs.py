@@ -299,6 +299,11 @@ FROM h LEFT JOIN ip_country c ON h.num BETWEEN c.ip_lo AND c.ip_hi
 """
 
 
+def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host's visits, split at 30 minutes of inactivity, with requests and duration."""
+    return al.host_sessions(_lines(spark, data_dir))
+
+
 def status_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes served per server-clock day and status class (2xx..5xx, other)."""
     return al.daily_status_counts(_lines(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -350,3 +351,28 @@ def test_no_budget_keeps_all_hosts(spark):
     ranked = budget_hosts(_counts(spark, [(f"h{k}", k % 7) for k in range(80)]), None).orderBy("rank").collect()
     assert [row["rank"] for row in ranked] == list(range(1, 81))
     assert [row.requests for row in ranked] == sorted((k % 7 for k in range(80)), reverse=True)
+
+
+def test_visits_split_at_thirty_idle_minutes(spark):
+    """Made-up lines of two hosts at random times, some exactly 30 minutes apart, out of order and repeated."""
+    pick, start = random.Random(6), dt.datetime(1995, 8, 18, 3, 50, tzinfo=UTC)
+    times = {"a": [start], "A": [start]}
+    for own in times.values():
+        for _ in range(60):
+            own.append(own[-1] + dt.timedelta(seconds=pick.choice((0, 1, 700, 1799, 1800, 1801, 5000))))
+    stamp = lambda time: time.strftime("%d/Aug/%Y:%H:%M:%S +0000")
+    raws = [f'{host} - - [{stamp(time)}] "GET / HTTP/1.0" 200 1'.encode() for host, own in times.items() for time in own]
+    pick.shuffle(raws)
+    lines = lines_df(spark, raws)
+    expected = []
+    for host, own in times.items():
+        visit = [own[0]]
+        for time in own[1:]:
+            if (time - visit[-1]).total_seconds() >= 1800:
+                expected.append((host, visit))
+                visit = []
+            visit.append(time)
+        expected.append((host, visit))
+    expected = sorted((host, int(v[0].timestamp()), int(v[-1].timestamp()), len(v), int((v[-1] - v[0]).total_seconds())) for host, v in expected)
+    found = al.host_sessions(lines.union(lines)).withColumn("started_at", F.unix_seconds("started_at")).withColumn("ended_at", F.unix_seconds("ended_at"))
+    assert sorted(tuple(row) for row in found.collect()) == expected
