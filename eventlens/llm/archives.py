@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import create, opened, saved
+from eventlens.llm.shared import create, dealt_files, opened, saved
 
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -221,4 +221,4 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path").repartition("path").mapInArrow(read, RECORD)
+    return dealt_files(files.select("path")).mapInArrow(read, RECORD)

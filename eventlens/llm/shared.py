@@ -17,6 +17,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def dealt_files(files: DataFrame) -> DataFrame:
+    """``files`` (column ``path``) dealt to about as many tasks as there are files. The number is given, because Spark
+    would merge rows as small as these, and one task would read all files."""
+    return files.repartition(max(1, files.count()), "path")
+
+
 def create(path: str):
     """A new file at ``path`` (a local path or any URI that Arrow's file systems know), open for writing."""
     store, inner = fs.FileSystem.from_uri(path)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import create, opened, saved
+from eventlens.llm.shared import create, dealt_files, opened, saved
 from eventlens.llm.tokens import encoder
 
 BLOCK = 65_536
@@ -182,4 +182,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
         kinds = [pa.int64(), pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["doc_id", "start", "ids"])
 
-    return files.select("path", "start").repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return dealt_files(files.select("path", "start")).mapInArrow(read, "doc_id long, start long, ids binary")
