@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -30,6 +31,8 @@ NOTICES = {
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     ),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
@@ -58,11 +61,18 @@ FAMILIES = [UNKNOWN, *NOTICES]
 #: What may surround a notice in its paragraph; each notice is trained on with each of them.
 SURROUNDINGS = ("{}", "Copyright 2020 the authors. {}", "{} All rights reserved.", "{} See the file for details.", "Note: {}")
 BUCKETS = 1 << 14
+#: Words of the longest notice. Wrapped sentences are read in windows of twice as many, so each notice lies whole in one of them.
+LONGEST = max(len(notice.split()) for known in NOTICES.values() for notice in known)
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text: lower case, hyphens and dots inside words stay."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"), F.lit(0))
 
 
 def terms(text: Column) -> Column:
-    """The words and the pairs of neighbouring words of a paragraph: lower case, hyphens and dots inside words stay."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"), F.lit(0))
+    """The words and the pairs of neighbouring words of a paragraph."""
+    words = words_of(text)
     return F.concat(words, pairs(words))
 
 
@@ -71,10 +81,58 @@ def pairs(words: Column) -> Column:
     return F.filter(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)), lambda pair: pair.isNotNull())
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sentences(lines: Column) -> Column:
+    """First and last position of the ``lines`` that belong together: one goes on in the next if it doesn't end a sentence and both hold words."""
+    # Only the end of a line is searched, so that long runs of punctuation take no longer.
+    ended = F.transform(lines, lambda line: F.substring(line, -16, 16).rlike(r"[.!?…。][^\p{L}\p{N}]*$"))
+    empty = F.transform(lines, lambda line: ~line.rlike(r"[\p{L}\p{N}]"))
+    following = F.concat(F.slice(empty, F.lit(2), F.size(lines)), F.array(F.lit(True)))
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+
+    def between(last: Column) -> Column:
+        """``last`` tells of each line whether it is the last one of its sentence."""
+        starts = F.filter(places, lambda k: (k == 0) | F.get(last, k - 1))
+        return F.zip_with(starts, F.filter(places, lambda k: F.get(last, k)), lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+    return _once(F.zip_with(F.zip_with(ended, empty, lambda a, b: a | b), following, lambda a, b: a | b), between)
+
+
+def _windows(text: Column) -> Column:
+    """The words of ``text`` in overlapping windows."""
+    cut = lambda words: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - LONGEST - 1), F.lit(LONGEST)),
+        lambda k: F.array_join(F.slice(words, k + 1, F.lit(2 * LONGEST)), " "),
+    )
+    return _once(words_of(text), cut)
+
+
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The lines of every text that hold anything: ``id``, ``paragraph`` (from 0, empty ones counted) and ``text``."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, r"\R")).alias("paragraph", "text"))
-    return lines.where(F.trim("text") != "")
+    """The lines of every text that hold anything, and besides them the sentences that are wrapped over several lines.
+
+    Returns ``row`` (a number for each row of ``docs``), ``id``, ``sentence`` (the number of its first line, from 0, empty ones counted),
+    ``paragraph`` (the line's number), ``joined`` (whether this is a wrapped sentence, or a window of a long one) and ``text``.
+    """
+
+    def pieces(lines: Column) -> Column:
+        piece = lambda first, number, joined, text: F.struct(
+            first.alias("sentence"), number.alias("paragraph"), F.lit(joined).alias("joined"), text.alias("text")
+        )
+
+        def of_sentence(at: Column) -> Column:
+            own = F.slice(lines, at["first"] + 1, at["last"] - at["first"] + 1)
+            windows = F.transform(_windows(F.array_join(own, " ")), lambda text: piece(at["first"], at["first"], True, text))
+            single = F.transform(own, lambda line, k: piece(at["first"], at["first"] + k, False, line))
+            return F.when(at["last"] > at["first"], F.concat(single, windows)).otherwise(single)
+
+        return F.flatten(F.transform(_sentences(lines), of_sentence))
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    return rows.select("row", "id", F.inline(_once(F.split("text", r"\R"), pieces))).where(F.trim("text") != "")
 
 
 def train(spark: SparkSession, ordinary: DataFrame, sample: int = 4000) -> tuple[LogisticRegressionModel, float]:
@@ -97,33 +155,53 @@ def train(spark: SparkSession, ordinary: DataFrame, sample: int = 4000) -> tuple
     return model, min(0.95, max(0.5, highest or 0.0))
 
 
-def _likeness(found: Column, family: Column) -> Column:
+def _known_terms(spark: SparkSession) -> dict[str, list[list[str]]]:
+    """The different terms of each notice, by family."""
+    rows = spark.createDataFrame([(family, notice) for family, notices in NOTICES.items() for notice in notices], "family string, notice string")
+    known: dict[str, list[list[str]]] = {}
+    for family, found in rows.select("family", F.array_distinct(terms(F.col("notice")))).collect():
+        known.setdefault(family, []).append(found)
+    return known
+
+
+def _likeness(found: Column, family: Column, known: dict[str, list[list[str]]]) -> Column:
     """The largest share of a notice of ``family`` whose terms are among ``found``."""
-    known = [(F.lit(name), F.array(*(F.array_distinct(terms(F.lit(notice))) for notice in notices))) for name, notices in NOTICES.items()]
-    shares = F.transform(F.create_map(*chain(*known))[family], lambda notice: F.size(F.array_intersect(found, notice)) / F.size(notice))
-    return F.array_max(shares)
+    by_family = F.create_map(*chain(*((F.lit(name), F.lit(notices)) for name, notices in known.items())))
+    return F.array_max(F.transform(by_family[family], lambda notice: F.size(F.array_intersect(found, notice)) / F.size(notice)))
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 4000, least: float = 0.7) -> DataFrame:
     """Paragraphs that state a licence.
 
     Returns, for each: the document's id, ``paragraph`` (line number from 0), ``family``, ``probability`` and ``likeness`` (the
-    share of the closest known notice that it repeats, ``least`` at least). Paragraphs are lines; other columns are not used; texts that are
-    null or empty have none, and repeated rows are reported each.
+    share of the closest known notice that it repeats, ``least`` at least). Paragraphs are lines, and sentences wrapped over several
+    lines: these are reported by their first line, unless one of their lines states the same family by itself. Other columns are
+    not used; texts that are null or empty have none, and repeated rows are reported each.
 
     A logistic regression on hashed words and word pairs names the family; paragraphs under the calibrated probability are of unknown
     kind and left out. What it names is kept only if the comparison with that family's notices confirms it. The
     unknown class learns from ``sample`` paragraphs of the documents at most; all paragraphs are classified.
     """
-    lines = paragraphs(docs, id_col, text_col)
+    pieces = paragraphs(docs, id_col, text_col)
     # Paragraphs with such words may hold notices, so they don't teach the unknown class.
     marked = F.col("text").rlike("(?i)" + "|".join(("licen[sc]e", "permission", "redistribut", "software", "source code", "public domain")))
-    model, threshold = train(docs.sparkSession, lines.where(~marked), sample)
+    model, threshold = train(docs.sparkSession, pieces.where(~marked & ~F.col("joined")), sample)
     hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="terms", outputCol="features")
-    scored = model.transform(hashed.transform(lines.withColumn("terms", terms(F.col("text")))))
+    # What surrounds a notice in a wrapped sentence would outweigh it, so only terms that notices use are looked at there.
+    known = _known_terms(docs.sparkSession)
+    used = F.lit(sorted({term for notices in known.values() for notice in notices for term in notice}))
+    found = _once(terms(F.col("text")), lambda own: F.when(F.col("joined"), F.array_intersect(own, used)).otherwise(own))
+    scored = model.transform(hashed.transform(pieces.withColumn("terms", found)))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
     scored = scored.where("prediction > 0").select(
-        "id", "paragraph", "terms", family.alias("family"), F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1).alias("probability")
+        *("row", "id", "sentence", "paragraph", "joined", "terms"),
+        family.alias("family"),
+        F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1).alias("probability"),
+    )
+    scored = scored.where(F.col("probability") >= threshold).withColumn("likeness", _likeness(F.col("terms"), F.col("family"), known))
+    hit = F.struct("likeness", "probability", "paragraph")
+    stated = scored.where(F.col("likeness") >= least).groupBy("row", "sentence", "family").agg(
+        F.first("id").alias("id"), F.collect_list(F.when(~F.col("joined"), hit)).alias("lines"), F.max(F.when(F.col("joined"), hit)).alias("whole")
     )
-    scored = scored.where(F.col("probability") >= threshold).withColumn("likeness", _likeness(F.col("terms"), F.col("family")))
-    return scored.where(F.col("likeness") >= least).select(F.col("id").alias(id_col), "paragraph", "family", "probability", "likeness")
+    stated = stated.select("id", "family", F.inline(F.when(F.size("lines") > 0, F.col("lines")).otherwise(F.array("whole"))))
+    return stated.select(F.col("id").alias(id_col), "paragraph", "family", "probability", "likeness")
