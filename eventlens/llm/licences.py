@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Usual notices by licence family.
-NOTICES = {
+#: Usual notices by licence family, without those in ``TAGS``.
+SENTENCES = {
     "MIT": (
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
@@ -21,41 +21,61 @@ NOTICES = {
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0",
     ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Licensed under the GNU General Public License, version 2.",
+        "Licensed under the GNU General Public License, version 3.",
     ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "Licensed under the GNU Lesser General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     ),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ),
     "MPL": (
         "Licensed under the Mozilla Public License, version 2.0.",
+        "Licensed under the Mozilla Public License, version 1.1.",
         "This Source Code Form is subject to the terms of the Mozilla Public License",
     ),
     "CC BY": (
         "Licensed under CC BY 4.0.",
+        "Licensed under CC BY 3.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
     "CC BY-SA": (
         "Licensed under CC BY-SA 4.0.",
+        "Licensed under CC BY-SA 3.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
     "CC BY-NC": (
         "Licensed under CC BY-NC 4.0.",
+        "Licensed under CC BY-NC 3.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     "CC0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
 }
+#: Usual SPDX identifiers by licence family.
+TAGS = {
+    "MIT": ("MIT", "MIT-0"),
+    "Apache": ("Apache-2.0", "Apache-1.1"),
+    "GPL": tuple(f"GPL-{version}{end}" for version in ("1.0", "2.0", "3.0") for end in ("", "-only", "-or-later")),
+    "LGPL": tuple(f"LGPL-{version}{end}" for version in ("2.0", "2.1", "3.0") for end in ("", "-only", "-or-later")),
+    "BSD": ("BSD-3-Clause", "BSD-2-Clause", "BSD-4-Clause", "0BSD"),
+    "MPL": ("MPL-2.0", "MPL-1.1", "MPL-1.0", "MPL-2.0-no-copyleft-exception"),
+    "CC BY": tuple(f"CC-BY-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    "CC BY-SA": tuple(f"CC-BY-SA-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    "CC BY-NC": tuple(f"CC-BY-NC-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    "CC0": ("CC0-1.0",),
+}
+NOTICES = {family: (*known, *(f"SPDX-License-Identifier: {tag}" for tag in TAGS[family])) for family, known in SENTENCES.items()}
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
 #: What may surround a notice in its paragraph; each notice is trained on with each of them.
