@@ -54,6 +54,11 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
+def _sha1(digest: str) -> str:
+    """A SHA-1 digest in hexadecimal, from 40 hexadecimal digits or from base32; ValueError if it is neither."""
+    return digest.lower() if re.fullmatch("[0-9A-Fa-f]{40}", digest) else base64.b32decode(digest).hex()
+
+
 def read_record(data: bytes, at: int) -> tuple[int, dict | str]:
     """The record at ``at``: its end and content, or ``at`` and what is wrong with it."""
     if not data.startswith(VERSION, at):
@@ -74,7 +79,7 @@ def read_record(data: bytes, at: int) -> tuple[int, dict | str]:
         found["payload_bytes"] = len(block)
     kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
     try:
-        digest = base64.b32decode(digest).hex() if kind == "sha1" else None
+        digest = _sha1(digest) if kind == "sha1" else None
     except ValueError:
         return at, "unreadable digest"
     if found["record_type"] != "revisit":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import random
@@ -67,6 +68,18 @@ def record(number: int, size: int = 300) -> bytes:
     return archives.make_record(number, None, payload, hashlib.sha1(payload).hexdigest(), None, "1970-01-01T00:00:00Z")
 
 
+@pytest.mark.parametrize("change", [str.lower, str.upper])
+def test_hexadecimal_digests_are_read(change):
+    payload = b"made-up page"
+    digest = hashlib.sha1(payload).hexdigest()
+    data = archives.make_record(1, "http://a.example/", payload, digest, None, "1970-01-01T00:00:00Z")
+    stated = data.replace(base64.b32encode(bytes.fromhex(digest)), change(digest).encode())
+    assert stated != data
+    assert [found["payload_digest"] for _, _, found in archives.salvage(stated)] == [digest]
+    wrong = data.replace(base64.b32encode(bytes.fromhex(digest)), b"0" * 40)
+    assert [found for _, _, found in archives.salvage(wrong)] == ["wrong digest"]
+
+
 @pytest.mark.parametrize("packed", [False, True])
 @pytest.mark.parametrize("damage", ["flip", "cut", "noise"])
 def test_salvage_of_damaged_archives(packed, damage):
