@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from dataclasses import dataclass
@@ -28,8 +29,6 @@ RULES = (
     Rule("access", r"()(AKIA[A-Z0-9]+)", 2, 16),
     Rule("hex", r"()([0-9a-f]{32,})", 2, 32),
 )
-#: Changes whenever a rule does; blobs scanned under other versions are scanned again.
-VERSION = "1"
 MARK = "[SECRET]"
 
 LEDGER = T.StructType(
@@ -41,6 +40,11 @@ LEDGER = T.StructType(
 )
 
 
+def version_of(rules: tuple[Rule, ...]) -> str:
+    """A name that changes whenever a rule does; blobs scanned under other versions are scanned again."""
+    return "rules-" + hashlib.sha256(repr([(rule.kind, rule.pattern, rule.group, rule.least) for rule in rules]).encode()).hexdigest()[:32]
+
+
 def _content(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -80,13 +84,15 @@ def read_ledger(spark, folder: str) -> DataFrame:
         return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in LEDGER))
 
 
-def scan_new(docs: DataFrame, folder: str, text_col: str = "text", rules: tuple[Rule, ...] = RULES, version: str = VERSION) -> DataFrame:
+def scan_new(docs: DataFrame, folder: str, text_col: str = "text", rules: tuple[Rule, ...] = RULES, version: str | None = None) -> DataFrame:
     """Scan the texts that the ledger at ``folder`` hasn't seen under these rules, add them, and return the ledger.
 
     Texts are addressed by content, so copies and earlier versions of a document are scanned once, whatever their
     paths. Texts without findings are entered too. A run that fails adds nothing; two runs at a time may add the same
-    blobs twice, which changes no finding. The result holds this version's entries, each blob once.
+    blobs twice, which changes no finding. The result holds this version's entries, each blob once. Without ``version``,
+    it follows from the rules.
     """
+    version = version or version_of(rules)
     spark = docs.sparkSession
     seen = read_ledger(spark, folder).where(F.col("version") == version)
     text = F.coalesce(F.col(text_col), F.lit(""))
