@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import archives, chat, contamination, fingerprints, licences, packing, quality, secrets, tokenfiles, vectors
+from eventlens.llm import archives, chat, contamination, copies, fingerprints, licences, packing, prefixes, quality, runs, secrets, tokenfiles, vectors
+from eventlens.llm.shared import listed_digests
 from eventlens.session import run_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -128,6 +129,39 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.vector_groups(_table(spark, data_dir, "embeddings"))
 
 
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the longest one, and digests of all runs and of the text without repeats."""
+    run = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = runs.repeated_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(F.col("longest.length") * 1000 / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(run(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_tree(conversations: DataFrame, branches: DataFrame) -> DataFrame:
+    """Every different beginning of the conversations, with what it shares and a digest of the conversations that end there."""
+    tree, ends = prefixes.prefix_tree(conversations, branches)
+    tree = tree.join(listed_digests(ends, ["depth", "node"], "conv_id"), ["depth", "node"], "left")
+    return tree.select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens")),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact copies: the one that stays, the group's size, and a digest of the text."""
+    found = copies.exact_groups(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stage: the documents that the quality classifier accepts."""
     return quality.keep_good(docs)

@@ -84,3 +84,39 @@ def cosine(a: list[float] | None, b: list[float] | None) -> float:
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def runs(words: list[str], shortest: int = 12) -> list[tuple[int, int, int]]:
+    """(start, length, smallest period) of every run, by start and period."""
+    found: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            if end > start and end - start + period >= max(shortest, 2 * period):
+                found.setdefault((start, end - start + period), period)
+            start = end + 1
+    return sorted(((start, length, period) for (start, length), period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def prefix_tree(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """(smallest conversation, depth, its parent's, conversations, children, leaves, characters saved, conversations that end here) of every beginning."""
+    members: dict[tuple, list[int]] = {}
+    for conv, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv)
+    found = []
+    for begin, convs in members.items():
+        under = [other for other in members if other[: len(begin)] == begin]
+        found.append(
+            (
+                *(min(convs), len(begin), min(members[begin[:-1]]) if begin else None, len(convs)),
+                sum(len(other) == len(begin) + 1 for other in under),
+                sum(not any(longer[:-1] == other for longer in members if longer) for other in under),
+                sum((len(members[other]) - 1) * len(other[-1][1]) for other in under if other),
+                sorted(conv for conv in convs if len(conversations[conv]) == len(begin)),
+            )
+        )
+    return sorted(found, key=repr)
