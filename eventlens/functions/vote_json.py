@@ -22,7 +22,6 @@ from eventlens.functions.timecols import utc_text
 VOTE_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # The parser reads -0 as 0, but the text as written has two characters.
 NEGATIVE_ZERO = r'"candidate"\s*:\s*-0\s*[,}]'
-END = "end of body"
 
 
 def _field_type(doc: Column, key: str) -> Column:
@@ -36,11 +35,14 @@ def _as_text(doc: Column, key: str) -> Column:
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT, NULL when it is not valid JSON or its candidate is -0.
 
-    The parser ignores text behind the first value, so the body is parsed as the first of exactly two elements.
+    The parser ignores text behind the first value, so the body is parsed as the first of exactly two elements. The second is the
+    body's own hash, which no body can hold.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole & ~body.rlike(NEGATIVE_ZERO), F.try_variant_get(pair, "$[0]", "variant"))
+    end = F.sha2(body, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == end) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    zero = F.coalesce(F.try_variant_get(pair, "$[0].candidate", "string") == "0", F.lit(False))
+    return F.when(whole & ~(zero & body.rlike(NEGATIVE_ZERO)), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def decode_vote(body: Column) -> Column:

@@ -107,6 +107,20 @@ def host_totals(access_lines: DataFrame, start, end) -> DataFrame:
     return counts.checkpoint()
 
 
+def host_totals_of_files(lines: DataFrame, start, end, strict: bool = False) -> DataFrame:
+    """:func:`host_totals` over raw log files (``source_file``, ``raw``), where equal lines are separate requests.
+
+    The row with a null host counts the lines that do not parse. With ``strict`` the first such line that a task meets fails the job.
+    """
+    shared_root(lines.sparkSession)
+    parsed = parse_lines(lines.select("source_file", repair_utf8(F.col("raw")).alias("line")))
+    host = F.when(F.col("reason").isNull(), F.col("host"))
+    if strict:
+        host = host.otherwise(F.raise_error(F.concat(F.lit("line does not parse in "), F.col("source_file"), F.lit(": "), F.col("line"))))
+    counts = parsed.select(host.alias("host"), "ts").groupBy("host")
+    return counts.agg(F.count(F.lit(1)).alias("all_requests"), F.count_if(in_range(F.col("ts"), start, end)).alias("requests")).checkpoint()
+
+
 def host_sessions(access_lines: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Visits per host: a line ``idle_minutes`` or more after the host's previous one starts a new visit.
 

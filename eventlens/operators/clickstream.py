@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import bucket_start, day_at_offset, day_start, ts_literal
-from eventlens.operators.ranking import top_k, top_k_per_group
+from eventlens.operators.ranking import cumulative_rank, top_k, top_k_per_group
 
 FIRST_INSTALL = "FIRST_INSTALL"
 LIKE_ARTICLE = "LIKE_ARTICLE"
@@ -243,3 +243,50 @@ def hourly_active_users(clicks: DataFrame) -> DataFrame:
     events = distinct_events(clicks).withColumn("hour", bucket_start(F.col("ts"), 60))
     per_user = events.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("hour").agg(F.count("user_id").alias("users"), F.sum("n").cast("bigint").alias("events"))
+
+
+def install_to_like(clicks: DataFrame, days: int = 7) -> DataFrame:
+    """``(install_day, installers, liked, median_seconds)``: each day's new users, those who like an article by the end of the
+    ``days``-th day after, and the median time to the first like.
+
+    A user's first install counts. The exact median comes from the users' places in one order over all days, so a day with very many
+    installs is sorted by many tasks.
+    """
+    known = clicks.where(F.col("user_id").isNotNull())
+    installs = known.where(F.col("action") == FIRST_INSTALL).groupBy("user_id").agg(F.min("ts").alias("installed"))
+    likes = known.where(F.col("action") == LIKE_ARTICLE).select("user_id", "ts")
+    in_time = (F.col("ts") >= F.col("installed")) & (utc_day(F.col("ts")) <= F.date_add(utc_day(F.col("installed")), days))
+    first = likes.join(installs, "user_id").where(in_time).groupBy("user_id").agg((F.unix_micros(F.min("ts")) - F.unix_micros(F.min("installed"))).alias("micros"))
+    users = installs.join(first, "user_id", "left").select("user_id", utc_day(F.col("installed")).alias("install_day"), "micros")
+    per_day = users.groupBy("install_day").agg(F.count(F.lit(1)).alias("installers"), F.count("micros").alias("liked"))
+
+    order = [F.col(name).asc() for name in ("install_day", "micros", "user_id")]
+    placed = cumulative_rank(users.where("micros is not null"), order, "micros").select("install_day", "micros", "rank")
+    starts = placed.groupBy("install_day").agg(F.min("rank").alias("start"), F.count(F.lit(1)).alias("many"))
+    twice = 2 * (F.col("rank") - F.col("start")) - F.col("many") + 1  # -1 and 1 for the two middle ones, 0 for a single one
+    middle = placed.join(starts, "install_day").where(F.abs(twice) <= 1).groupBy("install_day").agg((F.avg("micros") / 1_000_000).alias("median_seconds"))
+    return per_day.join(middle, "install_day", "left").select("install_day", "installers", "liked", "median_seconds")
+
+
+def user_growth(clicks: DataFrame) -> DataFrame:
+    """``(week_start, active_users, new_users, kept_users, regained_users, lost_users)`` for every week from the first to the last with users.
+
+    Users are reduced to one row per week first; a user active last in some week is lost in the next one, if that week is listed.
+    """
+    week = F.date_sub(utc_day(F.col("ts")), F.weekday(utc_day(F.col("ts")))).alias("week_start")
+    weeks = clicks.where(F.col("user_id").isNotNull()).select("user_id", week).distinct()
+    own = Window.partitionBy("user_id").orderBy("week_start")
+    gap = F.datediff("week_start", F.lag("week_start").over(own))
+    stays = F.datediff(F.lead("week_start").over(own), "week_start") == 7
+    seen = weeks.select("week_start", gap.alias("gap"), F.coalesce(stays, F.lit(False)).alias("stays"))
+    counts = seen.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("gap").isNull()).alias("new_users"),
+        F.count_if(F.col("gap") == 7).alias("kept_users"),
+        F.count_if(F.col("gap") > 7).alias("regained_users"),
+        F.count_if(~F.col("stays")).alias("left"),
+    )
+    last = counts.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).where("a is not null")
+    calendar = last.select(F.explode(F.sequence("a", "b", F.expr("interval 7 days"))).alias("week_start"))
+    lost = counts.select(F.date_add("week_start", 7).alias("week_start"), F.col("left").alias("lost_users"))
+    return calendar.join(counts.drop("left"), "week_start", "left").join(lost, "week_start", "left").na.fill(0)

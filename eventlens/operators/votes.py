@@ -206,3 +206,45 @@ def peak_rates(votes: DataFrame, k: int = 10) -> DataFrame:
     counts = per_unit.groupBy("granularity", "bucket_start").agg(F.count(F.lit(1)).alias("votes"))
     order = [F.col("votes").desc(), F.col("bucket_start").asc()]
     return top_k_per_group(counts, ["granularity"], order, k).select("granularity", "rank", "bucket_start", "votes")
+
+
+def kiosk_bias(votes: DataFrame, names: DataFrame) -> DataFrame:
+    """``(kiosk_id, votes, deviation)``: the chi-square statistic of each kiosk's split against the split of all votes.
+
+    Only votes for candidates in ``names`` count. Candidates that a kiosk never got are expected votes it lacks. Their sum is what its
+    other candidates leave of the whole, so no row is made for them, and a split like the whole's gives exactly 0.
+    """
+    counts = votes.join(names.select("candidate"), "candidate", "left_semi").groupBy("kiosk_id", "candidate").agg(F.count(F.lit(1)).alias("own"))
+    totals = counts.groupBy("candidate").agg(F.sum("own").alias("all"))
+    totals = totals.withColumn("whole", F.sum("all").over(Window.partitionBy(F.lit(0))))
+    # Codes are single characters, so there are few totals, whatever the number of votes.
+    shares = counts.join(F.broadcast(totals), "candidate")
+    votes_of = F.sum("own").over(Window.partitionBy("kiosk_id"))
+    expected = F.col("votes") * F.col("all") / F.col("whole")
+    parts = shares.withColumn("votes", votes_of).groupBy("kiosk_id", "votes", "whole").agg(
+        F.sum(F.pow(F.col("own") - expected, 2) / expected).alias("off"), F.sum("all").alias("covered")
+    )
+    lacking = F.col("votes") * (F.col("whole") - F.col("covered")) / F.col("whole")
+    return parts.select("kiosk_id", "votes", (F.col("off") + lacking).alias("deviation"))
+
+
+def reconcile(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per kiosk, how the keys of stored votes and of decoded messages compare.
+
+    ``stored`` and ``delivered`` count each side's keys; ``matching`` and ``differing`` those on both sides, by whether every message names
+    the stored candidate; ``missing`` those only delivered, ``unseen`` those only stored. A key stored more than once has the candidate of
+    its lowest id. Each side is first reduced to one row per key.
+    """
+    sent = decoded.groupBy(*VOTE_KEY).agg(F.min("candidate").alias("_least"), F.max("candidate").alias("_most"))
+    kept = stored.groupBy(*VOTE_KEY).agg(F.min(F.struct("vote_id", "candidate")).alias("_kept"))
+    both = kept.join(sent, VOTE_KEY, "full")
+    is_kept, is_sent = F.col("_kept").isNotNull(), F.col("_least").isNotNull()
+    same = (F.col("_kept.candidate") == F.col("_least")) & (F.col("_least") == F.col("_most"))
+    return both.groupBy("kiosk_id").agg(
+        F.count_if(is_kept).alias("stored"),
+        F.count_if(is_sent).alias("delivered"),
+        F.count_if(is_kept & is_sent & same).alias("matching"),
+        F.count_if(is_kept & is_sent & ~same).alias("differing"),
+        F.count_if(~is_kept).alias("missing"),
+        F.count_if(~is_sent).alias("unseen"),
+    )

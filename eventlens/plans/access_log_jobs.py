@@ -20,7 +20,7 @@ from eventlens.operators.sketches import approx_distinct, heavy_hitters
 from eventlens.session import run_folder, use_utc
 from eventlens.sources.schemas import ACCESS_LOG, LOG_REJECTS
 from eventlens.sources.sinks import write_partitioned
-from eventlens.sources.tables import read_table, spread
+from eventlens.sources.tables import read_log_lines, read_table, spread
 
 REPORT_START = "1995-08-18T00:00:01-04:00"
 REPORT_END = "1995-08-21T00:00:01-04:00"
@@ -258,7 +258,11 @@ def log_report(
 
     With no request in range, ``top_hosts`` is empty and both countries are NULL.
     """
-    hosts = al.host_totals(access_lines, start, end)
+    return report_of_hosts(al.host_totals(access_lines, start, end), host_ip, ip_country, budget, k)
+
+
+def report_of_hosts(hosts: DataFrame, host_ip: DataFrame, ip_country: DataFrame, budget: int | None, k: int) -> DataFrame:
+    """:func:`log_report` from the requests per host."""
     total = hosts.agg(F.coalesce(F.sum("all_requests"), F.lit(0)).alias("total_requests"))
     counts = hosts.where("requests > 0").select("host", "requests")
     kept = geo.geolocate(geo.resolve_hosts(budget_hosts(counts, budget), host_ip), ip_country)
@@ -283,6 +287,18 @@ def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_report(_lines(spark, data_dir), host_ip, ip_country, REPORT_START, REPORT_END)
 
 
+def log_file_report(log_files: str, host_ip: DataFrame, ip_country: DataFrame, strict: bool = False) -> DataFrame:
+    """The log report straight from raw log files, with the lines that do not parse counted, and countries over every host of the range.
+
+    ``strict`` fails at a line that does not parse instead.
+    """
+    use_utc(host_ip.sparkSession)
+    hosts = al.host_totals_of_files(read_log_lines(host_ip.sparkSession, log_files), REPORT_START, REPORT_END, strict)
+    report = report_of_hosts(hosts.where("host is not null"), host_ip, ip_country, None, TOP_K)
+    rejected = hosts.where("host is null").agg(F.coalesce(F.sum("all_requests"), F.lit(0)).alias("rejected_lines"))
+    return collapse_rows(report, rejected).select("total_requests", "rejected_lines", "top_hosts", "first_known_country", "top_country")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Geolocation of the name table, computed with a plain range condition; tests compare it with the
 # bucketed range join above.

@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import clickstream as cs
+from eventlens.operators import loads
 from eventlens.operators import quality as q
+from eventlens.operators.loads import ARTICLE_LIMITS, ARTICLE_REQUIRED, CLICK_LIMITS, CLICK_REQUIRED, ID_LIMIT
+from eventlens.operators.suggestions import article_likes
+from eventlens.operators.suggestions import related_articles as related
+from eventlens.operators.suggestions import user_suggestions as suggestions
 from eventlens.session import run_folder, use_utc
+from eventlens.sources.lasting import LastingTables
+from eventlens.sources.schemas import ARTICLES, CLICKSTREAM
 from eventlens.sources.tables import read_table
 
 REPORT_DAY = dt.date(2017, 4, 1)
 RETENTION_DAYS = 7
 CURVE_DAYS = 28
 TOP_K = 10
-ID_LIMIT = 32
-CLICK_REQUIRED = ["user_id", "ts", "action"]
-CLICK_LIMITS = {"user_id": ID_LIMIT, "object_id": ID_LIMIT}
-ARTICLE_REQUIRED = ["id", "title", "created_at"]
-ARTICLE_LIMITS = {"id": ID_LIMIT, "title": ID_LIMIT}
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +99,27 @@ def approx_retained_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.approx_retained_users(_clicks(spark, data_dir), REPORT_DAY, RETENTION_DAYS)
 
 
+def install_to_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's new users, how many like an article within seven days, and the median time until they do."""
+    return cs.install_to_like(_clicks(spark, data_dir), RETENTION_DAYS)
+
+
+def user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, kept, regained and lost users of every week."""
+    return cs.user_growth(_clicks(spark, data_dir))
+
+
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every article, the ten others that share most of its readers."""
+    return related(article_likes(_clicks(spark, data_dir), _articles(spark, data_dir)), TOP_K)
+
+
+def user_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten articles for every user, from what readers of their liked articles also liked."""
+    likes = article_likes(_clicks(spark, data_dir), _articles(spark, data_dir))
+    return suggestions(likes, related(likes, TOP_K), TOP_K)
+
+
 # ---------------------------------------------------------------- constraint checks
 
 def clickstream_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +196,20 @@ def articles_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules
 
 
+def clickstream_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the valid events to the lasting table in ``target`` (a fresh folder without it); return the table."""
+    tables = LastingTables(spark, target or run_folder(spark, "clickstream"))
+    loads.append_events(_clicks(spark, data_dir), _articles(spark, data_dir), tables)
+    return tables.read("events", CLICKSTREAM)
+
+
+def articles_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the export into the lasting catalogue in ``target`` (a fresh folder without it); return the catalogue."""
+    tables = LastingTables(spark, target or run_folder(spark, "articles"))
+    loads.merge_articles(_articles(spark, data_dir), tables)
+    return tables.read("articles", ARTICLES)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Each statement computes the same result as the job of the same name, over views named after the
 # tables. Tests run them with DuckDB and compare.
@@ -314,3 +351,66 @@ SELECT to_timestamp(CAST((epoch_us(ts) // 3600000000) * 3600 AS DOUBLE)) AS hour
        count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS events
 FROM ({_DISTINCT_EVENTS}) GROUP BY 1
 """
+
+INSTALL_TO_LIKE_SQL = f"""
+WITH e AS (SELECT * FROM clickstream WHERE user_id IS NOT NULL),
+i AS (SELECT user_id, min(ts) AS installed FROM e WHERE action = 'FIRST_INSTALL' GROUP BY user_id),
+f AS (SELECT i.user_id, i.installed, min(ts) AS liked
+      FROM i LEFT JOIN e ON e.user_id = i.user_id AND action = 'LIKE_ARTICLE' AND ts >= installed
+        AND {_UTC_DAY} <= CAST(timezone('UTC', installed) AS DATE) + 7
+      GROUP BY i.user_id, i.installed)
+SELECT CAST(timezone('UTC', installed) AS DATE) AS install_day, count(*)::BIGINT AS installers, count(liked)::BIGINT AS liked,
+       median(epoch_us(liked) - epoch_us(installed)) / 1000000 AS median_seconds
+FROM f GROUP BY 1
+"""
+
+USER_GROWTH_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', ts)) AS DATE) AS week FROM clickstream WHERE user_id IS NOT NULL),
+k AS (SELECT CAST(unnest(generate_series((SELECT min(week) FROM w), (SELECT max(week) FROM w), INTERVAL 7 DAY)) AS DATE) AS week),
+s AS (SELECT user_id, week, week - lag(week) OVER u AS gap, lead(week) OVER u - week AS next FROM w WINDOW u AS (PARTITION BY user_id ORDER BY week))
+SELECT k.week AS week_start, count(user_id)::BIGINT AS active_users, count(user_id) FILTER (gap IS NULL)::BIGINT AS new_users,
+       count(*) FILTER (gap = 7)::BIGINT AS kept_users, count(*) FILTER (gap > 7)::BIGINT AS regained_users,
+       (SELECT count(*) FROM s l WHERE l.week = k.week - 7 AND coalesce(l.next, 0) <> 7)::BIGINT AS lost_users
+FROM k LEFT JOIN s ON s.week = k.week GROUP BY k.week
+"""
+
+_LIKES = """SELECT DISTINCT user_id, object_id AS id FROM clickstream
+WHERE action = 'LIKE_ARTICLE' AND user_id IS NOT NULL AND object_id IN (SELECT id FROM articles)"""
+
+RELATED_ARTICLES_SQL = f"""
+WITH l AS ({_LIKES}), n AS (SELECT id, count(*) AS readers FROM l GROUP BY id),
+p AS (SELECT a.id, b.id AS related_id, count(*)::BIGINT AS common_users FROM l a JOIN l b ON a.user_id = b.user_id AND a.id <> b.id GROUP BY 1, 2),
+s AS (SELECT p.*, common_users / (x.readers + y.readers - common_users) AS similarity
+      FROM p JOIN n x ON x.id = p.id JOIN n y ON y.id = p.related_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, common_users DESC, related_id) AS rank FROM s)
+SELECT id, CAST(rank AS INTEGER) AS rank, related_id, common_users, similarity FROM r WHERE rank <= 10
+"""
+
+USER_SUGGESTIONS_SQL = f"""
+WITH l AS ({_LIKES}), related AS ({RELATED_ARTICLES_SQL}),
+c AS (SELECT user_id, related_id AS id, count(*)::BIGINT AS support, max(similarity) AS similarity FROM l JOIN related USING (id) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY support DESC, similarity DESC, id) AS rank
+      FROM c WHERE (user_id, id) NOT IN (SELECT (user_id, id) FROM l))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id, support, similarity FROM r WHERE rank <= 10
+"""
+
+
+def _cut_sql(name: str) -> str:
+    return f"CASE WHEN length({name}) > 32 THEN substring({name}, 1, 32) || rtrim(substring({name}, 33), ' ') ELSE {name} END AS {name}"
+
+
+CLICKSTREAM_APPEND_SQL = f"""
+WITH r AS (SELECT DISTINCT {_cut_sql("user_id")}, ts, action, {_cut_sql("object_id")} FROM clickstream)
+SELECT user_id, ts, action, object_id FROM r
+WHERE user_id IS NOT NULL AND ts IS NOT NULL AND action IN ('FIRST_INSTALL', 'LIKE_ARTICLE', 'LOG_IN')
+  AND length(user_id) <= 32 AND coalesce(length(object_id), 0) <= 32
+  AND (object_id IS NULL OR object_id IN (SELECT id FROM articles WHERE id IS NOT NULL))
+QUALIFY count(*) OVER (PARTITION BY user_id, ts) = 1
+"""
+
+ARTICLES_MERGE_SQL = f"""
+WITH r AS (SELECT DISTINCT {_cut_sql("id")}, {_cut_sql("title")}, created_at, updated_at FROM articles)
+SELECT id, title, created_at, updated_at FROM r
+WHERE created_at IS NOT NULL AND length(id) <= 32 AND length(title) <= 32
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, created_at DESC, title) = 1
+"""

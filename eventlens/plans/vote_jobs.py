@@ -116,6 +116,16 @@ def votes_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes_rules(_votes(spark, data_dir))
 
 
+def kiosk_vote_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each kiosk's split of votes departs from that of all votes."""
+    return v.kiosk_bias(_votes(spark, data_dir), _names(spark, data_dir))
+
+
+def vote_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored votes against delivered messages, kiosk by kiosk."""
+    return v.reconcile(v.decoded_votes(_messages(spark, data_dir)), _votes(spark, data_dir))
+
+
 def vote_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored votes as queue messages, also written to a landing folder the ingest can read."""
     encoded = v.encode_messages(_votes(spark, data_dir))
@@ -251,3 +261,22 @@ c AS (SELECT granularity, bucket_start, count(*) AS votes FROM u GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY granularity ORDER BY votes DESC, bucket_start ASC) AS rank FROM c)
 SELECT granularity, CAST(rank AS INTEGER) AS rank, bucket_start, votes::BIGINT AS votes FROM r WHERE rank <= 10
 """
+
+KIOSK_VOTE_BIAS_SQL = """
+WITH v AS (SELECT * FROM votes WHERE candidate IN (SELECT candidate FROM candidate_names)),
+c AS (SELECT candidate, count(*) AS whole FROM v GROUP BY candidate), k AS (SELECT kiosk_id, count(*) AS votes FROM v GROUP BY kiosk_id),
+o AS (SELECT kiosk_id, candidate, count(*) AS own FROM v GROUP BY kiosk_id, candidate),
+e AS (SELECT kiosk_id, candidate, votes, votes * whole / (SELECT count(*) FROM v) AS expected FROM k CROSS JOIN c)
+SELECT kiosk_id, votes::BIGINT AS votes, sum(pow(coalesce(own, 0) - expected, 2) / expected) AS deviation
+FROM e LEFT JOIN o USING (kiosk_id, candidate) GROUP BY kiosk_id, votes
+"""
+
+VOTE_RECONCILIATION_SQL = f"""
+WITH d AS (SELECT vote_time, kiosk_id, min(candidate) AS least, max(candidate) AS most FROM ({VOTE_DECODE_SQL}) GROUP BY 1, 2),
+s AS (SELECT vote_time, kiosk_id, arg_min(candidate, vote_id) AS candidate FROM votes GROUP BY 1, 2)
+SELECT kiosk_id, count(s.candidate)::BIGINT AS stored, count(least)::BIGINT AS delivered,
+       count(*) FILTER (least = s.candidate AND most = s.candidate)::BIGINT AS matching,
+       count(*) FILTER (least <> s.candidate OR most <> s.candidate)::BIGINT AS differing,
+       count(*) FILTER (s.candidate IS NULL)::BIGINT AS missing, count(*) FILTER (least IS NULL)::BIGINT AS unseen
+FROM d FULL JOIN s USING (vote_time, kiosk_id) GROUP BY kiosk_id
+"""

@@ -56,35 +56,37 @@ def stream_folder(
     return reader.parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Streaming read of the table ``<data_dir>/<name>.parquet``.
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming read of the table ``<data_dir>/<name>.parquet``, at most ``files_per_batch`` files at a time.
 
     A table written by Spark is a folder, which the file source watches directly; a table stored as a
     single local file is watched through its parent folder with a file-name filter.
     """
     path = table_path(data_dir, name)
     if "://" not in path and os.path.isfile(path):
-        return stream_folder(spark, data_dir, TABLES[name], file_glob=f"{name}.parquet")
-    return stream_folder(spark, path, TABLES[name])
+        return stream_folder(spark, data_dir, TABLES[name], f"{name}.parquet", files_per_batch)
+    return stream_folder(spark, path, TABLES[name], None, files_per_batch)
+
+
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw access-log files, gzip or plain, as ``(source_file, raw)``: one row per line, equal lines included.
+
+    Lines end at LF only (a lone CR stays inside its line) and keep their bytes as read, invalid UTF-8 too.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    return text.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").cast("binary").alias("raw"))
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw gzip access-log files as ``(source_file, line_no, raw)``, the shape of ``access_lines``.
 
-    Lines end at LF only (a lone CR stays inside its line) and keep their bytes as read, including
-    invalid UTF-8. Gzip files cannot be split, so each file is read start to end by one task and
-    ``monotonically_increasing_id`` counts its lines in order; the line number is that id minus the
+    Lines are read as by :func:`read_log_lines` and numbered from 1 in each file. Gzip files cannot be split, so each is read start to
+    end by one task and ``monotonically_increasing_id`` counts its lines in order; the line number is that id minus the
     file's first id, plus one. Only one row per file (its first id) is aggregated, and it is joined
-    back on the file name. Uncompressed logs may be split across tasks and must be compressed (or
-    loaded into an ``access_lines`` table) first.
+    back on the file name. Other files may be read in pieces, so the job fails if it meets one.
     """
-    text = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
-    rows = text.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").cast("binary").alias("raw"),
-    )
+    refused = F.raise_error(F.concat(F.lit("not a gzip file, so its lines can't be numbered: "), F.col("source_file")))
+    checked = F.when(F.col("source_file").endswith(".gz"), F.col("source_file")).otherwise(refused)
+    rows = read_log_lines(spark, path).select(checked.alias("source_file"), F.monotonically_increasing_id().alias("_pos"), "raw")
     firsts = rows.groupBy("source_file").agg(F.min("_pos").alias("_first"))
-    return rows.join(firsts, "source_file").select(
-        "source_file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "raw"
-    )
+    return rows.join(firsts, "source_file").select("source_file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "raw")

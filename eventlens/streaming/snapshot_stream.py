@@ -1,7 +1,7 @@
 """Timed refresh of the labelled vote distribution snapshot.
 
-A clock stream drives the refresh: every trigger rebuilds both tallies from the votes table (reading
-only what the filters and partitions require) and appends a versioned snapshot with its refresh time.
+A clock stream drives the refresh: every trigger reads both tallies from those that the vote ingest keeps (a row per
+candidate, and the ten-second buckets of the last minutes) and appends a versioned snapshot with its refresh time.
 Readers take the newest snapshot instead of rescanning votes; appending versions instead of
 overwriting one file means a reader never sees a half-written snapshot.
 """
@@ -19,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.timecols import UTC, epoch_micros
 from eventlens.operators import votes as v
 from eventlens.session import run_folder, use_utc
-from eventlens.sources.schemas import CANDIDATE_NAMES, VOTES
+from eventlens.sources.schemas import CANDIDATE_NAMES
 from eventlens.sources.sinks import write_batch
-from eventlens.sources.tables import table_path
-from eventlens.streaming.vote_stream import run_to_end
+from eventlens.sources.tables import read_table, table_path
+from eventlens.streaming.vote_stream import VoteTables, run_to_end, running_recent, running_totals, stage_votes
 
 TALLY = T.StructType([
     T.StructField("last_update_time", T.StringType()),
@@ -52,10 +52,10 @@ def clock(spark: SparkSession, start: dt.datetime | None = None, every_seconds:
 
 
 class SnapshotWriter:
-    """``foreachBatch`` handler: distribution of the votes table as of the batch's latest tick."""
+    """``foreachBatch`` handler: distribution of the kept votes as of the batch's latest tick."""
 
-    def __init__(self, votes_path: str, names_path: str, out_dir: str, minutes: int = 10):
-        self.votes_path = votes_path
+    def __init__(self, tables: VoteTables, names_path: str, out_dir: str, minutes: int = 10):
+        self.tables = tables
         self.names_path = names_path
         self.out_dir = out_dir
         self.minutes = minutes
@@ -66,21 +66,20 @@ class SnapshotWriter:
         if micros is None:
             return
         as_of = dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=micros)
-        votes = spark.read.schema(VOTES).parquet(self.votes_path)
         names = spark.read.schema(CANDIDATE_NAMES).parquet(self.names_path)
-        recent = v.tally(v.recent_votes(votes, as_of, self.minutes))
-        snap = v.distribution(recent, v.tally(votes), names, as_of)
+        recent = running_recent(spark, self.tables, as_of, self.minutes, with_stored=True)
+        snap = v.distribution(recent, running_totals(spark, self.tables, with_stored=True), names, as_of)
         stamped = snap.select(F.timestamp_micros(F.lit(micros)).alias("refresh_time"), "*")
         write_batch(stamped, self.out_dir, batch_id)
 
 
 def start_snapshot_refresh(
-    ticks: DataFrame, votes_path: str, names_path: str, out_dir: str, checkpoint: str,
+    ticks: DataFrame, tables: VoteTables, names_path: str, out_dir: str, checkpoint: str,
     every: str = "10 seconds", **trigger,
 ) -> StreamingQuery:
     trig = trigger or {"processingTime": every}
     return (
-        ticks.writeStream.foreachBatch(SnapshotWriter(votes_path, names_path, out_dir))
+        ticks.writeStream.foreachBatch(SnapshotWriter(tables, names_path, out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**trig)
         .start()
@@ -99,9 +98,11 @@ def vote_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh tick at 2020-02-01 20:00 UTC over the stored votes; returns the published snapshots."""
     use_utc(spark)
     root = run_folder(spark, "vote_snapshot_refresh")
+    tables = VoteTables(os.path.join(root, "votes"))
+    stage_votes(read_table(spark, data_dir, "votes"), tables)
     out = os.path.join(root, "snapshots")
     query = start_snapshot_refresh(
-        clock(spark, REFRESH_START), table_path(data_dir, "votes"), table_path(data_dir, "candidate_names"),
+        clock(spark, REFRESH_START), tables, table_path(data_dir, "candidate_names"),
         out, os.path.join(root, "checkpoint"), availableNow=True,
     )
     run_to_end(query)

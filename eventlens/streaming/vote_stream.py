@@ -3,22 +3,21 @@
 The table of kept votes is also the memory of the keys seen: a micro-batch reduces its messages to one row per
 ``(vote_time, kiosk_id)`` and adds those that no earlier batch, and no vote stored before, has. Neither
 clocks nor the order of delivery decide, no key expires, and late votes of any age are accepted. Only the dates
-and times between the batch's first and last vote are read back.
+that the batch's votes fall on are read back.
 
-New rows go to ``vote_date=D/batch_id=N`` partitions with dynamic overwrite. A replayed batch looks at earlier
-batches only, so it finds the same rows and rewrites exactly its own partitions. The checkpoint commit
-follows the write: rows are committed before messages are acknowledged. Undecodable messages go to the same
-batch's folder of the quarantine.
+A batch's votes, tallies and undecodable messages come into force together, with its number (see
+``sources.lasting``). The checkpoint commit follows: rows are committed before messages are acknowledged. A batch that is
+delivered again after a stop is known by its number and adds nothing. Folders of small batches are folded into larger ones.
 
-Each batch also writes per-10-second bucket deltas per candidate, so running tallies are read from a
-few small rows instead of the whole table, and its largest new id, so id assignment never scans the
-table.
+Running tallies are kept per candidate and per 10-second bucket, so they are read from a few small rows instead of the whole
+table, and the largest id is noted, so id assignment never scans the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,81 +27,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.timecols import UTC, bucket_start, epoch_micros, ts_literal, utc_day_expr
 from eventlens.operators import votes as v
+from eventlens.operators.ranking import cumulative_rank
 from eventlens.plans.vote_jobs import VOTE_DEDUP_SQL
 from eventlens.session import run_folder, use_utc
-from eventlens.sources.schemas import VOTE_REJECTS, VOTES
-from eventlens.sources.sinks import batch_folder, path_exists, write_batch
+from eventlens.sources.lasting import LastingTables, Listing
+from eventlens.sources.schemas import VOTE_MESSAGES, VOTE_REJECTS, VOTES
 from eventlens.sources.tables import read_table, stream_table
 
-STORED_BATCH = -1
 BUCKET_SECONDS = 10
-PARTITIONS = ["vote_date", "batch_id"]
-
-KEPT = T.StructType(
-    list(VOTES.fields)
-    + [T.StructField("seq", T.LongType()), T.StructField("vote_date", T.DateType()), T.StructField("batch_id", T.IntegerType())]
-)
-MAX_IDS = T.StructType([
-    T.StructField("max_id", T.LongType()),
-    T.StructField("batch_id", T.IntegerType()),
-])
-BUCKET_DELTA = T.StructType([
-    T.StructField("bucket_start", T.TimestampType()),
-    T.StructField("candidate", T.StringType()),
-    T.StructField("votes", T.LongType()),
-    T.StructField("batch_id", T.IntegerType()),
-])
+ROWS_PER_FILE = 10_000_000
+
+#: ``seq`` is null for votes that were stored before the ingest began.
+KEPT = T.StructType([*VOTES.fields, T.StructField("seq", T.LongType())])
+TALLY = T.StructType([T.StructField("candidate", T.StringType()), T.StructField("votes", T.LongType())])
+BUCKETS = T.StructType([T.StructField("bucket_start", T.TimestampType()), T.StructField("stored", T.BooleanType()), *TALLY.fields])
 
 
 @dataclass(frozen=True)
 class VoteTables:
-    """Folders of one vote ingest: kept votes, quarantine, id high-water marks, bucket deltas, checkpoint."""
+    """The folder of one vote ingest. Its tables: kept votes, tallies by bucket and in all, and rejected messages."""
 
     root: str
 
-    @property
-    def votes(self) -> str:
-        return os.path.join(self.root, "votes")
-
-    @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
-
-    @property
-    def max_ids(self) -> str:
-        return os.path.join(self.root, "max_ids")
-
-    @property
-    def buckets(self) -> str:
-        return os.path.join(self.root, "bucket_deltas")
-
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "checkpoint")
 
-
-def stage_votes(stored: DataFrame, tables: VoteTables) -> None:
-    """Create the kept-votes table from the stored votes (an empty table when there are none), and
-    record the stored id high-water mark."""
-    rows = stored.select(
-        *VOTES.fieldNames(),
-        F.lit(None).cast("bigint").alias("seq"),
-        utc_day_expr(F.col("vote_time")).alias("vote_date"),
-        F.lit(STORED_BATCH).alias("batch_id"),
-    )
-    rows.sortWithinPartitions("vote_time").write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(tables.votes)
-    high = stored.agg(F.coalesce(F.max("vote_id"), F.lit(0)).alias("max_id"))
-    write_batch(high, tables.max_ids, STORED_BATCH)
+    def open(self, spark: SparkSession) -> LastingTables:
+        return LastingTables(spark, posixpath.join(self.root, "tables"))
 
 
-def id_high_water(spark: SparkSession, tables: VoteTables, before_batch: int) -> int:
-    """Largest id given out before ``before_batch``: one small row per batch, not a table scan."""
-    marks = spark.read.schema(MAX_IDS).parquet(tables.max_ids).where(F.col("batch_id") < before_batch)
-    return int(marks.agg(F.max("max_id")).first()[0] or 0)
+def _with_votes(tables: LastingTables, listing: Listing, votes: DataFrame, stored: bool) -> Listing:
+    """Enter ``votes`` (columns of ``KEPT``) and their tallies by bucket."""
+    listing = tables.add(listing, "votes", votes, utc_day_expr(F.col("vote_time")), ["vote_time"])
+    tallied = votes.groupBy(bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate")
+    tallied = tallied.agg(F.count(F.lit(1)).alias("votes")).select("bucket_start", F.lit(stored).alias("stored"), "candidate", "votes")
+    return tables.add(listing, "buckets", tallied, utc_day_expr(F.col("bucket_start")))
 
 
-def read_kept(spark: SparkSession, tables: VoteTables) -> DataFrame:
-    return spark.read.schema(KEPT).parquet(tables.votes)
+def stage_votes(stored: DataFrame, tables: VoteTables) -> None:
+    """Begin with the stored votes (none will do), their tally and their largest id."""
+    store = tables.open(stored.sparkSession)
+    listing = _with_votes(store, Listing(), stored.select(*VOTES.fieldNames(), F.lit(None).cast("bigint").alias("seq")), stored=True)
+    high = stored.agg(F.max("vote_id")).first()[0] or 0
+    listing.notes = {"batch": -1, "max_id": high, "stored": dict(v.tally(stored).collect()), "added": {}}  # codes are single characters
+    store.publish(listing)
 
 
 class FirstArrivalWriter:
@@ -111,52 +80,41 @@ class FirstArrivalWriter:
     def __init__(self, tables: VoteTables, assign_ids: bool = True):
         self.tables = tables
         self.assign_ids = assign_ids
+        self._store: LastingTables | None = None
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        store = self._store = self._store or self.tables.open(messages.sparkSession)
+        listing = store.newest()
+        if listing.notes["batch"] >= batch_id:
+            return
         decoded = v.decode_messages(messages).persist()
-        new = self._unseen(v.first_arrivals(v.accepted(decoded)), batch_id).persist()
+        first = v.first_arrivals(v.accepted(decoded)).persist()
+        new = None
         try:
-            write_batch(v.rejected(decoded), self.tables.quarantine, batch_id)
-            self._add(new, batch_id)
+            days = [row[0] for row in first.select(utc_day_expr(F.col("vote_time")).cast("string")).distinct().collect()]
+            new = v.unseen_votes(first, store.read("votes", KEPT, days, listing)).persist()
+            above, added = listing.notes["max_id"], listing.notes["added"]
+            for candidate, votes in v.tally(new).collect():
+                added[candidate] = added.get(candidate, 0) + votes
+                listing.notes["max_id"] += votes if self.assign_ids else 0
+            listing.notes["batch"] = batch_id
+            numbered = v.with_new_ids(new, above) if self.assign_ids else new.withColumn("vote_id", F.lit(None).cast("bigint"))
+            listing = _with_votes(store, listing, numbered.select(*KEPT.fieldNames()), stored=False)
+            store.publish(store.add(listing, "rejects", v.rejected(decoded)))
         finally:
-            new.unpersist()
-            decoded.unpersist()
-
-    def _add(self, new: DataFrame, batch_id: int) -> None:
-        """Write the batch's tallies and ids, then its votes. The votes come last: writing to their folder makes Spark
-        forget rows that were derived from it."""
-        per_bucket = new.groupBy(
-            bucket_start(F.col("vote_time"), seconds=BUCKET_SECONDS).alias("bucket_start"), "candidate"
-        ).agg(F.count(F.lit(1)).alias("votes"))
-        write_batch(per_bucket, self.tables.buckets, batch_id)
-        if self.assign_ids:
-            above = id_high_water(new.sparkSession, self.tables, batch_id)
-            write_batch(new.agg((F.lit(above) + F.count(F.lit(1))).alias("max_id")), self.tables.max_ids, batch_id)
-            new = v.with_new_ids(new, above)
-        else:
-            new = new.withColumn("vote_id", F.lit(None).cast("bigint"))
-        rows = new.select(*VOTES.fieldNames(), "seq", utc_day_expr(F.col("vote_time")).alias("vote_date"), F.lit(batch_id).alias("batch_id"))
-        (
-            rows.sortWithinPartitions("vote_time")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
-            .parquet(self.tables.votes)
-        )
-
-    def _unseen(self, first: DataFrame, batch_id: int) -> DataFrame:
-        """The votes whose keys no earlier batch has kept. The batch's first and last vote bound what is read:
-        the dates prune partitions, and the times skip Parquet row groups (rows are sorted by time)."""
-        low, high = first.agg(F.min(F.unix_micros("vote_time")), F.max(F.unix_micros("vote_time"))).first()
-        if low is None:
-            return first
-        low, high = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
-        earlier = read_kept(first.sparkSession, self.tables).where(
-            (F.col("batch_id") < batch_id)
-            & F.col("vote_date").between(utc_day_expr(low), utc_day_expr(high))
-            & F.col("vote_time").between(low, high)
-        )
-        return v.unseen_votes(first, earlier)
+            for rows in (decoded, first, new):
+                if rows is not None:
+                    rows.unpersist()
+        self.fold()
+
+    def fold(self, everything: bool = False) -> None:
+        """Fold the folders of small batches; see ``LastingTables.fold``."""
+        store = self._store or self.tables.open(SparkSession.active())
+        store.fold("votes", KEPT, v.VOTE_KEY, ROWS_PER_FILE, everything)
+        store.fold("buckets", BUCKETS, ["bucket_start", "candidate"], ROWS_PER_FILE, everything)
+        store.fold("rejects", VOTE_REJECTS, ["seq"], ROWS_PER_FILE, everything)
+        if everything:
+            store.remove_replaced()
 
 
 def start_vote_ingest(
@@ -185,73 +143,100 @@ def run_to_end(*queries: StreamingQuery) -> None:
             raise RuntimeError(str(query.exception()))
 
 
+def read_kept(spark: SparkSession, tables: VoteTables, days: list[str] | None = None) -> DataFrame:
+    return tables.open(spark).read("votes", KEPT, days)
+
+
 def kept_votes(spark: SparkSession, tables: VoteTables) -> DataFrame:
     return read_kept(spark, tables).select(*VOTES.fieldNames())
 
 
 def first_arrivals_so_far(spark: SparkSession, tables: VoteTables) -> DataFrame:
-    return read_kept(spark, tables).where(F.col("batch_id") != STORED_BATCH).select(
-        "vote_time", "kiosk_id", "candidate", "seq"
-    )
+    return read_kept(spark, tables).where("seq is not null").select("vote_time", "kiosk_id", "candidate", "seq")
 
 
 def quarantined(spark: SparkSession, tables: VoteTables) -> DataFrame:
     """Messages the ingest could not decode."""
-    return spark.read.schema(VOTE_REJECTS).parquet(tables.quarantine).select(*VOTE_REJECTS.fieldNames())
+    return tables.open(spark).read("rejects", VOTE_REJECTS)
 
 
-def running_totals(spark: SparkSession, tables: VoteTables) -> DataFrame:
-    """Current all-time tally: the sum of every batch's bucket deltas (a few rows per batch)."""
-    deltas = spark.read.schema(BUCKET_DELTA).parquet(tables.buckets)
-    return deltas.groupBy("candidate").agg(F.sum("votes").cast("bigint").alias("votes"))
+def running_totals(spark: SparkSession, tables: VoteTables, with_stored: bool = False) -> DataFrame:
+    """Current all-time tally, a row per candidate; ``with_stored`` includes the votes stored before the ingest began."""
+    notes = tables.open(spark).newest().notes
+    rows = [*notes["added"].items(), *(notes["stored"].items() if with_stored else ())]
+    return spark.createDataFrame(rows, TALLY).groupBy("candidate").agg(F.sum("votes").cast("bigint").alias("votes"))
 
 
-def running_recent(spark: SparkSession, tables: VoteTables, as_of: dt.datetime, minutes: int = 10) -> DataFrame:
+def running_recent(spark: SparkSession, tables: VoteTables, as_of: dt.datetime, minutes: int = 10, with_stored: bool = False) -> DataFrame:
     """Tally of kept votes with ``vote_time >= as_of - minutes`` (no upper bound).
 
-    Whole 10-second buckets from the cutoff on come from the bucket deltas; if the cutoff falls inside a
-    bucket, that bucket's part is counted exactly from the kept rows of its date.
+    Whole 10-second buckets from the cutoff on come from the tallies by bucket; if the cutoff falls inside a
+    bucket, that bucket's part is counted exactly from the kept votes of its date.
     """
+    store = tables.open(spark)
+    listing = store.newest()
     cutoff = as_of - dt.timedelta(minutes=minutes)
     width = BUCKET_SECONDS * 1_000_000
     cut = epoch_micros(cutoff)
-    first_whole = cut + (-cut) % width
-    buckets = spark.read.schema(BUCKET_DELTA).parquet(tables.buckets).where(
-        F.col("bucket_start") >= F.timestamp_micros(F.lit(first_whole))
-    ).select("candidate", "votes")
-    parts = buckets
-    if first_whole != cut:
-        edge_day = cutoff.astimezone(UTC).date()
-        edge = read_kept(spark, tables).where(
-            (F.col("vote_date") == F.lit(edge_day))
-            & (F.col("batch_id") != STORED_BATCH)
-            & (F.col("vote_time") >= ts_literal(cutoff))
-            & (F.col("vote_time") < F.timestamp_micros(F.lit(first_whole)))
-        )
-        parts = parts.unionByName(v.tally(edge))
+    first_whole = F.timestamp_micros(F.lit(cut + (-cut) % width))
+    day = cutoff.astimezone(UTC).date().isoformat()
+    since = [part for part in listing.tables.get("buckets", {}) if part >= day]
+    counted = F.lit(with_stored) | ~F.col("stored")
+    parts = store.read("buckets", BUCKETS, since, listing).where(counted & (F.col("bucket_start") >= first_whole)).select("candidate", "votes")
+    if cut % width:
+        edge = store.read("votes", KEPT, [day], listing).where((F.col("vote_time") >= ts_literal(cutoff)) & (F.col("vote_time") < first_whole))
+        parts = parts.unionByName(v.tally(edge if with_stored else edge.where("seq is not null")))
     return parts.groupBy("candidate").agg(F.sum("votes").cast("bigint").alias("votes"))
 
 
 # ---------------------------------------------------------------- named jobs
 
-def _run(spark: SparkSession, data_dir: str, folder: str, stored: bool, assign_ids: bool) -> VoteTables:
+def _staged(spark: SparkSession, data_dir: str, folder: str, stored: bool) -> VoteTables:
+    """The tables in ``folder``, begun if they are not there yet."""
     use_utc(spark)
     tables = VoteTables(folder)
-    if not path_exists(spark, batch_folder(tables.max_ids, STORED_BATCH)):  # written last when staging
+    if not tables.open(spark).newest().number:
         stage_votes(read_table(spark, data_dir, "votes") if stored else spark.createDataFrame([], VOTES), tables)
-    messages = stream_table(spark, data_dir, "vote_messages")
+    return tables
+
+
+def _run(spark: SparkSession, data_dir: str, folder: str, stored: bool, assign_ids: bool, files_per_batch: int | None = None) -> VoteTables:
+    tables = _staged(spark, data_dir, folder, stored)
+    messages = stream_table(spark, data_dir, "vote_messages", files_per_batch)
     cores = spark.sparkContext.defaultParallelism
     run_to_end(start_vote_ingest(messages, tables, assign_ids, spread_to=cores, availableNow=True))
     return tables
 
 
-def vote_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def vote_ingest(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the queued messages into a copy of the stored votes table; return the final table.
 
     ``target`` names a lasting folder for the tables: the first run copies the stored votes there, later runs
-    go on where the last one ended. Without it each run takes a fresh folder.
+    go on where the last one ended. Without it each run takes a fresh folder. ``files_per_batch`` bounds a micro-batch.
+    """
+    folder = target or run_folder(spark, "vote_ingest")
+    return kept_votes(spark, _run(spark, data_dir, folder, stored=True, assign_ids=True, files_per_batch=files_per_batch))
+
+
+def vote_compaction(spark: SparkSession, data_dir: str, batches: int = 20) -> DataFrame:
+    """Ingest the queue in many small batches of equal size, folding their files along the way; votes and files per date.
+
+    Batches follow the order of delivery. There is one per message if there are fewer messages than ``batches``.
     """
-    return kept_votes(spark, _run(spark, data_dir, target or run_folder(spark, "vote_ingest"), stored=True, assign_ids=True))
+    folder = run_folder(spark, "vote_compaction")
+    tables = _staged(spark, data_dir, folder, stored=True)
+    queue = cumulative_rank(read_table(spark, data_dir, "vote_messages"), [F.col("seq")], "attempt")
+    many = min(batches, queue.count())
+    batch = F.floor((F.col("rank") - 1) * many / queue.count()).cast("int")
+    queue.select(*VOTE_MESSAGES.fieldNames(), batch.alias("batch")).repartition("batch").write.partitionBy("batch").parquet(posixpath.join(folder, "queue"))
+    writer = FirstArrivalWriter(tables)
+    for k in range(many):
+        messages = spark.read.schema(VOTE_MESSAGES).parquet(posixpath.join(folder, "queue", f"batch={k}"))
+        writer(messages.repartition(spark.sparkContext.defaultParallelism), k)
+    writer.fold(everything=True)
+    kept = read_kept(spark, tables).select(utc_day_expr(F.col("vote_time")).alias("vote_date"), F.col("_metadata.file_path").alias("file"))
+    per_file = kept.groupBy("vote_date", "file").agg(F.count(F.lit(1)).alias("votes"))
+    return per_file.groupBy("vote_date").agg(F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("files"))
 
 
 def stream_vote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

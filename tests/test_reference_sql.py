@@ -43,6 +43,14 @@ CASES = [
     (votes.votes_check, votes.VOTES_CHECK_SQL),
     (votes.vote_redeliveries, votes.VOTE_REDELIVERIES_SQL),
     (votes.peak_vote_rate, votes.PEAK_VOTE_RATE_SQL),
+    (votes.kiosk_vote_bias, votes.KIOSK_VOTE_BIAS_SQL),
+    (votes.vote_reconciliation, votes.VOTE_RECONCILIATION_SQL),
+    (clicks.install_to_like, clicks.INSTALL_TO_LIKE_SQL),
+    (clicks.user_growth, clicks.USER_GROWTH_SQL),
+    (clicks.related_articles, clicks.RELATED_ARTICLES_SQL),
+    (clicks.user_suggestions, clicks.USER_SUGGESTIONS_SQL),
+    (clicks.clickstream_append, clicks.CLICKSTREAM_APPEND_SQL),
+    (clicks.articles_merge, clicks.ARTICLES_MERGE_SQL),
 ]
 
 STREAM_CASES = [
