@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,10 +31,23 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def rendered(turn: Turn) -> str:
+    """A marker, the role and a line feed before the text, a marker after it."""
+    role = turn["role"].replace("\\", "\\\\").replace("\n", "\\n")
+    return f"{START}{escape(role)}\n{escape(turn['text'])}{END}\n"
+
+
+class StoredTurn(dict):
+    """A turn that remembers how the standard template renders it, since every longer beginning asks for it again."""
+
+    @cached_property
+    def rendered(self) -> str:
+        return rendered(self)
+
+
 def render(turns: list[Turn]) -> str:
-    """The standard template: a marker, the role and a line feed before each text, a marker after it."""
-    line = lambda role: escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
-    return "".join(f"{START}{line(turn['role'])}\n{escape(turn['text'])}{END}\n" for turn in turns)
+    """The standard template: all turns as ``rendered``, one after the other."""
+    return "".join([turn.rendered if isinstance(turn, StoredTurn) else rendered(turn) for turn in turns])
 
 
 def parse(formatted: str) -> list[Turn]:
@@ -86,7 +100,7 @@ def format_conversations(
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [locate([{"role": t["role"], "text": t["text"]} for t in turns], template) for turns in batch.column(1).to_pylist()]
+            found = [locate([StoredTurn(role=t["role"], text=t["text"]) for t in turns], template) for turns in batch.column(1).to_pylist()]
             texts, rewritten, spans = (list(c) for c in zip(*found)) if found else ([], [], [])
             made = [pa.array(texts, pa.string()), pa.array(rewritten, pa.int64()), pa.array(spans, SPANS)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], ["id", "formatted", "rewritten_at", "turns"])

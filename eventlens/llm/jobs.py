@@ -178,8 +178,10 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: all documents, with secrets replaced and ``n_chars`` as long as the new text."""
+    """Stage: all documents, with secrets replaced and ``n_chars``, if there is such a column, as long as the new text."""
     clean = secrets.redact_secrets(docs, run_folder(spark, "secret_ledger"))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

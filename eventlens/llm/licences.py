@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 #: Usual notices by licence family, without those in ``TAGS``.
 SENTENCES = {
     "MIT": (
+        "MIT License",
+        "License: MIT",
         "Released under the MIT License.",
+        "Distributed under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ),
     "Apache": (
+        "Apache License 2.0",
+        "License: Apache-2.0",
+        "Apache-2.0 licensed",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
     ),
@@ -61,6 +67,19 @@ SENTENCES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     "CC0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
+    "AGPL": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "EPL": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.", "Released under the Unlicense."),
 }
 #: Usual SPDX identifiers by licence family.
 TAGS = {
@@ -74,8 +93,13 @@ TAGS = {
     "CC BY-SA": tuple(f"CC-BY-SA-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
     "CC BY-NC": tuple(f"CC-BY-NC-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
     "CC0": ("CC0-1.0",),
+    "AGPL": tuple(f"AGPL-{version}{end}" for version in ("1.0", "3.0") for end in ("", "-only", "-or-later")),
+    "ISC": ("ISC",),
+    "EPL": ("EPL-1.0", "EPL-2.0"),
+    "Unlicense": ("Unlicense",),
 }
-NOTICES = {family: (*known, *(f"SPDX-License-Identifier: {tag}" for tag in TAGS[family])) for family, known in SENTENCES.items()}
+TAG = "SPDX-License-Identifier:"
+NOTICES = {family: (*known, *(f"{TAG} {tag}" for tag in TAGS[family])) for family, known in SENTENCES.items()}
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
 #: What may surround a notice in its paragraph; each notice is trained on with each of them.
@@ -131,6 +155,12 @@ def _windows(text: Column) -> Column:
     return _once(words_of(text), cut)
 
 
+def _choices(line: Column) -> Column:
+    """A tag that names several licences, as one tag for each; any other line as it is."""
+    each = F.transform(F.split(F.regexp_replace(F.substring_index(line, TAG, -1), r"[()]", " "), r" (?:OR|AND|WITH) "), lambda name: F.concat(F.lit(TAG), name))
+    return F.when(line.contains(TAG), each).otherwise(F.array(line))
+
+
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The lines of every text that hold anything, and besides them the sentences that are wrapped over several lines.
 
@@ -146,7 +176,7 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         def of_sentence(at: Column) -> Column:
             own = F.slice(lines, at["first"] + 1, at["last"] - at["first"] + 1)
             windows = F.transform(_windows(F.array_join(own, " ")), lambda text: piece(at["first"], at["first"], True, text))
-            single = F.transform(own, lambda line, k: piece(at["first"], at["first"] + k, False, line))
+            single = F.flatten(F.transform(own, lambda line, k: F.transform(_choices(line), lambda text: piece(at["first"], at["first"] + k, False, text))))
             return F.when(at["last"] > at["first"], F.concat(single, windows)).otherwise(single)
 
         return F.flatten(F.transform(_sentences(lines), of_sentence))
@@ -200,12 +230,15 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A logistic regression on hashed words and word pairs names the family; paragraphs under the calibrated probability are of unknown
     kind and left out. What it names is kept only if the comparison with that family's notices confirms it. The
-    unknown class learns from ``sample`` paragraphs of the documents at most; all paragraphs are classified.
+    unknown class learns from ``sample`` paragraphs at most, of about four times as many documents; all paragraphs are classified.
     """
     pieces = paragraphs(docs, id_col, text_col)
+    # Few documents are asked for examples, so that no task has to sort those of all.
+    lot, lots = F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)), 4_000_000 * sample // max(1, docs.count())
+    examples = paragraphs(docs.where(lot <= lots), id_col, text_col)
     # Paragraphs with such words may hold notices, so they don't teach the unknown class.
     marked = F.col("text").rlike("(?i)" + "|".join(("licen[sc]e", "permission", "redistribut", "software", "source code", "public domain")))
-    model, threshold = train(docs.sparkSession, pieces.where(~marked & ~F.col("joined")), sample)
+    model, threshold = train(docs.sparkSession, examples.where(~marked & ~F.col("joined")), sample)
     hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="terms", outputCol="features")
     # What surrounds a notice in a wrapped sentence would outweigh it, so only terms that notices use are looked at there.
     known = _known_terms(docs.sparkSession)

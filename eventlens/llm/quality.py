@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from operator import eq
 
@@ -9,13 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German and Spanish, and such characters of Chinese and Japanese.
 FUNCTION_WORDS = frozenset(
     """the of and to in a is that for on with as was at by be this are from or
     le la les de des du et en un une que qui dans pour sur au est pas par
     der die das und den von zu mit sich auf für ist ein eine dem nicht im
-    el los las del y por con para es se su al lo como""".encode().split()
+    el los las del y por con para es se su al lo como
+    的 一 是 不 了 在 有 我 他 这 個 个 们 和 也 就 都 而 及 与 着 之 与 为 到 说 要 会 对 の に は を た が で て と し も な""".encode().split()
 )
 #: What each labeller measures, and the values up to which a text is good and from which it is bad. Between them it abstains,
 #: and all but ``REPEATS`` abstain on a text that this one finds bad: words said over and over tell them nothing.
@@ -28,6 +31,8 @@ LABELLERS = {
     "words per function word": (8.0, 16.0),
 }
 REPEATS = 2
+#: Stands for the words per function word where these are not known, so that the labeller abstains.
+UNSURE = 12.0
 GOOD, BAD, ABSTAIN = 0, 1, 2
 BUCKETS = 2048
 
@@ -37,10 +42,18 @@ ODD = np.setdiff1d(np.arange(33, 127), np.concatenate((np.arange(48, 58), CAPITA
 #: Bytes by class: letters by case, digits and white space count as one each, other characters as themselves.
 SHAPES = np.arange(256, dtype=np.uint32)
 SHAPES[CAPITALS], SHAPES[SMALL], SHAPES[48:58], SHAPES[9:14] = 65, 97, 48, 32
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese. Each counts as a word.
+UNSPACED = re.compile(rb"(\xe0[\xb8-\xbb][\x80-\xbf]|\xe1(?:[\x80-\x82]|[\x9e\x9f])[\x80-\xbf]|\xe3[\x81-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf]{2})")
+
+
+def far_script(text: bytes) -> bool:
+    """Whether most of a text is in letters other than Latin ones."""
+    return not text.isascii() and 2 * int((np.frombuffer(text, dtype=np.uint8) > 127).sum()) > len(text)
 
 
 def measures(text: bytes) -> np.ndarray:
     """The labellers' measures of a UTF-8 text; not a number for a text without words."""
+    text = text if text.isascii() else UNSPACED.sub(rb" \1 ", text)
     words = text.split()
     if not words:
         return np.full(len(LABELLERS), np.nan)
@@ -57,7 +70,7 @@ def measures(text: bytes) -> np.ndarray:
             sum(map(eq, words, words[1:])) / many,
             plain / many,
             counts[33] / many,
-            many / max(common, 0.5),
+            many / max(common, 0.5) if common or not far_script(text) else UNSURE,
         ]
     )
 
@@ -127,6 +140,9 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     linear scorer's probability that it is good) and ``accepted`` (score >= 0.5). Texts that are null or have no words
     score 0. Other columns are not used. An empty table gives an empty result.
 
+    The scorer knows the shapes of Latin words. Texts mostly in other letters are too few in most corpora to teach it theirs, so their
+    score is what the labellers make of them.
+
     The votes of all documents are counted by pattern, and the labellers' accuracies are estimated from these counts.
     The scorer is trained on ``sample`` documents at most, those whose ids and texts have the smallest hashes, and then
     applied to all.
@@ -161,9 +177,12 @@ def _scored(rows: DataFrame, sample: int) -> DataFrame:
         for batch in batches:
             texts = [text or b"" for text in batch.column(1).to_pylist()]
             weak = [bad.get(votes(text), 1.0) for text in texts]
-            good = [float(1 / (1 + np.exp(np.clip(features(t) @ scorer[:-1] + scorer[-1], -30, 30)))) if t.strip() else 0.0 for t in texts]
+            good = [1 - bad_ if far_script(text) else scored_text(text) for text, bad_ in zip(texts, weak)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weak, pa.float64()), pa.array(good, pa.float64())], ["row", "weak_bad", "score"])
 
+    def scored_text(text: bytes) -> float:
+        return float(1 / (1 + np.exp(np.clip(features(text) @ scorer[:-1] + scorer[-1], -30, 30)))) if text.strip() else 0.0
+
     patterns = rows.select("text").mapInArrow(voted, "votes long").groupBy("votes").count().collect()  # 3 ** 6 rows at most
     bad = estimate_accuracies({row["votes"]: row["count"] for row in patterns}) if patterns else {}
     total = sum(row["count"] for row in patterns)
@@ -173,4 +192,5 @@ def _scored(rows: DataFrame, sample: int) -> DataFrame:
     points = [np.frombuffer(row, dtype=np.float32) for row in train.column("features").to_pylist()]
     labels = np.array([bad[v] for v in train.column("votes").to_pylist()])
     scorer = fit_scorer(np.stack(points), labels) if points else np.zeros(BUCKETS + 1)
-    return rows.select("row", "text").mapInArrow(scored, f"row {rows.schema['row'].dataType.simpleString()}, weak_bad double, score double")
+    kinds = T.StructType([rows.schema["row"], T.StructField("weak_bad", T.DoubleType()), T.StructField("score", T.DoubleType())])
+    return rows.select("row", "text").mapInArrow(scored, kinds)

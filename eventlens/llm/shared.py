@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 from collections.abc import Iterator
 
@@ -69,14 +70,29 @@ def listed_digests(rows: DataFrame, keys: list[str], value: str, piece: int = 10
     return rows.repartition(*keys).sortWithinPartitions(*keys, "first").mapInArrow(hashed, f"{longs}sha256 string")
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a local path or a URI, and the path in it.
+
+    Spark on S3 uses addresses with ``s3a``, which Arrow knows as ``s3``. Credentials, and the region and address of the service if need be, come
+    from the usual ``AWS_...`` variables.
+    """
+    scheme, _, inner = path.partition("://")
+    if scheme not in ("s3", "s3a", "s3n"):
+        return fs.FileSystem.from_uri(path)
+    region = os.environ.get("AWS_REGION") or os.environ.get("AWS_DEFAULT_REGION")
+    if not region and "AWS_ENDPOINT_URL" not in os.environ:
+        region = fs.resolve_s3_region(inner.split("/")[0])
+    return fs.S3FileSystem(region=region), inner
+
+
 def create(path: str):
-    """A new file at ``path`` (a local path or any URI that Arrow's file systems know), open for writing."""
-    store, inner = fs.FileSystem.from_uri(path)
+    """A new file at ``path`` (see ``file_system``), open for writing."""
+    store, inner = file_system(path)
     store.create_dir(posixpath.dirname(inner), recursive=True)
     return store.open_output_stream(inner, compression=None)  # else Arrow packs files by their names
 
 
 def opened(path: str):
     """The file at ``path``, open for reading at any position."""
-    store, inner = fs.FileSystem.from_uri(path)
+    store, inner = file_system(path)
     return store.open_input_file(inner)

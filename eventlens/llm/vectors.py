@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,9 @@ from eventlens.llm.components import connected_components
 from eventlens.llm.shared import saved
 from eventlens.llm.tiles import deal_tiles, linked_groups, whole_tiles
 
-#: Vectors from which the pivots are chosen; the rows with the smallest hashes of their ids.
-PIVOT_SAMPLE = 4096
+#: Reference vectors at least; there are as many as the square root of the rows, if that is more. They are chosen from a sample of
+#: ``SAMPLED`` times as many rows, those with the smallest hashes of their ids.
+PIVOTS, SAMPLED = 256, 16
 KEYS = ["label", "width", "pivot"]
 
 
@@ -40,16 +42,20 @@ def unit_rows(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray,
         yield rows[good], found / np.linalg.norm(found, axis=1)[:, None]
 
 
-def choose_pivots(vectors: DataFrame, id_col: str, vector_col: str, count: int) -> list[np.ndarray]:
-    """At most ``count`` reference vectors, no two of them closer than a cosine of 0.9, from a sample of
-    ``PIVOT_SAMPLE`` rows. The limit binds the sample only: every row is indexed."""
-    sample = vectors.where(F.col(vector_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(PIVOT_SAMPLE)
+def choose_pivots(vectors: DataFrame, id_col: str, vector_col: str, count: int, rows: int) -> list[np.ndarray]:
+    """At most ``count`` reference vectors, no two of them closer than a cosine of 0.9, from a sample of ``SAMPLED`` times as many of
+    the ``rows`` vectors. The limit binds the sample only: every row is indexed."""
+    many, lot = SAMPLED * count, F.pmod(F.xxhash64(id_col), F.lit(1_000_000))
+    likely = vectors.where(F.col(vector_col).isNotNull() & (lot <= 2_000_000 * many // max(1, rows) + 10))  # so that few rows are sorted
     pivots: list[np.ndarray] = []
-    for _, units in unit_rows(sample.select(vector_col).toArrow().column(0)):
+    for _, units in unit_rows(likely.orderBy(lot, id_col).limit(many).select(vector_col).toArrow().column(0)):
+        chosen = np.empty((count, units.shape[1]))
+        taken = 0
         for unit in units:
-            alike = [p for p in pivots if p.size == unit.size]
-            if len(pivots) < count and not (alike and np.max(np.stack(alike) @ unit) > 0.9):
+            if len(pivots) < count and not (taken and np.max(chosen[:taken] @ unit) > 0.9):
+                chosen[taken] = unit
                 pivots.append(unit)
+                taken += 1
     return pivots
 
 
@@ -73,7 +79,7 @@ def vector_groups(
     vector_col: str = "embedding",
     label_col: str = "label",
     threshold: float = 0.98,
-    pivots: int = 256,
+    pivots: int | None = None,
     nearest: int = 12,
     listed: int = 5,
     shared: int = 4,
@@ -86,7 +92,7 @@ def vector_groups(
     is that smallest one). Vectors that are null, empty, zero or hold null or non-finite components, and
     rows with a null label, link with nothing, nor do vectors of different lengths. Other columns are not used.
 
-    Each vector is described by its ``nearest`` pivots in order of closeness and entered in the inverted
+    The lists stay short as the table grows, since there are more pivots then. Each vector is described by its ``nearest`` pivots in order of closeness and entered in the inverted
     lists of the first ``listed``. Two vectors in one list are candidates if they share ``shared`` pivots, and
     links if their cosine, in double precision, reaches the threshold. The index is approximate: a link is
     missed if its two vectors share fewer pivots, which is rare at high thresholds (the tests measure it).
@@ -97,7 +103,8 @@ def vector_groups(
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
     )
-    points = choose_pivots(rows, "id", "vector", pivots)
+    total = rows.count()
+    points = choose_pivots(rows, "id", "vector", pivots or max(PIVOTS, math.isqrt(total)), total)
     count, nearest = len(points), min(nearest, len(points))
     shared = min(shared, nearest)
 

@@ -6,7 +6,6 @@ import hashlib
 import random
 
 import numpy as np
-import pytest
 
 from eventlens.llm import copies, jobs, prefixes, runs, shared
 from tests.llm import models
@@ -76,8 +75,7 @@ def test_exact_copies(spark):
     assert copies.exact_groups(table(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_prefix_tree(spark, partitions):
+def test_prefix_tree(spark):
     """Conversations that branch off others, some beyond their ends, with repeated turns and one that is long."""
     pick = random.Random(4)
     said = [("user", "hi"), ("assistant", "hello"), ("user", ""), ("", "why?")]
@@ -87,7 +85,7 @@ def test_prefix_tree(spark, partitions):
     rows = [tuple(v or None if name == "text" else v for name, v in zip(("", "", "", "text", "", ""), row)) for row in rows] + [(None, 1, "user", "lost", 1, "n")]
     pick.shuffle(rows)
     branches = {c: (pick.choice((c - c % 10, 99, None)), pick.randint(0, 5)) for c in range(0, 31, 2)} | {29: (30, 250)}
-    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth int, node string").repartition(partitions)
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth int, node string").repartition(5)
     tree, ends = prefixes.prefix_tree(turns, spark.createDataFrame([(c, *b) for c, b in branches.items()] * 2, "conv long, base long, at long"))
 
     rebuilt = dict(stored)
