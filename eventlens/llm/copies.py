@@ -115,7 +115,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = rows.select("text").mapInArrow(lowered, "print long, text binary").join(repeated, "print", "left_semi")
     equal = texts.groupBy("text").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     equal = saved(equal.select(F.unhex(F.sha2("text", 256)).alias("digest"), "size"))
-    last = marked.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last")).join(equal, "digest")
+    # Saved, so that the join below shuffles for itself and Spark can split a digest that very many rows share.
+    last = saved(marked.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last")).join(equal, "digest"))
     return marked.join(last, "digest", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("last").isNull(), F.col("id")).otherwise(F.col("last.id")).alias("keep_id"),
