@@ -121,6 +121,14 @@ def host_totals_of_files(lines: DataFrame, start, end, strict: bool = False) ->
     return counts.agg(F.count(F.lit(1)).alias("all_requests"), F.count_if(in_range(F.col("ts"), start, end)).alias("requests")).checkpoint()
 
 
+def number_visits(spans: DataFrame, idle_minutes: int) -> DataFrame:
+    """Add ``_visit``, counted per host, to spans of lines (``host``, ``_interval``, ``_first``, ``_last``) that each lie within one visit."""
+    in_order = Window.partitionBy("host").orderBy("_interval")
+    idle = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    starts = spans.withColumn("_starts", F.coalesce(idle >= idle_minutes * 60_000_000, F.lit(True)).cast("long"))
+    return starts.withColumn("_visit", F.sum("_starts").over(in_order))
+
+
 def host_sessions(access_lines: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Visits per host: a line ``idle_minutes`` or more after the host's previous one starts a new visit.
 
@@ -131,16 +139,51 @@ def host_sessions(access_lines: DataFrame, idle_minutes: int = 30) -> DataFrame:
     spans = parsed_requests(access_lines, ["host", "ts"]).groupBy("host", interval).agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_lines")
     )
-    in_order = Window.partitionBy("host").orderBy("_interval")
-    idle = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
-    starts = spans.withColumn("_starts", F.coalesce(idle >= idle_minutes * 60_000_000, F.lit(True)).cast("long"))
-    visits = starts.withColumn("_visit", F.sum("_starts").over(in_order)).groupBy("host", "_visit").agg(
+    visits = number_visits(spans, idle_minutes).groupBy("host", "_visit").agg(
         F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_lines").alias("requests")
     )
     duration = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
     return visits.select("host", "started_at", "ended_at", "requests", duration.alias("duration_seconds"))
 
 
+def page_view(request: Column) -> Column:
+    """The path of a request for a page, without its query string; NULL for images, other files and requests without a path."""
+    path = F.substring_index(F.get(F.split(request, " ", 3), F.lit(1)), "?", 1)
+    return F.when(path.rlike(r"(?i)(/|\.html?)\z"), path)
+
+
+def page_flows(access_lines: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """``(from_path, to_path, moves, hosts)``: how often a visit's page view is followed by which one; '' stands before the first and after the last.
+
+    Views are put in order within each minute of a host. A minute then counts as one row with its first and last view, and those rows
+    are put in order per host, so a busy host's lines are spread over as many groups as it has busy minutes.
+    """
+    parsed = parse_access_log(access_lines).where(F.col("reason").isNull())
+    lines = one_per_line(parsed.select(*LINE_KEY, "host", "ts", page_view(F.col("request")).alias("_page")))
+    views_first = Window.partitionBy("host", "_interval").orderBy(F.col("_page").isNull(), "ts", *LINE_KEY)
+    ordered = lines.withColumn("_interval", bucket_start(F.col("ts"), 1)).select(
+        "host", "_interval", "ts", "_page", F.lead("_page").over(views_first).alias("_next"), F.row_number().over(views_first).alias("_place")
+    )
+    within = ordered.where(F.col("_next").isNotNull()).select("host", F.col("_page").alias("from_path"), F.col("_next").alias("to_path"))
+
+    minutes = ordered.groupBy("host", "_interval").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.max(F.when(F.col("_place") == 1, F.col("_page"))).alias("_enters"),
+        F.max(F.when(F.col("_next").isNull(), F.col("_page"))).alias("_leaves"),
+    )
+    in_visit = Window.partitionBy("host", "_visit").orderBy("_interval")
+    came_from = F.coalesce(F.lag("_leaves").over(in_visit), F.lit(""))
+    ends = F.lead("_enters").over(in_visit).isNull()
+    viewed = number_visits(minutes, idle_minutes).where(F.col("_enters").isNotNull())
+    joints = viewed.select("host", "_enters", "_leaves", came_from.alias("_from"), ends.alias("_ends"))
+    move = [F.struct(F.col(a).alias("from_path"), b.alias("to_path")) for a, b in (("_from", F.col("_enters")), ("_leaves", F.lit("")))]
+    between = joints.select("host", F.inline(F.when(F.col("_ends"), F.array(*move)).otherwise(F.array(move[0]))))
+
+    per_host = within.unionByName(between).groupBy("from_path", "to_path", "host").agg(F.count(F.lit(1)).alias("n"))
+    return per_host.groupBy("from_path", "to_path").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("hosts"))
+
+
 def server_day(ts: Column) -> Column:
     """Calendar date of an instant on the server's clock (-04:00)."""
     return day_at_offset(ts, SERVER_OFFSET_MINUTES)

@@ -320,6 +320,11 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.host_sessions(_lines(spark, data_dir))
 
 
+def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which page visitors move to which next one, where visits begin and where they end."""
+    return al.page_flows(_lines(spark, data_dir))
+
+
 def status_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes served per server-clock day and status class (2xx..5xx, other)."""
     return al.daily_status_counts(_lines(spark, data_dir))

@@ -15,6 +15,7 @@ from eventlens.operators import clickstream as cs
 from eventlens.operators import loads
 from eventlens.operators import quality as q
 from eventlens.operators.loads import ARTICLE_LIMITS, ARTICLE_REQUIRED, CLICK_LIMITS, CLICK_REQUIRED, ID_LIMIT
+from eventlens.operators.returns import return_prediction as returns
 from eventlens.operators.suggestions import article_likes
 from eventlens.operators.suggestions import related_articles as related
 from eventlens.operators.suggestions import user_suggestions as suggestions
@@ -109,6 +110,12 @@ def user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.user_growth(_clicks(spark, data_dir))
 
 
+def return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the new users of the third week after the report day are to return within a week, judged by their first day."""
+    first, last = REPORT_DAY + dt.timedelta(days=15), REPORT_DAY + dt.timedelta(days=21)
+    return returns(_clicks(spark, data_dir), first, last, RETENTION_DAYS)
+
+
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every article, the ten others that share most of its readers."""
     return related(article_likes(_clicks(spark, data_dir), _articles(spark, data_dir)), TOP_K)

@@ -12,6 +12,8 @@ from eventlens.plans import access_log_jobs as J
 from tests.conftest import norm, rows_of
 from tests.log_model import SERVER, WHITE_SPACE, LogModel
 
+ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+
 _REFS: dict[str, LogModel] = {}
 
 
@@ -190,3 +192,25 @@ def test_top_paths_by_day(case):
     want = sorted((day, i + 1, p, n) for day, c in per_day.items() for i, (p, n) in enumerate(LogModel.order(c)[:10]))
     got = sorted((r.day, r.rank, r.path, r.requests) for r in J.top_paths_by_day(spark, d).collect())
     assert got == want
+
+
+def test_page_flows_follow_every_visit(case):
+    spark, d, ref = case
+    lines = collections.defaultdict(list)
+    for (source, number), (host, _, request, _, _, ts) in ref.parsed.items():
+        lines[host].append((ts, source.encode(), number, request))
+    moves, hosts = collections.Counter(), collections.defaultdict(set)
+    for host, own in lines.items():
+        last_ts, page = None, ""
+        for ts, _, _, request in [*sorted(own), (None, None, None, "")]:
+            if page and (ts is None or ts - last_ts >= dt.timedelta(minutes=30)):
+                moves[page, ""] += 1
+                hosts[page, ""].add(host)
+                page = ""
+            last_ts = ts
+            path = request.split(" ")[1].split("?")[0] if " " in request else ""
+            if path.translate(ASCII_LOWER).endswith(("/", ".html", ".htm")):
+                moves[page, path] += 1
+                hosts[page, path].add(host)
+                page = path
+    assert rows_of(J.page_flows(spark, d)) == sorted(((*pair, n, len(hosts[pair])) for pair, n in moves.items()), key=repr)
