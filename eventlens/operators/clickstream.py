@@ -113,33 +113,18 @@ def cohort_activity_pairs(clicks: DataFrame, day: dt.date, days: int = 7) -> Dat
 def daily_retention(clicks: DataFrame, days: int = 7) -> DataFrame:
     """Installers, retained users and pairs for every install day.
 
-    Rows are reduced to counts per (user, day) first; each install day is then fanned out to its
-    ``days`` following days and equi-joined with the activity counts on (user, day).
+    Rows are reduced to counts per user and day; a user's days are then put in order, and each install day sums up the events of the
+    ``days`` days after it. The table is read once, and the rows of a user that meet in one task are at most the days of the table.
     """
-    events = distinct_events(clicks.where(F.col("user_id").isNotNull())).withColumn("day", utc_day(F.col("ts")))
-    installs = events.where(F.col("action") == FIRST_INSTALL).groupBy("user_id", "day").agg(
-        F.count(F.lit(1)).alias("installs")
+    events = distinct_events(clicks.where(F.col("user_id").isNotNull())).withColumn("install_day", utc_day(F.col("ts")))
+    per_day = events.groupBy("user_id", "install_day").agg(
+        F.count_if(F.col("action") == FIRST_INSTALL).alias("installs"), F.count(F.lit(1)).alias("events")
     )
-    active = events.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("events"))
-    fanned = installs.select(
-        "user_id",
-        F.col("day").alias("install_day"),
-        "installs",
-        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_k"),
-    ).withColumn("day", F.date_add("install_day", F.col("_k")))
-    joined = fanned.join(active, ["user_id", "day"], "inner")
-    per_user = joined.groupBy("install_day", "user_id").agg(
-        F.sum(F.col("installs") * F.col("events")).alias("pairs")
-    )
-    retained = per_user.groupBy("install_day").agg(
-        F.count(F.lit(1)).alias("retained_users"), F.sum("pairs").cast("bigint").alias("retention_pairs")
-    )
-    installers = installs.groupBy(F.col("day").alias("install_day")).agg(F.count(F.lit(1)).alias("installers"))
-    return installers.join(retained, "install_day", "left").select(
-        "install_day",
-        "installers",
-        F.coalesce("retained_users", F.lit(0)).cast("bigint").alias("retained_users"),
-        F.coalesce("retention_pairs", F.lit(0)).cast("bigint").alias("retention_pairs"),
+    after = Window.partitionBy("user_id").orderBy(F.unix_date("install_day")).rangeBetween(1, days)
+    pairs = F.col("installs") * F.coalesce(F.sum("events").over(after), F.lit(0))
+    installs = per_day.withColumn("pairs", pairs).where(F.col("installs") > 0)
+    return installs.groupBy("install_day").agg(
+        F.count(F.lit(1)).alias("installers"), F.count_if(F.col("pairs") > 0).alias("retained_users"), F.sum("pairs").alias("retention_pairs")
     )
 
 

@@ -70,17 +70,18 @@ def reference_violations(child: DataFrame, col: str, parent: DataFrame, parent_c
     return counts.join(parents, col, "left_anti")
 
 
-def rule_counts(parts: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Stack single-figure results into ``(rule, violations)``; each part has one column ``violations``."""
-    stacked = None
-    for rule, df in parts:
-        row = df.select(F.lit(rule).alias("rule"), F.col("violations").cast("bigint").alias("violations"))
-        stacked = row if stacked is None else stacked.unionByName(row)
-    return stacked
+def row_rule_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """``(rule, violations)``: for every condition, the rows that meet it, all counted in one pass."""
+    counts = df.agg(*[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules])))
 
 
-def count_where(df: DataFrame, cond: Column) -> DataFrame:
-    return df.agg(F.count(F.when(cond, 1)).alias("violations"))
+def rule_counts(row_rules: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """Add rules that compare rows, each a single figure in the column ``violations``, to the counts of row-level rules."""
+    stacked = row_rules
+    for rule, df in others.items():
+        stacked = stacked.unionByName(df.select(F.lit(rule).alias("rule"), F.col("violations").cast("bigint").alias("violations")))
+    return stacked
 
 
 def sum_of(df: DataFrame, col: str) -> DataFrame:

@@ -161,22 +161,21 @@ def articles_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clickstream_rules(clicks: DataFrame, articles: DataFrame) -> DataFrame:
     """Violation counts of the five clickstream rules."""
-    return q.rule_counts([
-        ("not_null", q.count_where(clicks, q.any_null(CLICK_REQUIRED))),
-        ("max_length", q.count_where(clicks, q.too_long(CLICK_LIMITS))),
-        ("enum", q.count_where(clicks, q.not_in_enum("action", cs.ACTIONS))),
-        ("unique", q.sum_of(q.key_conflicts(clicks, ["user_id", "ts"]), "rows")),
-        ("foreign_key", q.sum_of(q.reference_violations(clicks, "object_id", articles, "id"), "rows")),
-    ])
+    rows = q.row_rule_counts(clicks, {
+        "not_null": q.any_null(CLICK_REQUIRED),
+        "max_length": q.too_long(CLICK_LIMITS),
+        "enum": q.not_in_enum("action", cs.ACTIONS),
+    })
+    return q.rule_counts(rows, {
+        "unique": q.sum_of(q.key_conflicts(clicks, ["user_id", "ts"]), "rows"),
+        "foreign_key": q.sum_of(q.reference_violations(clicks, "object_id", articles, "id"), "rows"),
+    })
 
 
 def article_rules(articles: DataFrame) -> DataFrame:
     """Violation counts of the three article rules."""
-    return q.rule_counts([
-        ("not_null", q.count_where(articles, q.any_null(ARTICLE_REQUIRED))),
-        ("max_length", q.count_where(articles, q.too_long(ARTICLE_LIMITS))),
-        ("unique", q.sum_of(q.key_conflicts(articles, ["id"]), "rows")),
-    ])
+    rows = q.row_rule_counts(articles, {"not_null": q.any_null(ARTICLE_REQUIRED), "max_length": q.too_long(ARTICLE_LIMITS)})
+    return q.rule_counts(rows, {"unique": q.sum_of(q.key_conflicts(articles, ["id"]), "rows")})
 
 
 def clickstream_load(spark: SparkSession, data_dir: str) -> DataFrame:

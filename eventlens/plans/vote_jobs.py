@@ -103,12 +103,11 @@ def _repeated_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def votes_rules(votes: DataFrame) -> DataFrame:
     """Violation counts of the stored votes' schema constraints."""
-    return q.rule_counts([
-        ("not_null", q.count_where(votes, q.any_null(["vote_id", "candidate", "vote_time", "kiosk_id"]))),
-        ("max_length", q.count_where(votes, q.too_long({"candidate": v.CANDIDATE_LIMIT}))),
-        ("unique_id", _repeated_rows(votes, ["vote_id"])),
-        ("unique_key", _repeated_rows(votes, v.VOTE_KEY)),
-    ])
+    rows = q.row_rule_counts(votes, {
+        "not_null": q.any_null(["vote_id", "candidate", "vote_time", "kiosk_id"]),
+        "max_length": q.too_long({"candidate": v.CANDIDATE_LIMIT}),
+    })
+    return q.rule_counts(rows, {"unique_id": _repeated_rows(votes, ["vote_id"]), "unique_key": _repeated_rows(votes, v.VOTE_KEY)})
 
 
 def votes_check(spark: SparkSession, data_dir: str) -> DataFrame:
