@@ -47,3 +47,8 @@ def test_report_and_coverage_parse_the_log_once(spark, sf0001):
 def test_clock_skew_reads_the_messages_once(spark, sf0001):
     plan = vote_jobs.kiosk_clock_skew(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("FileScan") == 1
+
+
+def test_pairs_of_articles_stay_in_the_task_that_counts_them(spark, sf0001):
+    plan = clickstream_jobs.related_articles(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan  # no row per pair, so none is shuffled
