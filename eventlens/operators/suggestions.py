@@ -85,9 +85,14 @@ def user_suggestions(likes: DataFrame, related: DataFrame, k: int = 10) -> DataF
     """For every user, the ``k`` articles most named by ``related`` for those they liked, without the latter.
 
     Returns ``(user_id, rank, id, support, similarity)``: how many of the user's articles name it, and the largest similarity among them.
+
+    Every like travels to its user once, together with the articles related to the liked one.
     """
-    named = likes.join(related.select("id", "related_id", "similarity"), "id")
-    found = named.groupBy("user_id", F.col("related_id").alias("id")).agg(F.count(F.lit(1)).alias("support"), F.max("similarity").alias("similarity"))
-    new = found.join(likes, ["user_id", "id"], "left_anti")
+    lists = related.groupBy("id").agg(F.collect_list(F.struct(F.col("related_id").alias("id"), "similarity")).alias("related"))
+    own = F.array(F.struct("id", F.lit(None).cast("double").alias("similarity")))
+    named = likes.join(lists, "id").select("user_id", F.concat(own, "related").alias("named")).repartition("user_id")
+    found = named.select("user_id", F.inline("named")).groupBy("user_id", "id")
+    counted = found.agg(F.count("similarity").alias("support"), F.max("similarity").alias("similarity"), F.count(F.lit(1)).alias("rows"))
+    new = counted.where(F.col("rows") == F.col("support"))
     best = top_k_per_group(new, ["user_id"], [F.col("support").desc(), F.col("similarity").desc(), F.col("id").asc()], k)
     return best.select("user_id", "rank", "id", "support", "similarity")

@@ -52,3 +52,8 @@ def test_clock_skew_reads_the_messages_once(spark, sf0001):
 def test_pairs_of_articles_stay_in_the_task_that_counts_them(spark, sf0001):
     plan = clickstream_jobs.related_articles(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan  # no row per pair, so none is shuffled
+
+
+def test_suggestions_shuffle_a_row_per_like(spark, sf0001):
+    plan = clickstream_jobs.user_suggestions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan  # candidates are counted where a user's likes meet
