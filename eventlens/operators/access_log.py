@@ -55,10 +55,13 @@ def parse_access_log(access_lines: DataFrame) -> DataFrame:
 def one_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per ``(source_file, line_no)``.
 
-    Copies of a line are equal in every column, so distinct rows are distinct lines; a plain
-    ``distinct`` over the (narrow) projected columns plans as a hash aggregate.
+    Copies of a line are equal in every column, so distinct rows are distinct lines. Copies are few, so
+    lines are first brought together by their key: a task that looks for copies while it reads would
+    gain nothing and hold all lines of its part of the file, which grows with the log. The number of
+    partitions is given, so that adaptive execution does not merge them into one large one per core.
     """
-    return df.distinct()
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *LINE_KEY).distinct()
 
 
 def parsed_requests(access_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:

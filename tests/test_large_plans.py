@@ -57,3 +57,10 @@ def test_pairs_of_articles_stay_in_the_task_that_counts_them(spark, sf0001):
 def test_suggestions_shuffle_a_row_per_like(spark, sf0001):
     plan = clickstream_jobs.user_suggestions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" not in plan  # candidates are counted where a user's likes meet
+
+
+@pytest.mark.parametrize("job", [access_log_jobs.log_rejects, access_log_jobs.request_count])
+def test_log_lines_are_not_held_while_they_are_read(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("hashpartitioning(source_file") :]
+    assert "REPARTITION_BY_NUM" in below.splitlines()[0] and "Aggregate" not in below
