@@ -59,7 +59,7 @@ def test_suggestions_shuffle_a_row_per_like(spark, sf0001):
     assert "LeftAnti" not in plan  # candidates are counted where a user's likes meet
 
 
-@pytest.mark.parametrize("job", [access_log_jobs.log_rejects, access_log_jobs.request_count])
+@pytest.mark.parametrize("job", [access_log_jobs.log_repair_utf8, access_log_jobs.log_rejects, access_log_jobs.request_count])
 def test_log_lines_are_not_held_while_they_are_read(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.index("hashpartitioning(source_file") :]
