@@ -19,6 +19,8 @@ from eventlens.operators.common import evaluate_once
 from eventlens.session import shared_root
 
 LINE_KEY = ["source_file", "line_no"]
+#: About as many lines are held by a task that looks for copies.
+LINES_PER_TASK = 250_000
 PARSED_COLUMNS = ["source_file", "line_no", "host", "time_text", "ts", "request", "response", "bytes"]
 
 # The server's clock runs at -04:00; days of the log are calendar dates at that offset.
@@ -52,15 +54,16 @@ def parse_access_log(access_lines: DataFrame) -> DataFrame:
     return parse_lines(decode_lines(access_lines))
 
 
-def one_per_line(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(source_file, line_no)``.
+def one_per_line(df: DataFrame, access_lines: DataFrame) -> DataFrame:
+    """Keep one row per ``(source_file, line_no)`` of ``df``, which was made from ``access_lines``.
 
     Copies of a line are equal in every column, so distinct rows are distinct lines. Copies are few, so
     lines are first brought together by their key: a task that looks for copies while it reads would
-    gain nothing and hold all lines of its part of the file, which grows with the log. The number of
-    partitions is given, so that adaptive execution does not merge them into one large one per core.
+    gain nothing and hold all lines of its part of the file. A task holds the lines dealt to it, so their
+    partitions grow in number with the log, not in size. For that the raw lines are counted, without reading their text.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(least, -(-access_lines.count() // LINES_PER_TASK))
     return df.repartition(partitions, *LINE_KEY).distinct()
 
 
@@ -69,13 +72,13 @@ def parsed_requests(access_lines: DataFrame, columns: list[str] | None = None) -
     cols = columns or PARSED_COLUMNS
     keep = list(dict.fromkeys(LINE_KEY + cols))
     parsed = parse_access_log(access_lines).where(F.col("reason").isNull()).select(*keep)
-    return one_per_line(parsed).select(*cols)
+    return one_per_line(parsed, access_lines).select(*cols)
 
 
 def rejected_lines(access_lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, line, reason)`` for every distinct line that does not parse."""
     rejected = parse_access_log(access_lines).where(F.col("reason").isNotNull())
-    return one_per_line(rejected.select("source_file", "line_no", "line", "reason"))
+    return one_per_line(rejected.select("source_file", "line_no", "line", "reason"), access_lines)
 
 
 def in_range(ts: Column, start: dt.datetime | str, end: dt.datetime | str) -> Column:
@@ -95,7 +98,7 @@ def host_counts(access_lines: DataFrame, start, end) -> DataFrame:
     because the key is per line), then a partial-and-final count by host, which absorbs hot hosts.
     """
     parsed = parse_access_log(access_lines).where(F.col("reason").isNull())
-    lines = one_per_line(parsed.where(in_range(F.col("ts"), start, end)).select("source_file", "line_no", "host"))
+    lines = one_per_line(parsed.where(in_range(F.col("ts"), start, end)).select("source_file", "line_no", "host"), access_lines)
     return lines.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -162,7 +165,7 @@ def page_flows(access_lines: DataFrame, idle_minutes: int = 30) -> DataFrame:
     are put in order per host, so a busy host's lines are spread over as many groups as it has busy minutes.
     """
     parsed = parse_access_log(access_lines).where(F.col("reason").isNull())
-    lines = one_per_line(parsed.select(*LINE_KEY, "host", "ts", page_view(F.col("request")).alias("_page")))
+    lines = one_per_line(parsed.select(*LINE_KEY, "host", "ts", page_view(F.col("request")).alias("_page")), access_lines)
     views_first = Window.partitionBy("host", "_interval").orderBy(F.col("_page").isNull(), "ts", *LINE_KEY)
     ordered = lines.withColumn("_interval", bucket_start(F.col("ts"), 1)).select(
         "host", "_interval", "ts", "_page", F.lead("_page").over(views_first).alias("_next"), F.row_number().over(views_first).alias("_place")

@@ -81,7 +81,8 @@ def ingest_access_log(access_lines: DataFrame, out_dir: str) -> tuple[str, str]:
             "source_file", "line_no",
             F.when(~ok, F.col("line")).alias("line"),
             "reason", "host", "time_text", "ts", "request", "response", "bytes",
-        )
+        ),
+        access_lines,
     ).select(
         "*",
         F.when(ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias("outcome"),
@@ -119,7 +120,8 @@ def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_repair_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct line decoded with invalid UTF-8 bytes dropped."""
-    return al.one_per_line(al.decode_lines(_lines(spark, data_dir)))
+    lines = _lines(spark, data_dir)
+    return al.one_per_line(al.decode_lines(lines), lines)
 
 
 # ---------------------------------------------------------------- counts and rankings

@@ -91,7 +91,7 @@ class LineIngestWriter:
         # The files a batch touches come from the raw rows (one column, no parsing); copies within the
         # batch are equal rows, removed by the distinct.
         files = [r[0] for r in batch.select("source_file").distinct().collect()]
-        rows = al.one_per_line(parsed_rows(spread(batch)))
+        rows = al.one_per_line(parsed_rows(spread(batch)), batch)
         seen = (
             spark.read.schema(INDEX).parquet(self.index_dir)
             .where((F.col("batch_id") < batch_id) & F.col("source_file").isin(files))

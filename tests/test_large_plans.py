@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventlens.operators import access_log
 from eventlens.plans import access_log_jobs, clickstream_jobs, vote_jobs
 from tests.conftest import rows_of
 
@@ -64,3 +66,13 @@ def test_log_lines_are_not_held_while_they_are_read(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.index("hashpartitioning(source_file") :]
     assert "REPARTITION_BY_NUM" in below.splitlines()[0] and "Aggregate" not in below
+
+
+def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(access_log, "LINES_PER_TASK", 100, raising=False)
+    lines = spark.range(1500).selectExpr("'www/a.gz' AS source_file", "id AS line_no", "encode(concat('made up line ', id), 'UTF-8') AS raw")
+    lines = lines.unionByName(lines)  # a file shipped twice
+    rejected = access_log.rejected_lines(lines)
+    assert rejected.count() == 1500
+    held = rejected.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held <= 100
