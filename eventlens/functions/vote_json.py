@@ -24,64 +24,67 @@ VOTE_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9
 NEGATIVE_ZERO = r'"candidate"\s*:\s*-0\s*[,}]'
 
 
-def _field_type(doc: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant"))
+FIELDS = "struct<candidate variant, vote_time variant, kiosk_id variant>"
 
 
-def _as_text(doc: Column, key: str) -> Column:
-    return F.try_variant_get(doc, f"$.{key}", "string")
+def parse_body(body: Column, end: Column) -> Column:
+    """The elements of a JSON array that holds the body and then the text ``end``; NULL when that is not valid JSON.
 
-
-def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON or its candidate is -0.
-
-    The parser ignores text behind the first value, so the body is parsed as the first of exactly two elements. The second is the
-    body's own hash, which no body can hold.
+    The parser ignores text behind the first value, so the body is whole only if exactly these two elements are found (see
+    :func:`document_fields`). ``end`` is a hash of the body, which no body can hold.
     """
-    end = F.sha2(body, 256)
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == end) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    zero = F.coalesce(F.try_variant_get(pair, "$[0].candidate", "string") == "0", F.lit(False))
-    return F.when(whole & ~(zero & body.rlike(NEGATIVE_ZERO)), F.try_variant_get(pair, "$[0]", "variant"))
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]'))), "$", "array<variant>")
 
 
-def decode_vote(body: Column) -> Column:
-    """Struct ``<candidate, vote_time, kiosk_id>``; NULL when the body does not decode."""
-    return vote_from_document(parse_body(body))
+def body_end(body: Column) -> Column:
+    """The text that :func:`parse_body` puts behind a body."""
+    return F.sha2(body, 256)
 
 
-def vote_from_document(doc: Column) -> Column:
-    """:func:`decode_vote` on a body already parsed with :func:`parse_body`."""
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+def document_fields(parts: Column, end: Column) -> Column:
+    """The three fields as written, from what :func:`parse_body` found; NULL when the body is not one JSON object."""
+    whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == end)
+    return F.when(whole, F.try_variant_get(F.get(parts, F.lit(0)), "$", FIELDS))
 
-    cand_type = _field_type(doc, "candidate")
-    cand_text = F.when(cand_type.isin("STRING", "BIGINT"), _as_text(doc, "candidate"))
-    candidate = F.rtrim(cand_text)
 
-    time_type = _field_type(doc, "vote_time")
-    time_text = F.when(time_type == "STRING", _as_text(doc, "vote_time"))
-    vote_time = F.when(
-        time_text.rlike(VOTE_TIME_PATTERN),
-        F.concat(time_text, F.lit("Z")).try_cast("timestamp"),
-    )
+def field_texts(fields: Column) -> Column:
+    """Struct ``<candidate, vote_time, number, digits>``: the fields' texts, NULL where a value has the wrong JSON type.
 
-    kiosk_type = _field_type(doc, "kiosk_id")
-    kiosk_text = _as_text(doc, "kiosk_id")
-    kiosk_number = F.when(
-        (kiosk_type == "BIGINT") | ((kiosk_type == "STRING") & kiosk_text.rlike(r"^[0-9]+\z")),
-        kiosk_text.try_cast("decimal(38,0)"),
-    )
-    kiosk_id = F.when(
-        kiosk_number.between(-2147483648, 2147483647), kiosk_number.cast("int")
+    A kiosk id is ``number`` if it is a JSON integer and ``digits`` if it is a string.
+    """
+    text = lambda name, *kinds: F.when(F.schema_of_variant(fields[name]).isin(*kinds), F.try_variant_get(fields[name], "$", "string"))
+    return F.struct(
+        text("candidate", "STRING", "BIGINT").alias("candidate"), text("vote_time", "STRING").alias("vote_time"),
+        text("kiosk_id", "BIGINT").alias("number"), text("kiosk_id", "STRING").alias("digits"),
     )
 
-    ok = is_object & (F.char_length(candidate) == 1) & vote_time.isNotNull() & kiosk_id.isNotNull()
-    return F.when(
-        ok,
-        F.struct(candidate.alias("candidate"), vote_time.alias("vote_time"), kiosk_id.alias("kiosk_id")),
+
+def typed_fields(texts: Column, body: Column) -> Column:
+    """Struct ``<candidate, vote_time, kiosk_id>`` of what :func:`field_texts` found; fields are NULL where they do not decode."""
+    candidate = F.rtrim(texts["candidate"])
+    # Only a body whose candidate reads as 0 is searched for -0.
+    as_written = (texts["candidate"] != "0") | ~body.rlike(NEGATIVE_ZERO)
+    vote_time = F.when(texts["vote_time"].rlike(VOTE_TIME_PATTERN), F.concat(texts["vote_time"], F.lit("Z")).try_cast("timestamp"))
+    kiosk_id = F.coalesce(texts["number"], F.when(texts["digits"].rlike(r"^[0-9]+\z"), texts["digits"])).try_cast("int")
+    return F.struct(
+        F.when((F.char_length(candidate) == 1) & as_written, candidate).alias("candidate"), vote_time.alias("vote_time"), kiosk_id.alias("kiosk_id")
     )
 
 
+def complete_vote(typed: Column) -> Column:
+    """The struct of :func:`typed_fields`, or NULL when one of its fields is."""
+    return F.when(typed["candidate"].isNotNull() & typed["vote_time"].isNotNull() & typed["kiosk_id"].isNotNull(), typed)
+
+
+def decode_vote(body: Column) -> Column:
+    """Struct ``<candidate, vote_time, kiosk_id>``; NULL when the body does not decode.
+
+    For many messages use ``operators.votes.decode_messages``, which computes each step once.
+    """
+    end = body_end(body)
+    return complete_vote(typed_fields(field_texts(document_fields(parse_body(body, end), end)), body))
+
+
 def encode_vote(candidate: Column, vote_time: Column, kiosk_id: Column) -> Column:
     """JSON body with candidate (string), vote_time (UTC, six fraction digits) and kiosk_id (integer)."""
     return F.to_json(

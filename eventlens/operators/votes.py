@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import bucket_start, ts_literal, utc_text_of
-from eventlens.functions.vote_json import encode_vote, parse_body, vote_from_document
+from eventlens.functions.vote_json import body_end, complete_vote, document_fields, encode_vote, field_texts, parse_body, typed_fields
 from eventlens.operators.common import evaluate_once
 from eventlens.operators.ranking import top_k_per_group
 
@@ -25,11 +25,17 @@ CANDIDATE_LIMIT = 1
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages with a ``vote`` struct (NULL when the body does not decode).
 
-    The JSON is parsed once and the struct built once per message, whatever filters follow.
+    Each step uses the result of the one before it several times, so each is a column of its own: written as one expression, the JSON
+    would be parsed again for every use.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # other keys are ignored, repeated or not
-    parsed = evaluate_once(messages, parse_body(F.col("body")), "_doc")
-    return evaluate_once(parsed, vote_from_document(F.col("_doc")), "vote").drop("_doc")
+    body, end = F.col("body"), F.col("_end")
+    ended = evaluate_once(messages, body_end(body), "_end")
+    parsed = evaluate_once(ended, parse_body(body, end), "_parts")
+    found = evaluate_once(parsed, document_fields(F.col("_parts"), end), "_fields")
+    texts = evaluate_once(found, field_texts(F.col("_fields")), "_texts")
+    typed = evaluate_once(texts, typed_fields(F.col("_texts"), body), "_typed")
+    return evaluate_once(typed, complete_vote(F.col("_typed")), "vote").drop("_end", "_parts", "_fields", "_texts", "_typed")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ from eventlens.sources.schemas import VOTE_MESSAGES, VOTE_REJECTS, VOTES
 from eventlens.sources.tables import read_table, stream_table
 
 BUCKET_SECONDS = 10
-ROWS_PER_FILE = 10_000_000
+#: One task sorts and writes a file, so a folding of a busy date is shared by as many tasks as it has files.
+ROWS_PER_FILE = 2_000_000
 
 #: ``seq`` is null for votes that were stored before the ingest began.
 KEPT = T.StructType([*VOTES.fields, T.StructField("seq", T.LongType())])
@@ -225,10 +226,13 @@ def vote_compaction(spark: SparkSession, data_dir: str, batches: int = 20) -> Da
     """
     folder = run_folder(spark, "vote_compaction")
     tables = _staged(spark, data_dir, folder, stored=True)
-    queue = cumulative_rank(read_table(spark, data_dir, "vote_messages"), [F.col("seq")], "attempt")
-    many = min(batches, queue.count())
-    batch = F.floor((F.col("rank") - 1) * many / queue.count()).cast("int")
-    queue.select(*VOTE_MESSAGES.fieldNames(), batch.alias("batch")).repartition("batch").write.partitionBy("batch").parquet(posixpath.join(folder, "queue"))
+    messages = read_table(spark, data_dir, "vote_messages")
+    count = messages.count()
+    many = min(batches, count)
+    queue = cumulative_rank(messages, [F.col("seq")], "attempt")
+    batch = F.floor((F.col("rank") - 1) * many / count).cast("int")
+    # Ranked rows lie in ranges of seq, so each task writes to a few neighbouring batches and no further shuffle is needed.
+    queue.select(*VOTE_MESSAGES.fieldNames(), batch.alias("batch")).write.partitionBy("batch").parquet(posixpath.join(folder, "queue"))
     writer = FirstArrivalWriter(tables)
     for k in range(many):
         messages = spark.read.schema(VOTE_MESSAGES).parquet(posixpath.join(folder, "queue", f"batch={k}"))

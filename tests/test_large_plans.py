@@ -76,3 +76,8 @@ def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
     assert rejected.count() == 1500
     held = rejected.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert held <= 100
+
+
+def test_vote_messages_are_parsed_once(spark, sf0001):
+    plan = vote_jobs.vote_decode(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
